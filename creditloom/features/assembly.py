@@ -37,7 +37,8 @@ def scoring_inputs(
         **dict.fromkeys(vocabulary.columns, "string(NULL)"),
     }
     completed = derive(batch, {name: null for name, null in blanks.items() if name not in present})
-    return look_up(vocabulary.encode(clean_applications(completed), row_id), history, CLIENT, row_id)
+    encoded = vocabulary.encode(clean_applications(completed), row_id)
+    return look_up(encoded, history, CLIENT, row_id)
 
 
 def with_installments(applications: DataFrame, installment_features: DataFrame) -> DataFrame:

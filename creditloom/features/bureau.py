@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from creditloom.features.recency import LAST_MONTHS, PAST_MONTHS, PAST_YEAR
 from creditloom.functions.arithmetic import flag, ratio
 from creditloom.functions.sql import aliased, inline_rows
-from creditloom.operators.frames import derive
-from creditloom.operators.horizons import Statistic, aggregates, statistics, summarise
+from creditloom.operators.frames import derive, summarise
+from creditloom.operators.horizons import Rollup, Statistic, aggregates, over, statistics
 from creditloom.sources.schemas import CLIENT, CREDIT
 
 # Statuses '1' to '5' are months behind. Closed, unknown, on time and anything else count as 0.
@@ -26,13 +26,14 @@ _CREDIT_STATISTICS = (
     Statistic("bureau_flag_overdue_null_sum", "sum", "flag_max_overdue_null"),
 )
 
-# What is kept per credit and window. All four can be combined again across a client's credits.
-_TALLIES = (
-    Statistic("n", "count", "severity"),
-    Statistic("total", "sum", "severity"),
-    Statistic("squares", "sum", "severity * severity"),
-    Statistic("worst", "max", "severity"),
+_ARREARS = Rollup(
+    over(
+        LAST_MONTHS,
+        *statistics("severity", "mean", "max", "std", name="bb_status"),
+        Statistic("bb_n_records", "count", "severity"),
+    )
 )
+TALLY_KEY = (CREDIT, *_ARREARS.cell)
 
 
 def with_credit_metrics(bureau: DataFrame) -> DataFrame:
@@ -71,31 +72,21 @@ def status_history(balances: DataFrame, bureau: DataFrame) -> DataFrame:
 
 
 def tally_statuses(balances: DataFrame) -> DataFrame:
-    """Reduce the past year's statuses, from a table or a stream, to one row per credit."""
+    """Reduce the past year's statuses, from a table or a stream, to three rows per credit."""
     recent = balances.where(PAST_YEAR).selectExpr("*", f"{SEVERITY} AS severity")
-    return summarise(recent, [CREDIT], aggregates(_TALLIES, LAST_MONTHS))
+    return _ARREARS.tally(recent, [CREDIT])
 
 
 def arrears_by_client(tallies: DataFrame, owners: DataFrame) -> DataFrame:
     """Combine ``tally_statuses`` over the credits of each client."""
-    features = {}
-    for horizon in LAST_MONTHS:
-        n, total, squares = (f"sum({name}{horizon.suffix})" for name in ("n", "total", "squares"))
-        spread = f"greatest({squares} - {total} / {n} * {total}, 0)"
-        features |= {
-            f"bb_status_mean{horizon.suffix}": f"{total} / {n}",
-            f"bb_status_max{horizon.suffix}": f"max(worst{horizon.suffix})",
-            f"bb_status_std{horizon.suffix}": f"sqrt(try_divide({spread}, {n} - 1))",
-            f"bb_n_records{horizon.suffix}": n,
-        }
-    return summarise(tallies.join(owners, CREDIT), [CLIENT], features)
+    return _ARREARS.combine(tallies.join(owners, CREDIT), [CLIENT])
 
 
 def summarise_arrears(balances: DataFrame, bureau: DataFrame) -> DataFrame:
     """Per client, 12 features on outside arrears in the last 3, 6 and 12 months.
 
     Statuses carry no client id. They are reduced per credit before the join that finds it, so
-    the join sees one row per credit however many months, or copies of a month, it has.
+    the join sees a few rows per credit however many months, or copies of a month, it has.
     """
     return arrears_by_client(tally_statuses(balances), credit_owners(bureau))
 

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 
 from creditloom.features.payments import DELAY
 from creditloom.functions.arithmetic import flag, ratio
-from creditloom.operators.frames import derive
-from creditloom.operators.horizons import Statistic, aggregates, statistics, summarise
+from creditloom.operators.frames import derive, summarise
+from creditloom.operators.horizons import Statistic, aggregates, statistics
 from creditloom.sources.schemas import CLIENT, CONTRACT
 
-_OUTCOMES = ("Approved", "Refused", "Canceled")
+# The outcomes that get features, and the exact status of each.
+_OUTCOMES = {"approved": "Approved", "refused": "Refused", "canceled": "Canceled"}
 
 _STATISTICS = (
     Statistic("prev_n_apps", "count", CLIENT),
-    *(Statistic(f"prev_n_{name.lower()}", "sum", f"is_{name.lower()}") for name in _OUTCOMES),
+    *(Statistic(f"prev_n_{name}", "sum", f"is_{name}") for name in _OUTCOMES),
     *statistics("amt_credit", "mean", "max", name="prev_amt_credit"),
     Statistic("prev_amt_annuity_mean", "mean", "amt_annuity"),
     Statistic("prev_credit_app_ratio", "mean", "credit_app_ratio"),
@@ -28,7 +29,10 @@ def with_outcome_metrics(previous: DataFrame) -> DataFrame:
         {
             "flag_down_null": flag("amt_down_payment IS NULL"),
             "credit_app_ratio": ratio("amt_credit", "amt_application"),
-            **{f"is_{name.lower()}": flag(f"name_contract_status = '{name}'") for name in _OUTCOMES},
+            **{
+                f"is_{name}": flag(f"name_contract_status = '{status}'")
+                for name, status in _OUTCOMES.items()
+            },
         },
     )
 

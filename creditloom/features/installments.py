@@ -1,40 +1,38 @@
 """Installments: payments folded together, so that one paid in parts is due only once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from creditloom.features.payments import DELAY, SHORTFALL
 from creditloom.functions.arithmetic import flag, non_negative, total
-from creditloom.operators.frames import derive
-from creditloom.operators.horizons import Statistic, aggregates, since, statistics, summarise
+from creditloom.operators.frames import derive, summarise
+from creditloom.operators.horizons import Rollup, Statistic, over, since, statistics
 from creditloom.sources.schemas import CLIENT, CONTRACT
 
 INSTALLMENT_KEY = (CLIENT, CONTRACT, "num_instalment_number")
 NUMBERED = "num_instalment_number IS NOT NULL"
 
-LIFETIME_FEATURES = aggregates(
-    [
-        Statistic("instalment_count", "count", "num_instalment_number"),
-        *statistics("num_instalment_version", "nunique"),
-        *statistics("dpd", "mean", "max", "std"),
-        *statistics("late_days", "mean", "max", "sum"),
-        *statistics("early_days", "mean", "max", "std"),
-        *statistics("underpayment", "mean", "max", "sum"),
-        *statistics("is_late", "mean", "sum"),
-        *statistics("is_underpaid", "mean", "sum"),
-        *statistics("is_missing_payment", "mean", "sum"),
-    ]
-)
-WINDOW_FEATURES = aggregates(
-    [
-        *statistics("dpd", "mean", "max"),
-        *statistics("late_days", "mean", "max", "sum"),
-        *statistics("underpayment", "mean", "sum"),
-        *statistics("is_late", "mean", "sum"),
-        *statistics("is_underpaid", "mean", "sum"),
-    ],
+LIFETIME_FEATURES = [
+    Statistic("instalment_count", "count", "num_instalment_number"),
+    *statistics("num_instalment_version", "nunique"),
+    *statistics("dpd", "mean", "max", "std"),
+    *statistics("late_days", "mean", "max", "sum"),
+    *statistics("early_days", "mean", "max", "std"),
+    *statistics("underpayment", "mean", "max", "sum"),
+    *statistics("is_late", "mean", "sum"),
+    *statistics("is_underpaid", "mean", "sum"),
+    *statistics("is_missing_payment", "mean", "sum"),
+]
+WINDOW_FEATURES = over(
     since("days_instalment", (90, 180, 360), "_last_{}d"),
+    *statistics("dpd", "mean", "max"),
+    *statistics("late_days", "mean", "max", "sum"),
+    *statistics("underpayment", "mean", "sum"),
+    *statistics("is_late", "mean", "sum"),
+    *statistics("is_underpaid", "mean", "sum"),
 )
-ALL_FEATURES = {**LIFETIME_FEATURES, **WINDOW_FEATURES}
+ALL_FEATURES = (*LIFETIME_FEATURES, *WINDOW_FEATURES)
 
 # The features whose coverage is reported after a merge with the applications.
 WATCHED_FEATURES = (
@@ -86,10 +84,19 @@ def with_installment_metrics(installments: DataFrame) -> DataFrame:
     )
 
 
-def summarise_installments(payments: DataFrame, features: dict[str, str] = ALL_FEATURES) -> DataFrame:
-    """Per client, the 20 lifetime features and the 33 on the last 90, 180 and 360 days.
+def summarise_installments(
+    installments: DataFrame, features: Sequence[Statistic] = ALL_FEATURES
+) -> DataFrame:
+    """Per client of ``fold_payments``, 20 lifetime features and 33 on recent installments.
 
-    Payments are shuffled by installment, not by client, and reduced again before the clients
-    meet. A dealer account with millions of contracts is therefore shared out like any other.
+    The installments are tallied by schedule revision and age before a client's rows meet in one
+    task. A dealer account with millions of contracts is therefore shared out like any other.
     """
-    return summarise(with_installment_metrics(fold_payments(payments)), [CLIENT], features)
+    rollup = Rollup(features)
+    tallies = rollup.tally(with_installment_metrics(installments), [CLIENT])
+    return rollup.combine(tallies.repartition(CLIENT), [CLIENT])
+
+
+def installment_features(payments: DataFrame) -> DataFrame:
+    """All 53 features per client, from raw payments."""
+    return summarise_installments(fold_payments(payments))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from creditloom.features.recency import latest_rows, recent_behaviour
 from creditloom.functions.arithmetic import flag, non_negative, ratio
 from creditloom.functions.sql import literals
-from creditloom.operators.frames import derive
-from creditloom.operators.horizons import Statistic, statistics, summarise
+from creditloom.operators.frames import derive, summarise
+from creditloom.operators.horizons import Statistic, statistics
 from creditloom.sources.schemas import CLIENT
 
 DELAY = "days_entry_payment - days_instalment"

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.operators.horizons import Statistic, aggregates, latest, since, summarise
+from creditloom.operators.frames import summarise
+from creditloom.operators.horizons import Statistic, aggregates, latest, over, since
 from creditloom.operators.ordering import first_rows
 from creditloom.sources.schemas import CLIENT
 
@@ -28,7 +29,7 @@ def latest_rows(history: DataFrame, time: str) -> DataFrame:
 
 def recent_behaviour(latest_twelve: DataFrame, wanted: Sequence[Statistic], of: str) -> DataFrame:
     """The statistics over each span of ``latest_rows``, followed by the ``trend`` of one mean."""
-    summary = summarise(latest_twelve, [CLIENT], aggregates(wanted, LATEST_ROWS))
+    summary = summarise(latest_twelve, [CLIENT], aggregates(over(LATEST_ROWS, *wanted)))
     return summary.selectExpr("*", trend(of))
 
 

@@ -10,9 +10,9 @@ from creditloom.features.recency import (
     recent_behaviour,
 )
 from creditloom.functions.arithmetic import flag, ratio
-from creditloom.operators.frames import derive, union_all
-from creditloom.operators.horizons import Statistic, aggregates, statistics, summarise
-from creditloom.operators.joins import SALT, with_salt
+from creditloom.operators.frames import derive, summarise, union_all
+from creditloom.operators.horizons import Statistic, aggregates, names, over, statistics
+from creditloom.operators.joins import SALT, salt
 from creditloom.sources.schemas import CLIENT, CONTRACT
 
 _LOAN_STATISTICS = (
@@ -63,9 +63,9 @@ def summarise_card_months(cards: DataFrame) -> DataFrame:
     recent = with_card_metrics(cards.where(PAST_YEAR))
     # The windows are nested, so a card is in a window exactly if its latest month is.
     last_seen = summarise(recent, [CLIENT, CONTRACT], {"months_balance": "max(months_balance)"})
-    counts = summarise(last_seen, [CLIENT], aggregates([_CARD_COUNT], LAST_MONTHS))
-    usage = summarise(recent, [CLIENT], aggregates(_CARD_MONTH_STATISTICS, LAST_MONTHS))
-    in_order = aggregates([_CARD_COUNT, *_CARD_MONTH_STATISTICS], LAST_MONTHS)
+    counts = summarise(last_seen, [CLIENT], aggregates(over(LAST_MONTHS, _CARD_COUNT)))
+    usage = summarise(recent, [CLIENT], aggregates(over(LAST_MONTHS, *_CARD_MONTH_STATISTICS)))
+    in_order = names(over(LAST_MONTHS, _CARD_COUNT, *_CARD_MONTH_STATISTICS))
     return usage.join(counts, CLIENT).select(CLIENT, *in_order)
 
 
@@ -78,7 +78,7 @@ def past_due_spells(loans: DataFrame, cards: DataFrame) -> DataFrame:
     snapshots = union_all(
         rows.select(CLIENT, CONTRACT, "months_balance", "sk_dpd") for rows in (loans, cards)
     )
-    past_due = with_salt(snapshots.where(f"{PAST_MONTHS} AND sk_dpd > 0"), [CONTRACT])
+    past_due = snapshots.where(f"{PAST_MONTHS} AND sk_dpd > 0").selectExpr("*", salt([CONTRACT]))
     month = [CLIENT, "months_balance", SALT]
     worst = summarise(past_due, [*month, CONTRACT], {"dpd": "max(sk_dpd)"})
 

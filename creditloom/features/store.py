@@ -80,4 +80,5 @@ class FeatureStore:
         if files.exists(self.spark, table.folder):
             return table.read()
         log.warning("%s is absent; its features will be null.", table.folder)
-        return summary.build(*(small_frame(self.spark, [], SCHEMAS[s].ddl) for s in summary.sources))
+        no_history = (small_frame(self.spark, [], SCHEMAS[s].ddl) for s in summary.sources)
+        return summary.build(*no_history)

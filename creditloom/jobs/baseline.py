@@ -129,7 +129,7 @@ def train_baseline(
     settings: BoostingSettings = BASELINE_MODEL,
     features_dir: str | None = None,
 ) -> DataFrame:
-    """Fit the baseline and write all its reports; return what ``Baseline.evaluate`` does."""
+    """Train the baseline model and write its metrics, split sizes and feature gains."""
     baseline = fit_baseline(spark, input_dir, output_dir, settings, features_dir)
     evaluated, *_ = concurrently(
         spark,

@@ -9,11 +9,11 @@ from creditloom.features.installments import (
     NUMBERED,
     WATCHED_FEATURES,
     fold_payments,
+    installment_features,
     summarise_installments,
-    with_installment_metrics,
 )
 from creditloom.functions.sql import literal
-from creditloom.operators.horizons import summarise
+from creditloom.operators.horizons import Statistic, names
 from creditloom.operators.profiling import null_coverage
 from creditloom.parallel import for_each
 from creditloom.sources.catalog import Sources, require_columns
@@ -38,8 +38,8 @@ def export_installment_features(
     datasets = ["train", "test"] if "application_test" in sources else ["train"]
     sources.require(["installments_payments", *(f"application_{name}" for name in datasets)])
 
-    features = cut_lineage(summarise_installments(sources["installments_payments"]))
-    merged = {name: with_installments(sources[f"application_{name}"], features) for name in datasets}
+    features = cut_lineage(installment_features(sources["installments_payments"]))
+    merged = {d: with_installments(sources[f"application_{d}"], features) for d in datasets}
     outputs = {
         FEATURE_TABLE: features,
         "coverage": null_coverage(merged["train"], WATCHED_FEATURES),
@@ -61,7 +61,14 @@ def saved_or_fresh_features(sources: Sources, features_dir: str | None = None) -
     saved = Table(sources.spark, f"{features_dir or sources.folder}/{FEATURE_TABLE}")
     if saved.exists():
         return saved.read()
-    return summarise_installments(sources["installments_payments"])
+    return installment_features(sources["installments_payments"])
+
+
+def refresh_installment_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Bring the saved installment features up to date with the newest load of payments."""
+    table = LiveInstallmentFeatures(spark, output_dir)
+    table.refresh(Sources(spark, input_dir)["installments_payments"])
+    return table.read()
 
 
 def newest_load(payments: DataFrame) -> str:
@@ -102,13 +109,16 @@ class LiveInstallmentFeatures:
         change_type = f"""
             CASE WHEN first_load = {newest} THEN 'inserted'
                  WHEN last_load = {newest} THEN 'updated' ELSE 'kept' END"""
-        return rows.selectExpr(CLIENT, f"{change_type} AS change_type", *ALL_FEATURES)
+        return rows.selectExpr(CLIENT, f"{change_type} AS change_type", *names(ALL_FEATURES))
 
 
 def _features_with_loads(payments: DataFrame) -> DataFrame:
     installments = fold_payments(payments, first_load="min(loaded_at)", last_load="max(loaded_at)")
-    loads = {"first_load": "min(first_load)", "last_load": "max(last_load)"}
-    return summarise(with_installment_metrics(installments), [CLIENT], {**ALL_FEATURES, **loads})
+    loads = (
+        Statistic("first_load", "min", "first_load"),
+        Statistic("last_load", "max", "last_load"),
+    )
+    return summarise_installments(installments, (*ALL_FEATURES, *loads))
 
 
 def _latest(rows: DataFrame, timestamp: str) -> str:

@@ -11,21 +11,24 @@ from creditloom.models.reasons import feature_contributions
 from creditloom.models.vectors import MISSING, VECTOR, vectorise
 from creditloom.operators.decisions import APPROVE, decision_mix
 from creditloom.operators.ordering import first_rows
-from creditloom.sources.catalog import Sources
+from creditloom.sources.catalog import open_batch
 from creditloom.sources.schemas import CLIENT
 from creditloom.sources.scratch import cut_lineage
 from creditloom.sources.tables import Table, write_report
 
+N_REASONS = 3
+
 
 def score_applicants(
-    spark: SparkSession, input_dir: str, run_dir: str, output_dir: str
+    spark: SparkSession, input_path: str, run_dir: str, output_dir: str
 ) -> DataFrame:
-    """Score ``application_test``; write it with probability and decision, and the decision mix.
+    """Write a batch of applicants back with probability and decision, and the decision mix.
 
-    A batch that lacks a required column fails as a whole. Returns the scored rows as written.
+    The input is a CSV or Parquet file, or a folder with ``application_test``. A batch that lacks
+    a required column fails as a whole. Returns the scored rows as written.
     """
     run = TrainingRun(spark, run_dir)
-    batch = Sources(spark, input_dir)["application_test"]
+    batch = open_batch(spark, input_path)
     scored = run.load_bundle().score(batch, run.store.load())
     written = Table(spark, f"{output_dir}/scored", "csv").replace(scored)
     write_report(decision_mix(written), f"{output_dir}/decision_mix")
@@ -33,7 +36,7 @@ def score_applicants(
 
 
 def explain_decisions(
-    spark: SparkSession, input_dir: str, run_dir: str, output_dir: str, n_reasons: int = 3
+    spark: SparkSession, input_path: str, run_dir: str, output_dir: str, n_reasons: int = N_REASONS
 ) -> DataFrame:
     """Write, for each applicant sent to review or blocked, the features that most raised the risk.
 
@@ -43,7 +46,7 @@ def explain_decisions(
     """
     run = TrainingRun(spark, run_dir)
     bundle = run.load_bundle()
-    batch = Sources(spark, input_dir)["application_test"]
+    batch = open_batch(spark, input_path)
     inputs = scoring_inputs(batch, bundle.vocabulary, run.store.load(), [CLIENT])
     scored = cut_lineage(bundle.predict(vectorise(inputs, bundle.features, [CLIENT])))
     adverse = scored.where(f"decision <> '{APPROVE}'")

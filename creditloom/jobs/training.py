@@ -2,28 +2,41 @@
 
 import hashlib
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.features.store import FeatureStore, summarise_history
 from creditloom.functions.arithmetic import total
 from creditloom.functions.sql import literal
 from creditloom.jobs.training_run import FOLDS, TrainingRun
 from creditloom.models.boosting import RISK_MODEL, BoostingSettings
-from creditloom.operators import profiling
+from creditloom.models.bundle import ModelBundle
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions, least_loss
 from creditloom.operators.frames import small_frame
 from creditloom.operators.metrics import roc_auc
+from creditloom.operators.profiling import class_balance, null_profile
 from creditloom.parallel import concurrently
 from creditloom.sources import files
 from creditloom.sources.catalog import Sources
-from creditloom.sources.schemas import CLIENT, LABEL, SOURCE_TABLES, TRAINING_TABLES
+from creditloom.sources.schemas import CLIENT, HISTORY_TABLES, LABEL, SOURCE_TABLES, TRAINING_TABLES
 from creditloom.sources.tables import write_report
 from creditloom.sources.versions import VersionedFolder
 
 DASHBOARD_FEATURES = 25
 
 
+def build_feature_store(
+    spark: SparkSession, input_dir: str, store_dir: str, file_format: str = "parquet"
+) -> FeatureStore:
+    """Reduce the six history tables to one row per client each, and save them.
+
+    Aimed at the ``feature_store`` of a run, this gives scoring fresh history without retraining.
+    """
+    store = FeatureStore(spark, store_dir, file_format)
+    store.save(summarise_history(Sources(spark, input_dir).require(HISTORY_TABLES)))
+    return store
+
+
 def train_risk_model(
     spark: SparkSession,
     input_dir: str,
@@ -31,7 +44,7 @@ def train_risk_model(
     settings: BoostingSettings = RISK_MODEL,
     costs: CostAssumptions = DEFAULT_COSTS,
 ) -> DataFrame:
-    """Train in ``run_dir``, or go on with the run that is there, and write its reports.
+    """Train the risk model, or go on with a stopped run, and write its reports.
 
     Returns a probability and the threshold for every application: from the model that held it
     out for ``train``, and from the whole ensemble for ``test``.
@@ -39,28 +52,19 @@ def train_risk_model(
     sources = Sources(spark, input_dir)
     tables = sources.require(SOURCE_TABLES)
     run = TrainingRun(spark, run_dir)
-
-    def report(name: str, build) -> partial:
-        return partial(lambda: write_report(build(), f"{run_dir}/reports/{name}"))
-
+    reports = f"{run_dir}/reports"
     bundle, *_ = concurrently(
         spark,
-        partial(run.train, sources, settings, costs),
-        report("null_profile", partial(profiling.null_profile, tables)),
-        report("class_balance", partial(profiling.class_balance, tables["application_train"])),
+        lambda: run.train(sources, settings, costs),
+        lambda: write_report(null_profile(tables), f"{reports}/null_profile"),
+        lambda: write_report(class_balance(tables["application_train"]), f"{reports}/classes"),
     )
-
-    def write_submission() -> DataFrame:
-        scored = bundle.score(tables["application_test"], run.store.load(), keep=[CLIENT])
-        submission = scored.selectExpr(CLIENT, f"probability AS {LABEL}")
-        return write_report(submission, f"{run_dir}/submission")
-
     submission, *_ = concurrently(
         spark,
-        write_submission,
-        partial(write_importances, run),
-        report("fold_auc", run.fold_summary),
-        report("cost_curve", lambda: run.cost_curve().orderBy("grid_index")),
+        lambda: write_submission(run, bundle, tables["application_test"]),
+        lambda: write_importances(run),
+        lambda: write_report(run.fold_summary(), f"{reports}/fold_auc"),
+        lambda: write_report(run.cost_curve().orderBy("grid_index"), f"{reports}/cost_curve"),
     )
     train = run.out_of_fold.selectExpr("'train' AS dataset", CLIENT, LABEL, "fold", "probability")
     test = submission.selectExpr("'test' AS dataset", CLIENT, f"{LABEL} AS probability")
@@ -69,6 +73,13 @@ def train_risk_model(
     )
 
 
+def write_submission(run: TrainingRun, bundle: ModelBundle, applicants: DataFrame) -> DataFrame:
+    """Write the client id and, as ``target``, the ensemble's probability as CSV; return that."""
+    scored = bundle.score(applicants, run.store.load(), keep=[CLIENT])
+    submission = scored.selectExpr(CLIENT, f"probability AS {LABEL}")
+    return write_report(submission, f"{run.folder}/submission")
+
+
 def write_importances(run: TrainingRun) -> DataFrame:
     """Write the last fold's split counts with their source tags as CSV; return the full ranking."""
     ranking = run.split_importances()
@@ -92,8 +103,8 @@ def publish_dashboard(spark: SparkSession, input_dir: str, run_dir: str) -> Data
         lambda: roc_auc(held_out, "probability").first(),
         lambda: least_loss(run.cost_curve()).first(),
         lambda: held_out.selectExpr(defaulted_credit).first()[0],
-        lambda: profiling.class_balance(held_out).collect(),
-        lambda: {row.table_name: row for row in profiling.null_profile(tables).collect()},
+        lambda: class_balance(held_out).collect(),
+        lambda: {row.table_name: row for row in null_profile(tables).collect()},
         lambda: run.split_importances().drop("total").head(DASHBOARD_FEATURES),
     )
     headline = {

@@ -22,7 +22,7 @@ from creditloom.models.bundle import ModelBundle
 from creditloom.models.vectors import VECTOR, vector_features, vectorise
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions, cost_curve, least_loss
 from creditloom.operators.encoding import Vocabulary, learn_categories
-from creditloom.operators.frames import small_frame, text_columns, union_labelled
+from creditloom.operators.frames import text_columns, union_labelled
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.sampling import N_FOLDS, with_folds
 from creditloom.parallel import concurrently, for_each
@@ -101,8 +101,8 @@ class TrainingRun:
             self.store.save(summarise_history(sources, self.store.unsaved()))
 
         concurrently(self.spark, save_vocabulary, save_history)
-        assigned = with_folds(applications, seed=settings.seed)
-        inputs = risk_inputs(assigned, self.vocabulary, self.store.load())
+        folds = with_folds(applications.select(CLIENT, LABEL), seed=settings.seed).drop(LABEL)
+        inputs = risk_inputs(applications, self.vocabulary, {**self.store.load(), "folds": folds})
         keep = [CLIENT, LABEL, "fold", "amt_annuity", "amt_credit"]
         self._examples.replace(vectorise(inputs, feature_names(inputs, ["fold"]), keep))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.jobs.training_run import TrainingRun
 from creditloom.operators.decisions import decision_mix
-from creditloom.operators.frames import use_all_cores
+from creditloom.operators.frames import summarise, use_all_cores
 from creditloom.parallel import concurrently
 from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import CLIENT
@@ -36,13 +36,20 @@ def screen_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
 
 def ingest_uploads(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Screen the files and write the records of the accepted ones as one typed table."""
+    """Screen the uploaded files and write the records of the accepted ones as one typed table."""
     accepted = screen_uploads(spark, input_dir, output_dir).where(ACCEPTED)
     return Table(spark, f"{output_dir}/applicants").replace(upload_records(accepted))
 
 
-def score_uploads(spark: SparkSession, input_dir: str, run_dir: str, output_dir: str) -> DataFrame:
-    """Screen and score the files; write each back as CSV, and the decision mix of each."""
+def score_uploads(
+    spark: SparkSession, input_dir: str, run_dir: str, output_dir: str, separate_files: bool = False
+) -> DataFrame:
+    """Screen and score the uploaded files; write each back as CSV, with its decision mix.
+
+    A file goes back with its own lines and columns, followed by probability and decision. It goes
+    the way it came, as a row of a table (``scored_uploads``), because millions of small files
+    would swamp a file system. ``separate_files`` also writes one file per upload.
+    """
     run = TrainingRun(spark, run_dir)
     bundle, judged = concurrently(
         spark, run.load_bundle, lambda: screen_uploads(spark, input_dir, output_dir)
@@ -51,22 +58,32 @@ def score_uploads(spark: SparkSession, input_dir: str, run_dir: str, output_dir:
     keep = [*_RECORD_KEY, "line", CLIENT, "amt_income_total", "amt_credit", "amt_annuity"]
     records = cut_lineage(upload_records(accepted, lines=True))
     scored = cut_lineage(bundle.score(records, run.store.load(), _RECORD_KEY, keep))
-    concurrently(
+    files, _ = concurrently(
         spark,
-        lambda: _write_back(accepted, scored, f"{output_dir}/scored_files"),
+        lambda: Table(spark, f"{output_dir}/scored_uploads").replace(_as_files(accepted, scored)),
         lambda: write_report(decision_mix(scored, ["upload_id"]), f"{output_dir}/decision_mix"),
     )
+    if separate_files:
+        _write_separately(files, f"{output_dir}/scored_files")
     return scored.drop("line")
 
 
-def _write_back(accepted: DataFrame, scored: DataFrame, folder: str) -> None:
-    """Write one file per upload, ``upload_id=<id>/part-*``: its own lines and two more columns."""
+def _as_files(accepted: DataFrame, scored: DataFrame) -> DataFrame:
+    """Put each file together again. It came in as one value, so its lines fit in one."""
     headers = header_lines(accepted).selectExpr(
-        "upload_id", "0 AS record_no", "concat(line, ',probability,decision') AS line"
+        "upload_id", "file_name", "0 AS record_no", "concat(line, ',probability,decision') AS line"
     )
     records = scored.selectExpr(*_RECORD_KEY, "concat_ws(',', line, probability, decision) AS line")
-    lines = headers.unionByName(records).repartition("upload_id").sortWithinPartitions(*_RECORD_KEY)
-    versions = VersionedFolder(accepted.sparkSession, folder)
+    in_order = "sort_array(collect_list((record_no, line))).line"
+    return summarise(
+        headers.unionByName(records, allowMissingColumns=True),
+        ["upload_id"],
+        {"file_name": "max(file_name)", "csv_text": f"array_join({in_order}, chr(10))"},
+    )
+
+
+def _write_separately(files: DataFrame, folder: str) -> None:
+    versions = VersionedFolder(files.sparkSession, folder)
     path = versions.next_path()
-    lines.drop("record_no").write.partitionBy("upload_id").text(path)
+    use_all_cores(files.select("upload_id", "csv_text")).write.partitionBy("upload_id").text(path)
     versions.finish(path, {"format": "csv"})

@@ -118,10 +118,11 @@ def auc_by_round(model: GBTClassificationModel, rows: DataFrame) -> list[float |
     values = small_frame(rows.sparkSession, _leaf_values(model), "tree int, leaf int, step double")
     # Partitioned before each row fans out over the trees, so the running sum needs no shuffle.
     leaves = leaves_reached(model, rows, [CLIENT, LABEL]).repartition(CLIENT)
+    margin = f"sum(step) OVER (PARTITION BY {CLIENT} ORDER BY tree)"
     margins = (
         leaves.selectExpr(CLIENT, LABEL, "posexplode(leaves) AS (tree, leaf)")
         .join(F.broadcast(values), ["tree", "leaf"])
-        .selectExpr("tree", LABEL, f"sum(step) OVER (PARTITION BY {CLIENT} ORDER BY tree) AS margin")
+        .selectExpr("tree", LABEL, f"{margin} AS margin")
     )
     aucs = dict(roc_auc(margins, "margin", ["tree"]).select("tree", "auc").collect())
     return [aucs.get(tree) for tree in range(model.getNumTrees)]
@@ -133,7 +134,9 @@ def with_probability(model: GBTClassificationModel, rows: DataFrame, name: str)
     return both_classes.withColumn(name, vector_to_array(name)[1])
 
 
-def leaves_reached(model: GBTClassificationModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def leaves_reached(
+    model: GBTClassificationModel, rows: DataFrame, keep: Sequence[str]
+) -> DataFrame:
     """``keep`` and ``leaves``: for each tree, the row's leaf, numbered from left to right."""
     leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
     return _apply(model, rows, leafCol="leaves").select(*keep, leaves)
@@ -162,7 +165,7 @@ def _classifier(settings: BoostingSettings, n_levels: int) -> GBTClassifier:
 
 
 def _leaf_values(model: GBTClassificationModel) -> list[tuple[int, int, float]]:
-    """(tree, leaf, what it adds to the margin). Python sees the leaves only in the printed trees."""
+    """(tree, leaf, what it adds to the margin). Python sees leaves only in the printed trees."""
     printed_trees = re.split(r"^ +Tree \d+ ", model.toDebugString, flags=re.MULTILINE)[1:]
     return [
         (tree, leaf, weight * float(value))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.store import history_prefix
-from creditloom.operators.frames import small_frame
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import small_frame, summarise
 from creditloom.operators.ordering import first_rows
 
 # How reports tag features from the application itself and from the client's history.
@@ -42,7 +41,9 @@ def feature_catalog(spark: SparkSession, features: Sequence[str]) -> DataFrame:
         (index, name, HISTORY_SOURCE if history_prefix(name) else MAIN_SOURCE, _family(name))
         for index, name in enumerate(features)
     )
-    return small_frame(spark, rows, "feature_index int, feature string, source string, family string")
+    return small_frame(
+        spark, rows, "feature_index int, feature string, source string, family string"
+    )
 
 
 def _family(feature: str) -> str:

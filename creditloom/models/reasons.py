@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 
 from creditloom.models.boosting import leaves_reached
 from creditloom.models.bundle import ModelBundle
-from creditloom.operators.frames import union_labelled
-from creditloom.operators.horizons import summarise
-from creditloom.operators.joins import SALT, with_salt
+from creditloom.operators.frames import summarise, union_labelled
+from creditloom.operators.joins import SALT, salt
 from creditloom.sources.scratch import cut_lineage
 
 
@@ -26,10 +25,10 @@ def feature_contributions(
     contributions add up to its probability less ``base_probability``, which the ensemble would
     give without looking at any feature.
     """
-    by_fold = {k: leaves_reached(model, vectors, row_id) for k, model in enumerate(bundle.models, 1)}
+    by_fold = {k: leaves_reached(m, vectors, row_id) for k, m in enumerate(bundle.models, 1)}
     # A popular leaf is a hot key, so its path is looked up once per salt.
-    visits = with_salt(union_labelled(by_fold, "fold"), row_id).selectExpr(
-        *row_id, SALT, "fold", "posexplode(leaves) AS (tree, leaf)"
+    visits = union_labelled(by_fold, "fold").selectExpr(
+        *row_id, salt(row_id), "fold", "posexplode(leaves) AS (tree, leaf)"
     )
     leaf = ["fold", "tree", "leaf"]
     paths = visits.select(*leaf, SALT).distinct().join(cut_lineage(_leaf_paths(nodes)), leaf)
@@ -47,15 +46,12 @@ def feature_contributions(
         f"sum(move) {per_model} AS margin",
     )
     base = _probability("base")
-    slope = f"try_divide({_probability('margin')} - {base}, margin - base)"
-    n_models = len(bundle.models)
+    secant = f"try_divide({_probability('margin')} - {base}, margin - base)"
+    slope = f"coalesce({secant}, 2 * {base} * (1 - {base}))"
     shares = summarise(
         margins,
         [*row_id, "feature_index"],
-        {
-            "contribution": f"sum(move * coalesce({slope}, 2 * {base} * (1 - {base}))) / {n_models}",
-            "base": f"avg({base})",
-        },
+        {"contribution": f"sum(move * {slope}) / {len(bundle.models)}", "base": f"avg({base})"},
     )
     starts = f"max(IF(feature_index IS NULL, base, NULL)) OVER (PARTITION BY {', '.join(row_id)})"
     return shares.selectExpr("* EXCEPT (base)", f"{starts} AS base_probability").where(

@@ -3,7 +3,7 @@
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import summarise
 from creditloom.sources.schemas import LABEL
 from creditloom.sources.scratch import cut_lineage
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.sql import as_double, literals
 from creditloom.operators import comoments
-from creditloom.operators.frames import melt, with_every
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import melt, summarise, summarise_cells, with_every
 from creditloom.sources.schemas import LABEL
 
 
@@ -16,12 +15,12 @@ def label_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, ``n_values`` and its ``correlation`` with default; null if either is flat."""
     varies = f"min(value) < max(value) AND min({LABEL}) < max({LABEL})"
     pearson = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
-    cells = melt(rows, features, keep=[LABEL]).withColumnRenamed("column_name", "feature")
-    report = summarise(
-        cells.where("value IS NOT NULL"),
-        ["feature"],
+    report = summarise_cells(
+        melt(rows, features, keep=[LABEL]).where("value IS NOT NULL"),
+        features,
+        [],
         {"n_values": "count(*)", "correlation": f"IF({varies}, {pearson}, NULL)"},
-    )
+    ).withColumnRenamed("column_name", "feature")
     return with_every(report, "feature", features, ["n_values"])
 
 

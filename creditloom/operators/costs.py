@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.arithmetic import total
 from creditloom.functions.sql import aliased, inline_rows, literal, literals
-from creditloom.operators.frames import derive
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import derive, summarise
 from creditloom.operators.ordering import first_row
 from creditloom.sources.schemas import LABEL
 from creditloom.sources.scratch import cut_lineage

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.arithmetic import percent
 from creditloom.functions.sql import inline_rows, literal
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import summarise
 
 # The labels that the credit desk uses for approve, review and block.
 APPROVE, REVIEW, BLOCK = DECISIONS = ("APROVAR", "REVISAR", "BLOQUEAR")

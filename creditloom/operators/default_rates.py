@@ -9,8 +9,7 @@ from creditloom.functions.arithmetic import total
 from creditloom.functions.sql import aliased, as_double, literal, quoted
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions
 from creditloom.operators.encoding import NULL_CATEGORY
-from creditloom.operators.frames import column_report, melt
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import column_report, melt, summarise, summarise_cells
 from creditloom.operators.integrity import key_census
 from creditloom.operators.ordering import running_totals
 from creditloom.sources.schemas import CLIENT, LABEL
@@ -33,9 +32,10 @@ def by_category(
         keep=[LABEL, "amt_credit"],
     )
     defaulted_credit = total(f"IF({LABEL} = 1, amt_credit, NULL)")
-    rates = summarise(
+    rates = summarise_cells(
         cells.withColumnRenamed("value", "category"),
-        ["column_name", "category"],
+        columns,
+        ["category"],
         {
             "n_rows": "count(*)",
             "n_defaults": f"sum({LABEL})",
@@ -79,11 +79,9 @@ def by_decile(applications: DataFrame, features: Sequence[str], decimals: int =
     cells = melt(
         applications, features, lambda name: f"round({as_double(name)}, {decimals})", keep=[LABEL]
     )
-    counts = summarise(
-        cells.withColumnRenamed("column_name", "feature"),
-        ["feature", "value"],
-        {"n": "count(value)", "n_rows": "count(*)", "n_defaults": f"sum({LABEL})"},
-    )
+    tallies = {"n": "count(value)", "n_rows": "count(*)", "n_defaults": f"sum({LABEL})"}
+    counts = summarise_cells(cells, features, ["value"], tallies)
+    counts = counts.withColumnRenamed("column_name", "feature")
     placed = running_totals(counts, ["feature"], "value", ["n"]).selectExpr(
         "*", "IF(value IS NULL, 0, int(10 * n_before DIV n_total) + 1) AS decile"
     )

@@ -8,11 +8,12 @@ from creditloom.functions.sql import as_double, literal, quoted
 from creditloom.operators.frames import (
     melt,
     numeric_columns,
+    summarise,
+    summarise_cells,
     union_all,
     union_labelled,
     with_every,
 )
-from creditloom.operators.horizons import summarise
 from creditloom.operators.ordering import running_totals
 
 # The least share that a bin counts with, which keeps the logarithm finite.
@@ -59,11 +60,8 @@ def population_stability(
 def _value_counts(
     both: DataFrame, columns: Sequence[str], value: Callable[[str], str]
 ) -> DataFrame:
-    return summarise(
-        melt(both, columns, value, keep=["_is_new"]),
-        ["column_name", "value"],
-        {"n_old": "sum(1 - _is_new)", "n_new": "sum(_is_new)"},
-    )
+    tallies = {"n_old": "sum(1 - _is_new)", "n_new": "sum(_is_new)"}
+    return summarise_cells(melt(both, columns, value, ["_is_new"]), columns, ["value"], tallies)
 
 
 def _quantile_bins(counts: DataFrame, n_bins: int) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from creditloom.functions import csv_text
 from creditloom.functions.arithmetic import flag
 from creditloom.functions.sql import aliased, literal, literals, quoted
-from creditloom.operators.frames import derive, melt, text_columns
-from creditloom.operators.horizons import summarise
-from creditloom.operators.joins import SALT, with_salt
+from creditloom.operators.frames import derive, melt, summarise, summarise_cells, text_columns
+from creditloom.operators.joins import SALT, salt
 from creditloom.operators.ordering import running_totals
 from creditloom.sources.schemas import CLIENT
 
@@ -33,10 +32,8 @@ def learn_categories(
     ``null_category``, or left out if that is None.
     """
     cells = melt(rows, columns, lambda name: _category(name, null_category))
-    counts = summarise(
-        cells.where("value IS NOT NULL"), ["column_name", "value"], {"n_rows": "count(*)"}
-    )
-    ranked = running_totals(counts.selectExpr("*", "1 AS n"), ["column_name"], "value", ["n"])
+    counts = summarise_cells(cells, columns, ["value"], {"n_rows": "count(*)", "n": "1"})
+    ranked = running_totals(counts.where("value IS NOT NULL"), ["column_name"], "value", ["n"])
     return ranked.selectExpr("column_name", "value AS category", "int(n_before) AS code", "n_rows")
 
 
@@ -83,7 +80,7 @@ class Vocabulary:
         code. ``count_unseen`` adds their number per row as ``n_unseen``. ``row_id`` serves to
         spread frequent categories when a column is large enough to need a join.
         """
-        salted = with_salt(rows, row_id)
+        salted = rows.selectExpr("*", salt(row_id))
         joined, output, misses = salted, {name: quoted(name) for name in rows.columns}, []
         for index, (name, codes) in enumerate(self._codes.items()):
             category = _category(name, self.null_category)

@@ -7,7 +7,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from creditloom.functions.sql import aliased, as_double, inline_rows, literal, quoted
+from creditloom.functions.sql import (
+    aliased,
+    as_columns,
+    as_double,
+    inline_rows,
+    literal,
+    literals,
+    quoted,
+)
+
+# Spark fuses a scan and an aggregation into one compiled loop only up to 100 fields.
+_COLUMNS_PER_SCAN = 32
 
 
 def numeric_columns(rows: DataFrame, excluding: Sequence[str] = ()) -> list[str]:
@@ -36,6 +47,11 @@ def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*{**kept, **dict(zip(expressions, aliased(expressions)))}.values())
 
 
+def summarise(rows: DataFrame, keys: Sequence[str], named: Mapping[str, str]) -> DataFrame:
+    """One row per key with the named SQL aggregates."""
+    return rows.groupBy(*keys).agg(*as_columns(named))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
@@ -71,26 +87,53 @@ def melt(
     value: Callable[[str], str] = as_double,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per cell: ``keep``, ``column_name`` and ``value``, an expression of the column."""
-    cells = ({"column_name": literal(name), "value": value(name)} for name in columns)
-    return rows.selectExpr(*keep, inline_rows(cells))
+    """One row per cell: ``keep``, ``column_no``, ``column_name`` and ``value``.
+
+    ``value`` makes an expression of a column's name, of the same type for all columns.
+    """
+    return (
+        rows.selectExpr(*keep, f"array({', '.join(map(value, columns))}) AS _cells")
+        .selectExpr(*keep, "posexplode_outer(_cells) AS (column_no, value)")
+        .selectExpr("*", _column_name(columns))
+    )
+
+
+def summarise_cells(
+    cells: DataFrame, columns: Sequence[str], keys: Sequence[str], named: Mapping[str, str]
+) -> DataFrame:
+    """``summarise`` the output of ``melt`` per ``column_name`` and key.
+
+    It groups on the column's number, which is much cheaper to hash than its name.
+    """
+    summary = summarise(cells, ["column_no", *keys], named)
+    return summary.selectExpr(_column_name(columns), "* EXCEPT (column_no)")
+
+
+def _column_name(columns: Sequence[str]) -> str:
+    return f"array({literals(columns)})[column_no] AS column_name"
 
 
 def column_report(
     rows: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:
-    """One row per column from a single pass: ``column_name``, ``n_rows`` and its statistics.
+    """One row per column, also of an empty table: ``column_name``, ``n_rows`` and statistics.
 
-    ``statistics`` gives the named aggregates of one column. An empty table still has its rows.
+    ``statistics`` gives the named aggregates of one column. A wide table is scanned in slices of
+    columns, so a columnar source is still read only once.
     """
-    aggregates, report = {"n_rows": "count(*)"}, []
-    for index, name in enumerate(columns):
-        row = {"column_name": literal(name), "n_rows": "n_rows"}
-        for statistic, aggregate in statistics(name).items():
-            row[statistic] = f"{statistic}_{index}"
-            aggregates[row[statistic]] = aggregate
-        report.append(row)
-    return rows.selectExpr(*aliased(aggregates)).selectExpr(inline_rows(report))
+
+    def report(some_columns: Sequence[str]) -> DataFrame:
+        aggregates, lines = {"n_rows": "count(*)"}, []
+        for index, name in enumerate(some_columns):
+            line = {"column_name": literal(name), "n_rows": "n_rows"}
+            for statistic, aggregate in statistics(name).items():
+                line[statistic] = f"{statistic}_{index}"
+                aggregates[line[statistic]] = aggregate
+            lines.append(line)
+        return rows.selectExpr(*aliased(aggregates)).selectExpr(inline_rows(lines))
+
+    starts = range(0, len(columns), _COLUMNS_PER_SCAN)
+    return union_all(report(columns[start : start + _COLUMNS_PER_SCAN]) for start in starts)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Statistics of a history over several look-back horizons, all in one aggregation.
+"""Statistics of a history over several look-back horizons, all from one pass.
 
 A horizon is a condition on a row, such as "among the latest six" or "due in the last 90 days".
-Each statistic is guarded by that condition, so any number of horizons share one shuffle.
+There are two ways to the same result. ``aggregates`` guards every statistic with its condition,
+which suits a few rows per key. ``Rollup`` first tallies the rows by the horizons that they are
+in, which keeps the work per row and the shuffle narrow for long histories.
+
+Statistics skip missing values. Sums and counts are 0 when a horizon has rows but no values, and
+everything is null when it has no rows.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.arithmetic import flag
-from creditloom.functions.sql import as_columns
+from creditloom.functions.arithmetic import flag, total
+from creditloom.operators.frames import derive, summarise
 
-# Statistic: (aggregate, what a row inside the horizon contributes). Sums and counts add zero for
-# a missing value. They are therefore 0 for rows without values, and null only without rows.
-_FUNCTIONS = {
+# Statistic: (aggregate, what a row inside the horizon contributes).
+_DIRECT = {
     "mean": ("avg({})", "{}"),
     "min": ("min({})", "{}"),
     "max": ("max({})", "{}"),
@@ -24,32 +28,41 @@ _FUNCTIONS = {
     "nunique": ("count(DISTINCT {})", "{}"),
 }
 
+_TALLIES = {
+    "n": "count({0})",
+    "total": total("{0}"),
+    "squares": "sum({0} * {0})",
+    "low": "min({0})",
+    "high": "max({0})",
+}
+_FROM_TALLIES = {
+    "mean": "try_divide(sum({total}), sum({n}))",
+    "min": "min({low})",
+    "max": "max({high})",
+    "std": "IF(sum({n}) < 2, NULL, sqrt(greatest(sum({squares})"
+    " - try_divide(sum({total}), sum({n})) * sum({total}), 0) / (sum({n}) - 1)))",
+    "sum": "sum({total})",
+    "count": "sum({n})",
+    "nunique": "count(DISTINCT {value})",
+}
+
 
 @dataclass(frozen=True)
 class Horizon:
     """The rows that satisfy a SQL condition, and the suffix of the features taken over them."""
 
-    suffix: str = ""
-    condition: str | None = None
-
-
-LIFETIME = (Horizon(),)
+    suffix: str
+    condition: str
 
 
 @dataclass(frozen=True)
 class Statistic:
-    """A named statistic of one column: mean, min, max, std (sample), sum, count or nunique."""
+    """A named mean, min, max, std (sample), sum, count or nunique of one column."""
 
     name: str
     function: str
     column: str
-
-    def over(self, horizon: Horizon) -> str:
-        aggregate, contribution = _FUNCTIONS[self.function]
-        value = contribution.format(self.column)
-        if horizon.condition:
-            value = f"IF({horizon.condition}, {value}, NULL)"
-        return aggregate.format(value)
+    horizon: Horizon | None = None
 
 
 def statistics(column: str, *functions: str, name: str | None = None) -> list[Statistic]:
@@ -67,17 +80,70 @@ def since(offset: str, lengths: Iterable[int], suffix: str) -> list[Horizon]:
     return [Horizon(suffix.format(length), f"{offset} >= {-length}") for length in lengths]
 
 
-def aggregates(
-    wanted: Sequence[Statistic], horizons: Sequence[Horizon] = LIFETIME
-) -> dict[str, str]:
-    """Feature names and their SQL aggregates, horizon by horizon."""
-    return {
-        statistic.name + horizon.suffix: statistic.over(horizon)
+def over(horizons: Sequence[Horizon], *wanted: Statistic) -> list[Statistic]:
+    """The statistics once for each horizon, with its suffix on their names."""
+    return [
+        replace(statistic, name=statistic.name + horizon.suffix, horizon=horizon)
         for horizon in horizons
         for statistic in wanted
-    }
-
-
-def summarise(rows: DataFrame, keys: Sequence[str], named: dict[str, str]) -> DataFrame:
-    """One row per key with the named SQL aggregates."""
-    return rows.groupBy(*keys).agg(*as_columns(named))
+    ]
+
+
+def names(wanted: Iterable[Statistic]) -> list[str]:
+    """The columns that the statistics become."""
+    return [statistic.name for statistic in wanted]
+
+
+def aggregates(wanted: Iterable[Statistic]) -> dict[str, str]:
+    """The statistics as named SQL aggregates."""
+    named = {}
+    for statistic in wanted:
+        aggregate, contribution = _DIRECT[statistic.function]
+        value = contribution.format(statistic.column)
+        if statistic.horizon:
+            value = f"IF({statistic.horizon.condition}, {value}, NULL)"
+        named[statistic.name] = aggregate.format(value)
+    return named
+
+
+class Rollup:
+    """The statistics in two steps, between which the tallies can be stored, joined or regrouped.
+
+    A standard deviation comes from a sum of squares, which is exact for small whole numbers such
+    as days and levels. A column under ``nunique`` is grouped on, so it should have few values.
+    """
+
+    def __init__(self, wanted: Iterable[Statistic]):
+        self._wanted = list(wanted)
+        self._membership = {
+            _inside(statistic.horizon): f"coalesce({statistic.horizon.condition}, false)"
+            for statistic in self._wanted
+            if statistic.horizon
+        }
+        counted = (s.column for s in self._wanted if s.function == "nunique")
+        self.cell = [*self._membership, *dict.fromkeys(counted)]
+
+    def tally(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key and ``cell``, from a table or a stream."""
+        tallies = {
+            f"{statistic.column}_{tally}": aggregate.format(statistic.column)
+            for statistic in self._wanted
+            for tally, aggregate in _TALLIES.items()
+            if f"{{{tally}}}" in _FROM_TALLIES[statistic.function]
+        }
+        return summarise(derive(rows, self._membership), [*keys, *self.cell], tallies)
+
+    def combine(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key with the statistics of all the rows behind its tallies."""
+        named = {}
+        for statistic in self._wanted:
+            parts = {tally: f"{statistic.column}_{tally}" for tally in _TALLIES}
+            parts["value"] = statistic.column
+            if horizon := statistic.horizon:
+                parts = {name: f"IF({_inside(horizon)}, {of}, NULL)" for name, of in parts.items()}
+            named[statistic.name] = _FROM_TALLIES[statistic.function].format(**parts)
+        return summarise(tallies, keys, named)
+
+
+def _inside(horizon: Horizon) -> str:
+    return f"inside{horizon.suffix}"

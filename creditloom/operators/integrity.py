@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.errors import GrainError
 from creditloom.functions.arithmetic import total
-from creditloom.operators.frames import column_report, union_labelled
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import column_report, summarise, union_labelled
 
 
 def key_census(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import literal, quoted
+from creditloom.functions.sql import literal
 
 SALT = "_salt"
 N_SALTS = 1024
@@ -16,18 +16,8 @@ def attach_one_to_one(rows: DataFrame, tables: Mapping[str, DataFrame], key: str
     The check is part of the plan. It uses the partitioning and order that the join needs anyway,
     instead of counting the rows before and after in passes of their own.
     """
-    joined = rows
-    for name, table in tables.items():
-        counted = table.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) AS _copies")
-        complaint = literal(f"Joining {name} changes the number of rows: it repeats {key} ")
-        check = f"IF(_copies > 1, raise_error(concat({complaint}, {key})), true)"
-        joined = joined.join(counted, key, "left").where(check).drop("_copies")
-    return _in_table_order(joined, rows, tables)
-
-
-def with_salt(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
-    """Add a salt that scatters the rows of any one key and is the same when a task is retried."""
-    return rows.selectExpr("*", f"pmod(xxhash64({', '.join(row_id)}), {N_SALTS}) AS {SALT}")
+    joined = _join_packed(rows.selectExpr(key, "struct(*) AS _row"), tables, key)
+    return joined.selectExpr("_row.*", *(f"{name}.*" for name in tables))
 
 
 def look_up(
@@ -39,17 +29,25 @@ def look_up(
     key is thus spread over many tasks, while a rare key's features are not copied at all. Each
     table is first cut down to the wanted keys, which spares it a shuffle when those are few.
     """
-    salted = with_salt(rows, row_id)
-    pairs = salted.select(key, SALT).distinct()
-    keys = pairs.select(key).where(f"{key} IS NOT NULL")
-    wanted = {name: table.join(keys, key, "left_semi") for name, table in tables.items()}
-    joined = salted.join(attach_one_to_one(pairs, wanted, key), [key, SALT], "left")
-    return _in_table_order(joined, rows, tables)
+    pairs = rows.selectExpr(key, salt(row_id)).where(f"{key} IS NOT NULL").distinct()
+    wanted = {name: table.join(pairs, key, "left_semi") for name, table in tables.items()}
+    packed = rows.selectExpr(key, salt(row_id), "struct(*) AS _row")
+    joined = packed.join(_join_packed(pairs, wanted, key), [key, SALT], "left")
+    return joined.selectExpr("_row.*", *(f"{name}.*" for name in tables))
 
 
-def _in_table_order(
-    joined: DataFrame, rows: DataFrame, tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Undo the join's moving of its keys to the front."""
-    names = (name for part in (rows, *tables.values()) for name in part.columns)
-    return joined.selectExpr(*map(quoted, dict.fromkeys(names)))
+def salt(row_id: Sequence[str]) -> str:
+    """A column that scatters the rows of any one key, and is the same when a task is retried."""
+    return f"pmod(xxhash64({', '.join(row_id)}), {N_SALTS}) AS {SALT}"
+
+
+def _join_packed(rows: DataFrame, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Add each table as one struct column, which a join copies whole instead of field by field."""
+    checks = ["true"]
+    for name, table in tables.items():
+        counted = table.selectExpr("*", f"count(*) OVER (PARTITION BY {key}) AS _copies")
+        packed = f"struct(* EXCEPT ({key}, _copies)) AS {name}"
+        rows = rows.join(counted.selectExpr(key, packed, f"_copies AS {name}_copies"), key, "left")
+        complaint = literal(f"Joining {name} changes the number of rows: it repeats {key} ")
+        checks.append(f"IF({name}_copies > 1, raise_error(concat({complaint}, {key})), true)")
+    return rows.where(" AND ".join(checks))

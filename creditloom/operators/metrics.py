@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.functions.arithmetic import total
 from creditloom.functions.sql import literals
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import summarise
 from creditloom.operators.ordering import running_totals
 from creditloom.sources.schemas import LABEL
 

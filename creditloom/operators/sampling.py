@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import summarise
 from creditloom.sources.schemas import CLIENT, LABEL
 
 SEED = 42

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.assembly import with_installments
-from creditloom.features.installments import WATCHED_FEATURES, summarise_installments
+from creditloom.features.installments import WATCHED_FEATURES, installment_features
 from creditloom.features.store import summarise_history
 from creditloom.jobs.ingest import narrow_tables
 from creditloom.operators import integrity, profiling
@@ -55,7 +55,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many training applications are left without the main installment features."""
     sources = Sources(spark, data_dir)
-    features = summarise_installments(sources["installments_payments"])
+    features = installment_features(sources["installments_payments"])
     merged = with_installments(sources["application_train"].select(CLIENT), features)
     return profiling.null_coverage(merged, WATCHED_FEATURES)
 

@@ -3,20 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import bureau, contracts, installments, payments, snapshots
-from creditloom.features.store import FeatureStore, summarise_history
 from creditloom.jobs.installments import (
     LiveInstallmentFeatures,
     export_installment_features,
     newest_load,
 )
+from creditloom.jobs.training import build_feature_store
 from creditloom.operators.frames import union_all
+from creditloom.operators.horizons import names
 from creditloom.operators.joins import attach_one_to_one
 from creditloom.plans.layout import compact_forms, compact_history, gather, train_and_test
 from creditloom.sources.catalog import Sources
-from creditloom.sources.schemas import CLIENT, CONTRACT, HISTORY_TABLES
+from creditloom.sources.schemas import CLIENT, CONTRACT
 from creditloom.sources.scratch import scratch_folder
 
 
+def bureau_row_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outside credit with the flags and debt ratios behind its client's features."""
+    return bureau.with_credit_metrics(Sources(spark, data_dir)["bureau"])
+
+
+def distinct_credit_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which client owns which outside credit: the bridge to the monthly statuses."""
+    return bureau.credit_owners(Sources(spark, data_dir)["bureau"])
+
+
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's credits at other lenders: number, age, arrears and debt."""
     return bureau.summarise_credits(Sources(spark, data_dir)["bureau"])
@@ -39,6 +50,11 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return bureau.roll_rates(Sources(spark, data_dir)["bureau_balance"])
 
 
+def previous_row_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every earlier application with its outcome flags and the share of its request on offer."""
+    return contracts.with_outcome_metrics(Sources(spark, data_dir)["previous_application"])
+
+
 def previous_application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes and amounts of each client's earlier applications."""
     return contracts.summarise_previous(Sources(spark, data_dir)["previous_application"])
@@ -55,6 +71,11 @@ def contract_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def payment_row_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with its delay, paid share and shortfall."""
+    return payments.with_payment_metrics(Sources(spark, data_dir)["installments_payments"])
+
+
 def latest_payments_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's twelve most recently due payments."""
     return payments.latest_payments(Sources(spark, data_dir)["installments_payments"]).select(
@@ -81,21 +102,21 @@ def collapse_split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installment_lifetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness, earliness and underpayment over all of each client's installments."""
-    rows = Sources(spark, data_dir)["installments_payments"]
-    return installments.summarise_installments(rows, installments.LIFETIME_FEATURES)
+    folded = installments.fold_payments(Sources(spark, data_dir)["installments_payments"])
+    return installments.summarise_installments(folded, installments.LIFETIME_FEATURES)
 
 
 def installment_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness and underpayment of the installments due in the last 90, 180 and 360 days."""
-    rows = Sources(spark, data_dir)["installments_payments"]
-    return installments.summarise_installments(rows, installments.WINDOW_FEATURES)
+    folded = installments.fold_payments(Sources(spark, data_dir)["installments_payments"])
+    return installments.summarise_installments(folded, installments.WINDOW_FEATURES)
 
 
 def installment_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the installment export, and return the applications merged with their 53 features."""
     merged = export_installment_features(spark, data_dir, scratch_folder(spark, "installments"))
     forms = compact_forms(train_and_test(merged.get, list(merged)))
-    return gather(forms, {"window_features": list(installments.WINDOW_FEATURES)})
+    return gather(forms, {"window_features": names(installments.WINDOW_FEATURES)})
 
 
 def installment_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +133,11 @@ def pos_cash_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.summarise_loans(Sources(spark, data_dir)["pos_cash_balance"])
 
 
+def card_row_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card month with its use of the limit and its payment against the minimum due."""
+    return snapshots.with_card_metrics(Sources(spark, data_dir)["credit_card_balance"])
+
+
 def credit_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limit use, arrears and repayment in each client's latest 3, 6 and 12 card snapshots."""
     return snapshots.summarise_cards(Sources(spark, data_dir)["credit_card_balance"])
@@ -130,8 +156,7 @@ def delinquency_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the six history summaries as gzip CSV, and return them as loaded, side by side."""
-    store = FeatureStore(spark, scratch_folder(spark, "feature-store"), "csv.gz")
-    store.save(summarise_history(Sources(spark, data_dir).require(HISTORY_TABLES)))
-    history = store.load()
+    store_dir = scratch_folder(spark, "feature-store")
+    history = build_feature_store(spark, data_dir, store_dir, "csv.gz").load()
     clients = union_all(summary.select(CLIENT) for summary in history.values()).distinct()
     return compact_history(attach_one_to_one(clients, history, CLIENT), history)

@@ -20,6 +20,16 @@ def _by_recency(table: str, time: str) -> str:
         FROM {table}"""
 
 
+BUREAU_ROW_METRICS = """
+    SELECT *, (amt_annuity IS NULL)::INT AS flag_amt_annuity_null,
+           (amt_credit_max_overdue IS NULL)::INT AS flag_max_overdue_null,
+           coalesce(credit_active = 'Active', false)::INT AS credit_active_bin,
+           amt_credit_sum_debt / (amt_credit_sum + 1e-5) AS debt_credit_ratio,
+           amt_credit_max_overdue / (amt_credit_sum_debt + 1e-5) AS overdue_debt_ratio
+    FROM bureau"""
+
+DISTINCT_CREDIT_OWNERS = "SELECT DISTINCT sk_id_bureau, sk_id_curr FROM bureau"
+
 BUREAU_FEATURES = """
     SELECT sk_id_curr,
            count(*) AS bureau_n_credits,
@@ -42,7 +52,7 @@ BUREAU_FEATURES = """
 BUREAU_STATUS_HISTORY = f"""
     SELECT sk_id_curr, sk_id_bureau, months_balance, {_SEVERITY} AS status_num
     FROM bureau_balance
-    JOIN (SELECT DISTINCT sk_id_bureau, sk_id_curr FROM bureau) USING (sk_id_bureau)
+    JOIN ({DISTINCT_CREDIT_OWNERS}) USING (sk_id_bureau)
     WHERE months_balance < 0"""
 
 BUREAU_BALANCE_FEATURES = f"WITH statuses AS ({BUREAU_STATUS_HISTORY}) FROM " + _side_by_side(
@@ -66,6 +76,14 @@ STATUS_ROLL_RATES = f"""
         GROUP BY ALL)
     SELECT *, n_moves / sum(n_moves) OVER (PARTITION BY from_status) AS roll_rate FROM moves"""
 
+PREVIOUS_ROW_METRICS = """
+    SELECT *, (amt_down_payment IS NULL)::INT AS flag_down_null,
+           amt_credit / (amt_application + 1e-5) AS credit_app_ratio,
+           coalesce(name_contract_status = 'Approved', false)::INT AS is_approved,
+           coalesce(name_contract_status = 'Refused', false)::INT AS is_refused,
+           coalesce(name_contract_status = 'Canceled', false)::INT AS is_canceled
+    FROM previous_application"""
+
 PREVIOUS_APPLICATION_FEATURES = """
     SELECT sk_id_curr,
            count(*) AS prev_n_apps,
@@ -101,19 +119,25 @@ CONTRACT_HISTORY_ROLLUP = """
     LEFT JOIN reported USING (sk_id_prev)
     LEFT JOIN last_card USING (sk_id_prev)"""
 
-LATEST_PAYMENTS_PER_CLIENT = f"""
-    SELECT sk_id_curr, recency, row_seq, sk_id_prev, days_instalment,
-           days_entry_payment - days_instalment AS delay_days,
+PAYMENT_ROW_METRICS = """
+    SELECT *, days_entry_payment - days_instalment AS delay_days,
            amt_payment / (amt_instalment + 1e-5) AS payment_ratio,
            CASE WHEN amt_payment > amt_instalment THEN 0
                 ELSE amt_instalment - amt_payment END AS amt_underpaid,
            coalesce(delay_days > 0, false)::INT AS is_late,
            coalesce(delay_days > 30, false)::INT AS is_very_late,
            (amt_payment IS NULL)::INT AS flag_pay_null
-    FROM ({_by_recency("installments_payments", "days_instalment")}) WHERE recency <= 12"""
+    FROM installments_payments"""
+
+_RANKED_PAYMENTS = _by_recency(f"({PAYMENT_ROW_METRICS})", "days_instalment")
+
+LATEST_PAYMENTS_PER_CLIENT = f"""
+    SELECT sk_id_curr, recency, row_seq, sk_id_prev, days_instalment, delay_days, payment_ratio,
+           amt_underpaid, is_late, is_very_late, flag_pay_null
+    FROM ({_RANKED_PAYMENTS}) WHERE recency <= 12"""
 
 RECENT_PAYMENT_FEATURES = f"""
-    WITH latest AS ({LATEST_PAYMENTS_PER_CLIENT})
+    WITH ranked AS ({_RANKED_PAYMENTS})
     SELECT *, inst_delay_mean_3m - inst_delay_mean_12m AS inst_delay_trend FROM """ + _side_by_side(
     lambda n: f"""
         SELECT sk_id_curr,
@@ -127,8 +151,7 @@ RECENT_PAYMENT_FEATURES = f"""
                sum(is_very_late)::BIGINT AS inst_is_very_late_sum_{n}m,
                coalesce(sum(amt_underpaid), 0) AS inst_underpaid_sum_{n}m,
                count(amt_instalment) AS inst_n_{n}m
-        FROM latest JOIN (SELECT row_seq, amt_instalment FROM installments_payments) USING (row_seq)
-        WHERE recency <= {n} GROUP BY sk_id_curr"""
+        FROM ranked WHERE recency <= {n} GROUP BY sk_id_curr"""
 )
 
 ROLLING_LATENESS_HISTORY = """
@@ -239,10 +262,14 @@ POS_CASH_FEATURES = f"""
         FROM ranked WHERE recency <= {n} GROUP BY sk_id_curr"""
 )
 
+CARD_ROW_METRICS = """
+    SELECT *, amt_balance / (amt_credit_limit_actual + 1e-5) AS utilization,
+           (amt_payment_current IS NULL)::INT AS flag_pay_null,
+           amt_payment_current / (amt_inst_min_regularity + 1e-5) AS payment_ratio
+    FROM credit_card_balance"""
+
 CREDIT_CARD_FEATURES = f"""
-    WITH ranked AS (
-        SELECT *, amt_balance / (amt_credit_limit_actual + 1e-5) AS utilization
-        FROM ({_by_recency("credit_card_balance", "months_balance")}))
+    WITH ranked AS ({_by_recency(f"({CARD_ROW_METRICS})", "months_balance")})
     SELECT *, cc_utilization_mean_3m - cc_utilization_mean_12m AS cc_utilization_trend
     FROM """ + _side_by_side(
     lambda n: f"""
@@ -252,8 +279,7 @@ CREDIT_CARD_FEATURES = f"""
                stddev_samp(utilization) AS cc_utilization_std_{n}m,
                avg(sk_dpd) AS cc_dpd_mean_{n}m,
                max(sk_dpd) AS cc_dpd_max_{n}m,
-               avg(amt_payment_current / (amt_inst_min_regularity + 1e-5))
-                   AS cc_pay_ratio_mean_{n}m,
+               avg(payment_ratio) AS cc_pay_ratio_mean_{n}m,
                count(*) - count(amt_payment_current) AS cc_pay_null_sum_{n}m
         FROM ranked WHERE recency <= {n} GROUP BY sk_id_curr"""
 )

@@ -79,6 +79,18 @@ def fold_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_run(spark, data_dir).fold_summary()
 
 
+def model_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and money lost at each of 300 thresholds on the model's held-out probabilities."""
+    return saved_run(spark, data_dir).cost_curve()
+
+
+def submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each new applicant's id and ensemble probability as CSV, and return them as written."""
+    run = saved_run(spark, data_dir)
+    applicants = Sources(spark, data_dir)["application_test"]
+    return training.write_submission(run, run.load_bundle(), applicants)
+
+
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk model's features, ranked by the splits on them in the last fold's trees."""
     return training.write_importances(saved_run(spark, data_dir)).selectExpr(

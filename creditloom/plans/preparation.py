@@ -49,6 +49,11 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.join(F.broadcast(two_sides), "split").select(CLIENT, LABEL, *two_sides.columns)
 
 
+def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and default rate of each side of the 80/20 split."""
+    return sampling.split_balance(sampling.with_holdout(_outcomes(spark, data_dir)))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training application's weight in the risk model and in the baseline."""
     outcomes = _outcomes(spark, data_dir)

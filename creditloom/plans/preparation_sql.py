@@ -82,6 +82,13 @@ LABEL_ENCODE_APPLY = f"""
            {" + ".join(f"({_seen_code(name)} IS NULL)::INT" for name in TEXT_COLUMNS)} AS n_unseen
     FROM application_test a"""
 
+SPLIT_BALANCE = """
+    SELECT split, sum(n)::BIGINT AS split_rows, sum(n * target) / sum(n) AS split_default_rate
+    FROM (SELECT target, unnest(['holdout', 'train']) AS split,
+                 unnest([round(count(*) / 5), count(*) - round(count(*) / 5)]) AS n
+          FROM application_train GROUP BY target)
+    WHERE n > 0 GROUP BY split"""
+
 CLASS_WEIGHTS = """
     SELECT sk_id_curr, target,
            count(*) OVER () / (2 * count(*) OVER (PARTITION BY target)) AS balanced_weight,

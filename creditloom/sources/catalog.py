@@ -23,6 +23,30 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> Data
     return rows
 
 
+def open_table(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+    """Open the source table ``name`` at a path, and check that it has the required columns."""
+    schema = SCHEMAS[name]
+    if path.lower().endswith(".parquet"):
+        rows = spark.read.parquet(path)
+    elif path.lower().endswith(_CSV_SUFFIXES):
+        rows = csv.read_csv_export(spark, path, schema, multiline)
+        if name in ("application_train", "application_test"):
+            # Extra columns of an application become features, so their type matters.
+            rows = csv.infer_numbers(rows, [c for c in rows.columns if c not in schema.types])
+    else:
+        rows = Table(spark, path).read()
+    return require_columns(rows, schema.required, f"Table {name} at {path}")
+
+
+def open_batch(spark: SparkSession, location: str) -> DataFrame:
+    """New applicants: one CSV or Parquet file, or the ``application_test`` of a folder."""
+    if not location.lower().endswith((".parquet", *_CSV_SUFFIXES)):
+        return Sources(spark, location)["application_test"]
+    if not files.exists(spark, location):
+        raise InputError(f"The batch {location} is missing.")
+    return open_table(spark, location, "application_test")
+
+
 class Sources(Mapping[str, DataFrame]):
     """The source tables of one folder, by name, each opened and checked on first use.
 
@@ -38,7 +62,7 @@ class Sources(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = require_columns(self._open(name), SCHEMAS[name].required, name)
+            self._opened[name] = open_table(self.spark, self.path(name), name, self._multiline)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -74,16 +98,3 @@ class Sources(Mapping[str, DataFrame]):
             if entry.lower() in candidates:
                 return f"{self.folder}/{entry}"
         return None
-
-    def _open(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path.lower().endswith(".parquet"):
-            return self.spark.read.parquet(path)
-        if not path.lower().endswith(_CSV_SUFFIXES):
-            return Table(self.spark, path).read()
-        schema = SCHEMAS[name]
-        rows = csv.read_csv_export(self.spark, path, schema, self._multiline)
-        if name in ("application_train", "application_test"):
-            # Extra columns of an application become features, so their type matters.
-            rows = csv.infer_numbers(rows, [c for c in rows.columns if c not in schema.types])
-        return rows

@@ -21,6 +21,7 @@ _WRITERS = {
     "csv": csv.write_csv,
     "csv.gz": lambda rows, path: csv.write_csv(rows, path, compression="gzip"),
 }
+FORMATS = tuple(_WRITERS)
 
 
 class Table:

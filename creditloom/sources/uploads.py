@@ -20,6 +20,8 @@ RECORD_TYPES = {
     name: "double" if sql_type == "int" else sql_type for name, sql_type in APPLICATION_FORM.items()
 }
 
+_RECORD_LINES = "filter(lines, (line, index) -> index > 0)"
+
 
 def judge_uploads(uploads: DataFrame) -> DataFrame:
     """Add each file's ``verdict`` and ``n_records``. One bad record rejects its whole file.
@@ -90,12 +92,9 @@ def extra_fields(files: DataFrame, file_id: str = "upload_id") -> DataFrame:
     )
 
 
-def header_lines(files: DataFrame, file_id: str = "upload_id") -> DataFrame:
-    """Each file's header as written, in ``line``."""
-    return _with_header(files).selectExpr(file_id, "get(lines, 0) AS line")
-
-
-_RECORD_LINES = "filter(lines, (line, index) -> index > 0)"
+def header_lines(files: DataFrame) -> DataFrame:
+    """Add each file's header as written, in ``line``."""
+    return _with_header(files).selectExpr(*files.columns, "get(lines, 0) AS line")
 
 
 def _with_header(files: DataFrame) -> DataFrame:

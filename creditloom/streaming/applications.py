@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.functions.arithmetic import total
 from creditloom.jobs.training_run import TrainingRun
 from creditloom.operators.decisions import with_agency_decision
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import summarise
 from creditloom.operators.ordering import first_row
 from creditloom.sources.schemas import CLIENT
 from creditloom.sources.scratch import cut_lineage

@@ -6,7 +6,8 @@ from creditloom.features import bureau
 from creditloom.features.installments import INSTALLMENT_KEY, fold_payments
 from creditloom.features.payments import DELAY
 from creditloom.features.recency import LATEST_ROWS, latest_rows, trend
-from creditloom.operators.horizons import aggregates, statistics, summarise
+from creditloom.operators.frames import summarise
+from creditloom.operators.horizons import Statistic, aggregates, over
 from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import CLIENT, CREDIT
 from creditloom.sources.scratch import cut_lineage
@@ -61,7 +62,7 @@ class RecentPayments(StreamingJob):
             latest_rows(candidates, "days_instalment"),
             [CLIENT],
             {
-                **aggregates(statistics("delay", "mean", name="inst_delay"), LATEST_ROWS),
+                **aggregates(over(LATEST_ROWS, Statistic("inst_delay_mean", "mean", "delay"))),
                 "inst_is_late_sum_12m": "count_if(delay > 0)",
                 "latest": "collect_list(struct(row_seq, days_instalment, delay))",
             },
@@ -85,7 +86,7 @@ class OutsideArrears(StreamingJob):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         self._owners = cut_lineage(bureau.credit_owners(Sources(spark, input_dir)["bureau"]))
-        self._credits = KeyedTable(spark, f"{output_dir}/credit_tallies", [CREDIT])
+        self._credits = KeyedTable(spark, f"{output_dir}/credit_tallies", bureau.TALLY_KEY)
         self._clients = KeyedTable(spark, f"{output_dir}/outside_arrears", [CLIENT])
 
     def transform(self, feed: DataFrame) -> DataFrame:

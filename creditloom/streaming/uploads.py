@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.frames import use_all_cores
-from creditloom.operators.horizons import summarise
+from creditloom.operators.frames import summarise, use_all_cores
 from creditloom.operators.ordering import first_row
 from creditloom.parallel import concurrently
 from creditloom.sources.scratch import cut_lineage
