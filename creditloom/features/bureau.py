@@ -62,7 +62,11 @@ def credit_owners(bureau: DataFrame) -> DataFrame:
 
 
 def status_history(balances: DataFrame, bureau: DataFrame) -> DataFrame:
-    """Every past monthly status as a severity, once for each owner of its credit."""
+    """Every past monthly status as a severity, once for each owner of its credit.
+
+    Every row is kept, so nothing can be reduced first. Both sides are plain shuffles, which lets
+    adaptive execution split the partition of a hot credit.
+    """
     return (
         balances.where(PAST_MONTHS)
         .selectExpr(CREDIT, "months_balance", f"{SEVERITY} AS status_num")

@@ -1,7 +1,6 @@
 """The installment features: exporting them whole, and keeping them current load by load."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.features.assembly import with_installments
 from creditloom.features.installments import (
@@ -12,8 +11,9 @@ from creditloom.features.installments import (
     installment_features,
     summarise_installments,
 )
-from creditloom.functions.sql import literal
+from creditloom.operators.frames import instant
 from creditloom.operators.horizons import Statistic, names
+from creditloom.operators.joins import recompute_keys
 from creditloom.operators.profiling import null_coverage
 from creditloom.parallel import for_each
 from creditloom.sources.catalog import Sources, require_columns
@@ -23,9 +23,6 @@ from creditloom.sources.tables import KeyedTable, Table
 
 FEATURE_TABLE = "installment_features"
 
-# Up to this many client ids, 8 bytes each, are broadcast to pick out their payments.
-MAX_BROADCAST_CLIENTS = 4_000_000
-
 
 def export_installment_features(
     spark: SparkSession, input_dir: str, output_dir: str
@@ -73,7 +70,7 @@ def refresh_installment_features(spark: SparkSession, input_dir: str, output_dir
 
 def newest_load(payments: DataFrame) -> str:
     """A SQL literal of the latest ``loaded_at`` that brought a numbered payment, or NULL."""
-    return _latest(payments.where(NUMBERED), "loaded_at")
+    return instant(payments.where(NUMBERED), "max(loaded_at)")
 
 
 class LiveInstallmentFeatures:
@@ -92,20 +89,15 @@ class LiveInstallmentFeatures:
         if not self._table.exists():
             self._table.replace(_features_with_loads(payments))
             return
-        applied = _latest(self._table.read(), "last_load")
+        applied = instant(self._table.read(), "max(last_load)")
         is_new = f"loaded_at = {newest_load(payments)} OR coalesce(loaded_at > {applied}, true)"
-        touched = cut_lineage(payments.where(is_new).select(CLIENT).distinct())
-        if touched.count() <= MAX_BROADCAST_CLIENTS:
-            changes = _features_with_loads(payments.join(F.broadcast(touched), CLIENT, "left_semi"))
-        else:
-            # Shuffling raw payments by client would skew, so pick the clients after reducing.
-            changes = _features_with_loads(payments).join(touched, CLIENT)
-        self._table.upsert(changes)
+        new_rows = payments.where(is_new)
+        self._table.upsert(recompute_keys(payments, new_rows, CLIENT, _features_with_loads))
 
     def read(self) -> DataFrame:
         """The features, and in ``change_type`` whether the newest load inserted or updated them."""
         rows = self._table.read()
-        newest = _latest(rows, "last_load")
+        newest = instant(rows, "max(last_load)")
         change_type = f"""
             CASE WHEN first_load = {newest} THEN 'inserted'
                  WHEN last_load = {newest} THEN 'updated' ELSE 'kept' END"""
@@ -119,8 +111,3 @@ def _features_with_loads(payments: DataFrame) -> DataFrame:
         Statistic("last_load", "max", "last_load"),
     )
     return summarise_installments(installments, (*ALL_FEATURES, *loads))
-
-
-def _latest(rows: DataFrame, timestamp: str) -> str:
-    micros = rows.selectExpr(f"unix_micros(timestamp(max({timestamp})))").first()[0]
-    return f"timestamp_micros(bigint({literal(micros)}))"

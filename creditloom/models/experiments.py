@@ -1,6 +1,6 @@
 """Comparisons of models on one shared holdout. The candidates are fitted side by side."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import product
 
@@ -12,7 +12,7 @@ from creditloom.features.store import HISTORY_PREFIXES, history_prefix
 from creditloom.models.boosting import BoostingSettings, Fit, fit_boosted_trees
 from creditloom.models.vectors import VECTOR, vector_features, vectorise
 from creditloom.operators.frames import small_frame
-from creditloom.operators.sampling import with_holdout
+from creditloom.operators.sampling import SEED, with_holdout
 from creditloom.parallel import for_each
 from creditloom.sources.schemas import CLIENT, LABEL
 from creditloom.sources.scratch import cut_lineage
@@ -20,10 +20,12 @@ from creditloom.sources.scratch import cut_lineage
 TRAIN, HOLDOUT = "split = 'train'", "split = 'holdout'"
 
 
-def holdout_examples(inputs: DataFrame, unordered: dict[str, int] | None = None) -> DataFrame:
+def holdout_examples(
+    inputs: DataFrame, unordered: Mapping[str, int] | None = None, seed: int = SEED
+) -> DataFrame:
     """Client, label, feature vector and ``split``, computed once for any number of fits."""
     vectors = vectorise(inputs, feature_names(inputs), [CLIENT, LABEL], unordered)
-    return cut_lineage(with_holdout(cut_lineage(vectors)))
+    return cut_lineage(with_holdout(cut_lineage(vectors), seed=seed))
 
 
 def fit_on_holdout(examples: DataFrame, settings: BoostingSettings) -> Fit:

@@ -12,15 +12,33 @@ from creditloom.sources.schemas import LABEL
 
 
 def label_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature, ``n_values`` and its ``correlation`` with default; null if either is flat."""
-    varies = f"min(value) < max(value) AND min({LABEL}) < max({LABEL})"
-    pearson = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({LABEL}))"
-    report = summarise_cells(
+    """Per feature, ``n_values`` and its ``correlation`` with default; null if either is flat.
+
+    With a label of 0 or 1, the correlation follows from each class's size, mean and spread.
+    """
+    classes = summarise_cells(
         melt(rows, features, keep=[LABEL]).where("value IS NOT NULL"),
         features,
-        [],
-        {"n_values": "count(*)", "correlation": f"IF({varies}, {pearson}, NULL)"},
-    ).withColumnRenamed("column_name", "feature")
+        [LABEL],
+        {
+            "n": "count(*)",
+            "mean": "sum(value) / count(*)",
+            "variance": "var_pop(value)",
+            "low": "min(value)",
+            "high": "max(value)",
+        },
+    )
+    gap = f"sum(IF({LABEL} = 1, mean, -mean))"
+    between = f"({gap} * sqrt(sum(n * {LABEL}) / sum(n) * sum(n * (1 - {LABEL}))))"
+    pearson = f"try_divide({between}, sqrt(sum(n * variance) + pow({between}, 2)))"
+    report = summarise(
+        classes.withColumnRenamed("column_name", "feature"),
+        ["feature"],
+        {
+            "n_values": "sum(n)",
+            "correlation": f"IF(count(*) = 2 AND min(low) < max(high), {pearson}, NULL)",
+        },
+    )
     return with_every(report, "feature", features, ["n_values"])
 
 

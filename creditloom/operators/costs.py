@@ -165,7 +165,7 @@ def thresholds_by_segment(
     A segment is priced only where its loss changes, so many small segments stay cheap.
     """
     tallies = cut_lineage(_tally(scored, risk, segment, grid))
-    pooled = _sweep(derive(tallies, {"segment": "''"}), _only_segment(scored), [0], grid)
+    pooled = _sweep(_add_up(derive(tallies, {"segment": "''"})), _only_segment(scored), [0], grid)
     overall = least_loss(_priced(pooled, costs)).first().grid_index
 
     swept = _sweep(tallies, tallies.select("segment"), [0, overall], grid)
@@ -193,6 +193,10 @@ def _tally(scored: DataFrame, risk: str, segment: str, grid: ThresholdGrid) -> D
     )
 
 
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return summarise(tallies, ["segment", "grid_index"], {name: total(name) for name in _TALLIES})
+
+
 def _sweep(
     tallies: DataFrame, segments: DataFrame, also_at: Iterable[int], grid: ThresholdGrid
 ) -> DataFrame:
@@ -201,11 +205,7 @@ def _sweep(
     Thresholds that reject the same rows differ only by added zeros, so they tie exactly.
     """
     points = segments.selectExpr("segment", f"explode(array({literals(also_at)})) AS grid_index")
-    steps = summarise(
-        tallies.unionByName(points, allowMissingColumns=True).repartition("segment"),
-        ["segment", "grid_index"],
-        {name: total(name) for name in _TALLIES},
-    )
+    steps = _add_up(tallies.unionByName(points, allowMissingColumns=True).repartition("segment"))
     rising = "PARTITION BY segment ORDER BY grid_index"
     falling = f"{rising} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     sums = {"threshold": grid.threshold("grid_index")}

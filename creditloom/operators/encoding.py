@@ -5,10 +5,11 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions import csv_text
 from creditloom.functions.arithmetic import flag
-from creditloom.functions.sql import aliased, literal, literals, quoted
+from creditloom.functions.sql import aliased, literal, quoted
 from creditloom.operators.frames import derive, melt, summarise, summarise_cells, text_columns
 from creditloom.operators.joins import SALT, salt
 from creditloom.operators.ordering import running_totals
@@ -118,14 +119,14 @@ class Vocabulary:
                 f" AND sum(octet_length(category)) <= {MAX_INLINE_BYTES}",
             },
         )
-        codes = {name: _Codes() for name in self.columns}
-        for shape in shapes.collect():
-            codes[shape.column_name] = _Codes(shape.size, shape.unseen, {} if shape.small else None)
-        small = [name for name in codes if codes[name].inline is not None]
-        if small:
-            for entry in self.entries.where(f"column_name IN ({literals(small)})").collect():
-                codes[entry.column_name].inline[entry.category] = entry.code
-        return codes
+        fetched = self.entries.join(F.broadcast(shapes), "column_name").where("small OR code = 0")
+        codes = {}
+        for entry in fetched.collect():
+            shape = _Codes(entry.size, entry.unseen, {} if entry.small else None)
+            column = codes.setdefault(entry.column_name, shape)
+            if entry.small:
+                column.inline[entry.category] = entry.code
+        return {name: codes.get(name, _Codes()) for name in self.columns}
 
 
 def _inline_code(category: str, codes: dict[str, int]) -> str:

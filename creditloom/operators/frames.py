@@ -136,6 +136,12 @@ def column_report(
     return union_all(report(columns[start : start + _COLUMNS_PER_SCAN]) for start in starts)
 
 
+def instant(rows: DataFrame, aggregate: str) -> str:
+    """A timestamp aggregate of the rows as a literal, which a later scan can skip files by."""
+    micros = rows.selectExpr(f"unix_micros(timestamp({aggregate}))").first()[0]
+    return f"timestamp_micros(bigint({literal(micros)}))"
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan with fewer splits than there are cores, ahead of heavy work per row.
 

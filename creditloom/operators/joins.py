@@ -1,14 +1,19 @@
 """Joins that keep the number of rows and stay even when one key is hot."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.functions.sql import literal
+from creditloom.sources.scratch import cut_lineage
 
 SALT = "_salt"
 N_SALTS = 1024
 
+# Up to this many ids, of 8 bytes each, are broadcast.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def attach_one_to_one(rows: DataFrame, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Left-join each table by ``key``; the job fails, naming the table, if one would add rows.
@@ -36,6 +41,20 @@ def look_up(
     return joined.selectExpr("_row.*", *(f"{name}.*" for name in tables))
 
 
+def recompute_keys(
+    rows: DataFrame, touched: DataFrame, key: str, per_key: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``per_key(rows)``, which has one row per key, for just the keys found in ``touched``.
+
+    Few keys are broadcast and pick their rows first. For many, the rows are reduced first and
+    picked afterwards, since shuffling them raw would send a hot key's rows to one task.
+    """
+    keys = cut_lineage(touched.select(key).distinct())
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return per_key(rows.join(F.broadcast(keys), key, "left_semi"))
+    return per_key(rows).join(keys, key)
+
+
 def salt(row_id: Sequence[str]) -> str:
     """A column that scatters the rows of any one key, and is the same when a task is retried."""
     return f"pmod(xxhash64({', '.join(row_id)}), {N_SALTS}) AS {SALT}"

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from creditloom.functions.sql import aliased, as_columns
+from creditloom.functions.sql import aliased
+from creditloom.operators.frames import derive, summarise
 from creditloom.sources.scratch import cut_lineage
 
 
@@ -44,18 +45,20 @@ def running_totals(
     )
     group = list(groups) or ["_all"]
     whole_group = f"PARTITION BY {', '.join(group)}"
-    up_to_range = f"{whole_group} ORDER BY _range ROWS UNBOUNDED PRECEDING"
+    earlier = f"{whole_group} ORDER BY _range RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     up_to_row = f"{whole_group}, _range ORDER BY {order} ROWS UNBOUNDED PRECEDING"
 
     per_range, per_row = {}, {}
     for count in counts:
-        per_range[f"{count}_offset"] = f"sum({count}) OVER ({up_to_range}) - {count}"
+        per_range[f"{count}_offset"] = f"coalesce(sum({count}) OVER ({earlier}), 0)"
         per_range[f"{count}_total"] = f"sum({count}) OVER ({whole_group})"
         per_row[f"{count}_before"] = f"{count}_offset + sum({count}) OVER ({up_to_row}) - {count}"
         per_row[f"{count}_total"] = f"{count}_total"
-    offsets = (
-        ranged.groupBy(*group, "_range")
-        .agg(*as_columns({count: f"sum({count})" for count in counts}))
-        .selectExpr(*group, "_range", *aliased(per_range))
-    )
-    return ranged.join(offsets, [*group, "_range"]).selectExpr(*tallies.columns, *aliased(per_row))
+
+    if ranged.rdd.getNumPartitions() <= 1:
+        # Spark found all tallies small enough for one range, so there are no totals to join.
+        with_offsets = derive(ranged, per_range)
+    else:
+        ranges = summarise(ranged, [*group, "_range"], {c: f"sum({c})" for c in counts})
+        with_offsets = ranged.join(derive(ranges, per_range).drop(*counts), [*group, "_range"])
+    return with_offsets.selectExpr(*tallies.columns, *aliased(per_row))

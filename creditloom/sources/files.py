@@ -1,6 +1,7 @@
 """Listings and small JSON documents on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten, grows or shrinks."""
     file_system, location = _locate(spark, path)
@@ -55,7 +62,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
-    draft = _path(spark, f"{path}.draft")
+    draft = _path(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())

@@ -1,20 +1,23 @@
-"""The tables that jobs write: plain Parquet or CSV files in a versioned folder."""
+"""The tables that jobs write: plain Parquet or CSV files in a versioned folder.
+
+Each version's marker lists the sub-folders that make up the table at that point. Replacing,
+appending and upserting all come down to writing one more sub-folder and a new list.
+"""
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.errors import NotSavedError
-from creditloom.sources import csv
-from creditloom.sources.versions import Version, VersionedFolder
+from creditloom.sources import csv, files
+from creditloom.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# A keyed table is rewritten whole once this many sets of changes lie on top of it.
-MAX_PENDING_CHANGES = 16
+# Beyond this many parts, the newest and smallest ones are merged to keep reading cheap.
+MAX_PARTS = 16
 
 _WRITERS = {
     "parquet": lambda rows, path: rows.write.parquet(path),
@@ -41,52 +44,56 @@ class Table:
         """Whether any write has finished."""
         return self._versions.current() is not None
 
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes do not change the returned frame."""
+        current = self._versions.current()
+        if current is None:
+            raise NotSavedError(f"There is no finished table in {self.folder}.")
+        return self._combine(current.details, current.details["parts"])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the written files."""
-        return self._scan([self._write(rows, whole=True)])
+        details = self._write(rows, after=[])
+        return self._scan(details, details["parts"])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A micro-batch that is replayed after a failure is added only once."""
-        if batch_id is None or not self.has_batch(batch_id):
-            self._write(rows, whole=False, batch_id=batch_id)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch of the stream that feeds the table is already in it."""
+        """Add rows. A stream's micro-batch that is replayed after a failure is added only once."""
         current = self._versions.current()
-        newest = current.details["batch_id"] if current else None
-        return newest is not None and newest >= batch_id
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame."""
-        return self._scan(self._live_versions())
-
-    def _live_versions(self) -> list[Version]:
-        """The last whole version and all additions since, oldest first."""
-        live = []
-        for version in self._versions.newest_first():
-            live.append(version)
-            if version.details["whole"]:
-                break
-        if not live:
-            raise NotSavedError(f"There is no finished table in {self.folder}.")
-        return live[::-1]
-
-    def _write(self, rows: DataFrame, whole: bool, batch_id: int | None = None) -> Version:
+        before = current.details if current else {"parts": [], "batch_id": None}
+        if None not in (batch_id, before["batch_id"]) and batch_id <= before["batch_id"]:
+            return
+        details = self._write(rows, before["parts"], batch_id)
+        if len(details["parts"]) > MAX_PARTS:
+            self._merge_newest(details)
+
+    def _merge_newest(self, details: dict) -> None:
+        """Merge from the oldest part that all later ones outweigh, so large parts rarely move."""
+        parts = details["parts"]
+        sizes = [files.size(self.spark, f"{self.folder}/{part}") for part in parts]
+        outweighed = (index for index, size in enumerate(sizes) if size < sum(sizes[index + 1 :]))
+        first = next(outweighed, len(parts) - 2)
+        self._write(self._combine(details, parts[first:]), parts[:first], details["batch_id"])
+
+    def _write(self, rows: DataFrame, after: Sequence[str], batch_id: int | None = None) -> dict:
         path = self._versions.next_path()
         _WRITERS[self._file_format](rows, path)
         details = {
-            "format": self._file_format,
-            "whole": whole,
+            "parts": [*after, path.rpartition("/")[2]],
             "batch_id": batch_id,
+            "format": self._file_format,
             "schema": rows.schema.jsonValue(),
         }
+        self._versions.finish(path, details)
         log.info("Wrote %s", path)
-        return self._versions.finish(path, details)
+        return details
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        details = versions[-1].details
+    def _combine(self, details: dict, parts: Sequence[str]) -> DataFrame:
+        """The rows that consecutive parts amount to."""
+        return self._scan(details, parts)
+
+    def _scan(self, details: dict, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(details["schema"])
-        paths = [version.path for version in versions]
+        paths = [f"{self.folder}/{part}" for part in parts]
         if details["format"] == "parquet":
             return self.spark.read.schema(schema).parquet(*paths)
         return csv.read_written_csv(self.spark, paths, schema)
@@ -102,23 +109,23 @@ class KeyedTable(Table):
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, all or none. Keys must be unique and not null."""
         self.append(changes, batch_id)
-        if len(self._live_versions()) > MAX_PENDING_CHANGES:
-            self._write(self.read(), whole=True, batch_id=batch_id)
 
-    def read(self) -> DataFrame:
-        """The newest row of every key. The bulk of the table is filtered, never ranked."""
-        bulk, *pending = [self._scan([version]) for version in self._live_versions()]
-        if not pending:
+    def _combine(self, details: dict, parts: Sequence[str]) -> DataFrame:
+        """The newest row of every key. The oldest part, usually the bulk, is only filtered."""
+        bulk = self._scan(details, parts[:1])
+        if len(parts) == 1:
             return bulk
-        changes = reduce(
-            DataFrame.unionByName,
-            (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(pending[::-1])),
-        )
+        changes = self._scan(details, parts[1:])
         unchanged = bulk.join(changes.select(*self.key), self.key, "left_anti")
-        if len(pending) > 1:
-            place = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _age)"
-            changes = changes.selectExpr("*", f"{place} AS _place").where("_place = 1")
-        return changes.drop("_age", "_place").unionByName(unchanged)
+        if len(parts) > 2:
+            newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _file DESC"
+            changes = (
+                changes.selectExpr("*", "_metadata.file_path AS _file")
+                .selectExpr("*", f"row_number() OVER ({newest_first}) AS _place")
+                .where("_place = 1")
+                .drop("_file", "_place")
+            )
+        return changes.unionByName(unchanged)
 
 
 def write_report(report: DataFrame, folder: str) -> DataFrame:

@@ -34,10 +34,9 @@ class VersionedFolder:
         """Where to write the next version: after all earlier ones, finished or not."""
         return self._path(max(self._numbers(), default=0) + 1)
 
-    def finish(self, path: str, details: dict[str, Any]) -> Version:
+    def finish(self, path: str, details: dict[str, Any]) -> None:
         """Make the version written at ``path`` the current one."""
         files.write_json(self.spark, f"{path}/{self.marker}", details)
-        return Version(path, details)
 
     def newest_first(self) -> Iterator[Version]:
         """The finished versions."""

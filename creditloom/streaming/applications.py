@@ -1,11 +1,15 @@
-"""Jobs that follow the feed of submitted applications, in which deliveries repeat and run late."""
+"""Jobs that follow the feed of submitted applications, in which deliveries repeat and run late.
+
+A repeat can come at any time, so the ids seen are kept in a table instead of in ever-growing
+streaming state. That also lets copies be dropped before the shuffle, however many there are.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.arithmetic import total
 from creditloom.jobs.training_run import TrainingRun
 from creditloom.operators.decisions import with_agency_decision
-from creditloom.operators.frames import summarise
+from creditloom.operators.frames import instant, summarise
 from creditloom.operators.ordering import first_row
 from creditloom.sources.schemas import CLIENT
 from creditloom.sources.scratch import cut_lineage
@@ -23,33 +27,39 @@ class DailyDecisions(StreamingJob):
     """
 
     source = "application_intake"
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         self._days = KeyedTable(spark, f"{output_dir}/daily_totals", ["submitted_day", "decision"])
+        self._counted = Table(spark, f"{output_dir}/counted")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        decided = with_agency_decision(feed).selectExpr(
-            "intake_id", f"{_UTC_DAY} AS submitted_day", "decision", "amt_credit"
-        )
-        return summarise(
-            decided.dropDuplicates(["intake_id"]),
-            self._days.key,
-            {"n_applications": "count(*)", "amt_credit_sum": total("amt_credit")},
-        )
+        decided = with_agency_decision(feed)
+        return decided.select("intake_id", "submitted_at", "decision", "amt_credit")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.upsert(batch)
+        new, day = _new_submissions(batch, self._counted), self._days.key
+        amounts = new.selectExpr(
+            f"{_UTC_DAY} AS submitted_day",
+            "decision",
+            "1L AS n_applications",
+            "amt_credit AS amt_credit_sum",
+        )
+        if self._days.exists():
+            so_far = self._days.read().join(amounts.select(day).distinct(), day, "left_semi")
+            amounts = amounts.unionByName(so_far)
+        sums = {name: total(name) for name in ("n_applications", "amt_credit_sum")}
+        # The ids come last: until they are saved, a replay finds the same submissions new.
+        self._days.upsert(summarise(amounts, day, sums), batch_id)
+        self._counted.append(new.select("intake_id", "submitted_at"), batch_id)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
 
 class LiveScoring(StreamingJob):
-    """Scores each submission once with a finished training run, and appends its decision.
-
-    The decisions already made tell a repeated delivery from a new one, so there is no other state.
-    """
+    """Scores each submission once with a finished training run, and appends its decision."""
 
     source = "application_intake"
     output_mode = "append"
@@ -57,19 +67,29 @@ class LiveScoring(StreamingJob):
     def __init__(self, spark: SparkSession, input_dir: str, run_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
         run = TrainingRun(spark, run_dir)
-        self._bundle, self._history = run.load_bundle(), run.store.load()
+        self._bundle, self._store = run.load_bundle(), run.store
         self._decisions = Table(spark, f"{output_dir}/decisions")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = first_row(batch, ["intake_id"], "received_at")
-        if self._decisions.exists():
-            new = new.join(self._decisions.read().select("intake_id"), "intake_id", "left_anti")
+        new = _new_submissions(batch, self._decisions)
         keep = ["intake_id", CLIENT, "submitted_at"]
-        scored = self._bundle.score(cut_lineage(new), self._history, ["intake_id"], keep)
+        scored = self._bundle.score(new, self._store.load(), ["intake_id"], keep)
         self._decisions.append(scored, batch_id)
 
     def read(self) -> DataFrame:
         return self._decisions.read()
+
+
+def _new_submissions(batch: DataFrame, seen: Table) -> DataFrame:
+    """One delivery of each submission that the table does not have yet.
+
+    Copies share their ``submitted_at``, so files from before the batch's earliest are skipped.
+    """
+    new = first_row(batch, ["intake_id"], "submitted_at")
+    if seen.exists():
+        recent = seen.read().where(f"submitted_at >= {instant(batch, 'min(submitted_at)')}")
+        new = new.join(recent.select("intake_id"), "intake_id", "left_anti")
+    return cut_lineage(new)

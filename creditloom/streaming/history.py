@@ -1,5 +1,7 @@
 """History features that follow streams of payments and of monthly status reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import bureau
@@ -8,6 +10,7 @@ from creditloom.features.payments import DELAY
 from creditloom.features.recency import LATEST_ROWS, latest_rows, trend
 from creditloom.operators.frames import summarise
 from creditloom.operators.horizons import Statistic, aggregates, over
+from creditloom.operators.joins import recompute_keys
 from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import CLIENT, CREDIT
 from creditloom.sources.scratch import cut_lineage
@@ -95,9 +98,9 @@ class OutsideArrears(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = cut_lineage(batch)
         self._credits.upsert(changed)
-        touched = self._owners.join(changed, CREDIT, "left_semi").select(CLIENT).distinct()
-        their_credits = self._owners.join(touched, CLIENT, "left_semi")
-        self._clients.upsert(bureau.arrears_by_client(self._credits.read(), their_credits))
+        touched = self._owners.join(changed, CREDIT, "left_semi")
+        per_client = partial(bureau.arrears_by_client, self._credits.read())
+        self._clients.upsert(recompute_keys(self._owners, touched, CLIENT, per_client))
 
     def read(self) -> DataFrame:
         return self._clients.read()

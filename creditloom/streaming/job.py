@@ -26,7 +26,7 @@ class StreamingJob(ABC):
     Progress is saved beside the output, so a job that is started again on the same folder goes on
     where it stopped. Every write is safe against the replay of a micro-batch.
 
-    No row is ever too late, so there is no watermark, and state is kept on disk in RocksDB.
+    No row is ever too late, so there is no watermark. Running aggregates are kept in RocksDB.
     """
 
     source: str
@@ -75,12 +75,13 @@ class StreamingJob(ABC):
         path = f"{self.input_dir}/{self.source}.parquet"
         if not files.exists(self.spark, path):
             raise InputError(f"The feed {path} is missing.")
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self.spark.readStream.schema(SCHEMAS[self.source].ddl)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         # Braces make the path a pattern, which unlike a plain path may also be a single file.
-        return reader.options(**limit or {"maxBytesPerTrigger": MAX_BATCH_BYTES}).parquet(
-            f"{self.input_dir}/{{{self.source}.parquet}}"
-        )
+        return reader.parquet(f"{self.input_dir}/{{{self.source}.parquet}}")
 
 
 @contextmanager

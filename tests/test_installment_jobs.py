@@ -9,6 +9,7 @@ from creditloom.features.installments import installment_features
 from creditloom.jobs import installments
 from creditloom.jobs.baseline import fit_baseline
 from creditloom.models.vectors import VECTOR
+from creditloom.operators import joins
 from creditloom.plans.modelling import SHORT_BASELINE
 from creditloom.sources.catalog import Sources
 from creditloom.sources.tables import Table
@@ -51,7 +52,7 @@ def test_the_export_is_what_later_jobs_reuse(spark, messy_dir, tmp_path):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_a_refresh_catches_up_and_can_be_repeated(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(installments, "MAX_BROADCAST_CLIENTS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     payments = source_frame(
         spark,
         "installments_payments",

@@ -53,7 +53,7 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
 
 
 def test_the_newest_upsert_wins_also_across_a_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 3)
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
     table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
     batches = [{"a": 1, "b": 1}, {"b": None, "c": 2}, {"c": 3}, {"a": 4}, {}, {"c": 5, "d": 5}]
     for batch_id, changes in enumerate(batches):
@@ -63,6 +63,17 @@ def test_the_newest_upsert_wins_also_across_a_compaction(spark, tmp_path, monkey
         assert sorted(table.read().collect()) == sorted(expected.items())
 
 
+def test_merging_small_parts_leaves_the_bulk_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = Table(spark, str(tmp_path))
+    bulk = table.replace(spark.range(100_000))
+    for _ in range(5):
+        table.append(spark.range(-1, 0, numPartitions=1))
+    assert table.read().count() == 100_005
+    assert set(bulk.inputFiles()) < set(table.read().inputFiles())
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
+
+
 def test_the_store_gives_null_features_for_an_absent_table_only(spark, small_dir, tmp_path):
     built = summarise_history(Sources(spark, small_dir))
     store = FeatureStore(spark, str(tmp_path), "csv.gz")
