@@ -22,6 +22,7 @@ from creditloom.streaming.uploads import UploadIntake
 
 # Jobs that need nothing but an input and an output folder.
 _PLAIN_JOBS = {
+    "ingest": ingest.load_exports,
     "narrow": ingest.narrow_tables,
     "export-installments": installments.export_installment_features,
     "refresh-installments": installments.refresh_installment_features,
@@ -66,10 +67,6 @@ def _plain_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _PLAIN_JOBS[args.command](spark, args.input, args.output)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest.load_exports(spark, args.input, args.output, multiline=not args.single_line)
-
-
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     training.build_feature_store(spark, args.input, args.output, args.format)
 
@@ -138,9 +135,6 @@ def _parser() -> argparse.ArgumentParser:
             flag, default = f"--{name.replace('_', '-')}", f"default {getattr(defaults, name)}"
             command.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=default)
 
-    job("ingest", _ingest, ingest.load_exports).add_argument(
-        "--single-line", action="store_true", help="no value holds a line break: split large files"
-    )
     job("features", _features, training.build_feature_store).add_argument(
         "--format", choices=FORMATS, default="parquet"
     )

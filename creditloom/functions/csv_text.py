@@ -10,9 +10,8 @@ from creditloom.functions.sql import literal, literals
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = literal(rf',("{_INSIDE_QUOTES}"[^,]*+|[^,]*+)')
+_FIELD = literal(rf',(?:"({_INSIDE_QUOTES})")?+([^,]*+)')
 _CLOSED_FIELDS = literal(rf'\A(?:,(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+)*+\z')
-_QUOTED_START = literal(rf'\A"({_INSIDE_QUOTES})"')
 _BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
 _LINE_END = literal(r"\r?\n")
 _DECIMAL = literal(r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z")
@@ -25,12 +24,13 @@ def lines(text: str) -> str:
 
 
 def fields(line: str) -> str:
-    """The fields of a line, without enclosing quotes and with doubled quotes made single."""
-    unquoted = f"""replace(regexp_replace(field, {_QUOTED_START}, '$1'), '""', '"')"""
-    return (
-        f"transform(regexp_extract_all(concat(',', {line}), {_FIELD}, 1),"
-        f""" field -> IF(startswith(field, '"'), {unquoted}, field))"""
-    )
+    """The fields of a line, without enclosing quotes and with doubled quotes made single.
+
+    One replacement strips the quotes and starts each field with a line feed, which no line holds.
+    That keeps the work in generated code, where a lambda per field would be interpreted.
+    """
+    one_per_line = f"regexp_replace(concat(',', {line}), {_FIELD}, concat(chr(10), '$1$2'))"
+    return f"""split(substr(replace({one_per_line}, '""', '"'), 2), chr(10))"""
 
 
 def has_unclosed_quote(line: str) -> str:
@@ -40,7 +40,7 @@ def has_unclosed_quote(line: str) -> str:
 
 def is_present(field: str) -> str:
     """Whether the field holds a value, not one of the spellings of a missing one."""
-    return f"({field} NOT IN ({literals(MISSING_TEXTS)}))"
+    return f"(NOT array_contains(array({literals(MISSING_TEXTS)}), {field}))"
 
 
 def value_or_null(field: str) -> str:

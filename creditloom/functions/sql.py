@@ -45,6 +45,14 @@ def inline_rows(rows: Iterable[Mapping[str, str]]) -> str:
     return f"inline(array({', '.join(structs)}))"
 
 
+def once(expression: str) -> str:
+    """A costly expression as a one-row generator, so that it is evaluated once per input row.
+
+    The optimiser would otherwise copy it into the filters and lambdas that later use it.
+    """
+    return f"explode_outer(array({expression}))"
+
+
 def as_double(name: str) -> str:
     """The named column as a double."""
     return f"CAST({quoted(name)} AS DOUBLE)"

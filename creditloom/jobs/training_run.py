@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +109,12 @@ class TrainingRun:
     def fit_folds(self, folds: Iterable[int] = FOLDS) -> list[int]:
         """Fit, side by side, those of the folds that are not saved yet, and return which."""
         missing = [fold for fold in folds if self._attempts(fold).current() is None]
-        self._fitted |= for_each(self.spark, self._fit_fold, missing)
+        # Every fold scans the vectors several times, and decoding them costs more than a tree.
+        examples = self._examples.read().persist()
+        try:
+            self._fitted |= for_each(self.spark, partial(self._fit_fold, examples), missing)
+        finally:
+            examples.unpersist()
         return missing
 
     def finish(self) -> ModelBundle:
@@ -200,8 +205,7 @@ class TrainingRun:
                 " give a new run a folder of its own."
             )
 
-    def _fit_fold(self, fold: int) -> GBTClassificationModel:
-        examples = self._examples.read()
+    def _fit_fold(self, examples: DataFrame, fold: int) -> GBTClassificationModel:
         held_out = examples.where(f"fold = {fold}")
         settings = BoostingSettings(**self._manifest["settings"])
         fit = fit_boosted_trees(examples.where(f"fold <> {fold}"), held_out, settings)

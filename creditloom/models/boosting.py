@@ -144,9 +144,10 @@ def leaves_reached(
 
 def _apply(model: GBTClassificationModel, rows: DataFrame, **outputs: str) -> DataFrame:
     """Transform the rows into the given output columns and no others."""
-    unwanted = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol"), "")
-    columns = {"featuresCol": VECTOR, **unwanted, **outputs}
-    return model.transform(rows, {model.getParam(name): value for name, value in columns.items()})
+    unwanted = dict.fromkeys(("rawPredictionCol", "probabilityCol", "leafCol"), "")
+    columns = {"featuresCol": VECTOR, "predictionCol": "_prediction", **unwanted, **outputs}
+    params = {model.getParam(name): value for name, value in columns.items()}
+    return model.transform(rows, params).drop("_prediction")
 
 
 def _classifier(settings: BoostingSettings, n_levels: int) -> GBTClassifier:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.errors import NotSavedError
 from creditloom.features.assembly import scoring_inputs
-from creditloom.functions.sql import literal, quoted
+from creditloom.functions.sql import literal, once, quoted
 from creditloom.models.boosting import with_probability
 from creditloom.models.vectors import vectorise
 from creditloom.operators.costs import CostAssumptions
@@ -60,11 +60,14 @@ class ModelBundle:
         by_fold = [f"_probability_{fold}" for fold in range(len(self.models))]
         for model, name in zip(self.models, by_fold):
             vectors = with_probability(model, vectors, name)
-        return vectors.selectExpr(
-            f"* EXCEPT ({', '.join(by_fold)})",
-            f"array({', '.join(by_fold)}) AS fold_probabilities",
-            f"({' + '.join(by_fold)}) / {len(by_fold)} AS probability",
-        ).selectExpr("*", f"{decision('probability', self.threshold)} AS decision")
+        listed = once(f"array({', '.join(by_fold)})")
+        added = " + ".join(f"fold_probabilities[{index}]" for index in range(len(by_fold)))
+        return (
+            vectors.selectExpr("*", f"{listed} AS fold_probabilities")
+            .selectExpr("*", f"({added}) / {len(by_fold)} AS probability")
+            .selectExpr("*", f"{decision('probability', self.threshold)} AS decision")
+            .drop(*by_fold)
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a new version of the bundle. Its ``metadata.json`` comes last and completes it."""

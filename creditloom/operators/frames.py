@@ -43,8 +43,8 @@ def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """``withColumns`` for SQL text: replace columns in place and append the new ones."""
     if expressions.keys().isdisjoint(rows.columns):
         return rows.selectExpr("*", *aliased(expressions))
-    kept = {name: quoted(name) for name in rows.columns}
-    return rows.selectExpr(*{**kept, **dict(zip(expressions, aliased(expressions)))}.values())
+    unchanged = {name: quoted(name) for name in rows.columns}
+    return rows.selectExpr(*aliased({**unchanged, **expressions}))
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], named: Mapping[str, str]) -> DataFrame:

@@ -31,13 +31,15 @@ def look_up(
     """``attach_one_to_one`` for rows whose key may be null, repeated or very frequent.
 
     Only the distinct (key, salt) pairs meet the tables, and the rows then join on the pair. A hot
-    key is thus spread over many tasks, while a rare key's features are not copied at all. Each
-    table is first cut down to the wanted keys, which spares it a shuffle when those are few.
+    key is thus spread over many tasks, while a rare key's features are not copied at all. If the
+    rows are few, their keys are broadcast to cut the tables down before any shuffle.
     """
     pairs = rows.selectExpr(key, salt(row_id)).where(f"{key} IS NOT NULL").distinct()
-    wanted = {name: table.join(pairs, key, "left_semi") for name, table in tables.items()}
+    if rows.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(rows.select(key))
+        tables = {name: table.join(keys, key, "left_semi") for name, table in tables.items()}
     packed = rows.selectExpr(key, salt(row_id), "struct(*) AS _row")
-    joined = packed.join(_join_packed(pairs, wanted, key), [key, SALT], "left")
+    joined = packed.join(_join_packed(pairs, tables, key), [key, SALT], "left")
     return joined.selectExpr("_row.*", *(f"{name}.*" for name in tables))
 
 

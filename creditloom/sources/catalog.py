@@ -8,6 +8,7 @@ from creditloom.errors import InputError
 from creditloom.parallel import for_each
 from creditloom.sources import csv, files
 from creditloom.sources.schemas import SCHEMAS
+from creditloom.sources.scratch import scratch_folder
 from creditloom.sources.tables import Table
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
@@ -23,13 +24,13 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> Data
     return rows
 
 
-def open_table(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
-    """Open the source table ``name`` at a path, and check that it has the required columns."""
+def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the source table ``name`` from a path, and check that it has the required columns."""
     schema = SCHEMAS[name]
     if path.lower().endswith(".parquet"):
         rows = spark.read.parquet(path)
-    elif path.lower().endswith(_CSV_SUFFIXES):
-        rows = csv.read_csv_export(spark, path, schema, multiline)
+    elif _is_csv(path):
+        rows = csv.read_csv_export(spark, path, schema)
         if name in ("application_train", "application_test"):
             # Extra columns of an application become features, so their type matters.
             rows = csv.infer_numbers(rows, [c for c in rows.columns if c not in schema.types])
@@ -38,6 +39,12 @@ def open_table(spark: SparkSession, path: str, name: str, multiline: bool = True
     return require_columns(rows, schema.required, f"Table {name} at {path}")
 
 
+def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``read_source`` for repeated use: CSV is parsed once, into Parquet in the shared folder."""
+    rows = read_source(spark, path, name)
+    return Table(spark, scratch_folder(spark, name)).replace(rows) if _is_csv(path) else rows
+
+
 def open_batch(spark: SparkSession, location: str) -> DataFrame:
     """New applicants: one CSV or Parquet file, or the ``application_test`` of a folder."""
     if not location.lower().endswith((".parquet", *_CSV_SUFFIXES)):
@@ -47,22 +54,25 @@ def open_batch(spark: SparkSession, location: str) -> DataFrame:
     return open_table(spark, location, "application_test")
 
 
+def _is_csv(path: str) -> bool:
+    return path.lower().endswith(_CSV_SUFFIXES)
+
+
 class Sources(Mapping[str, DataFrame]):
     """The source tables of one folder, by name, each opened and checked on first use.
 
     A table is ``<name>.parquet``, a folder ``<name>`` written by one of the jobs, ``<name>.csv``
-    or ``<name>.csv.gz``, looked for in that order. ``multiline`` is as in ``read_csv_export``.
+    or ``<name>.csv.gz``, looked for in that order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._multiline = multiline
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = open_table(self.spark, self.path(name), name, self._multiline)
+            self._opened[name] = open_table(self.spark, self.path(name), name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

@@ -42,23 +42,23 @@ def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: StructTy
     )
 
 
-def read_csv_export(
-    spark: SparkSession, path: str, schema: TableSchema, multiline: bool = True
-) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read a source export, a file or a folder of files, into the declared types.
 
     Columns are found by header name, in any order and case. The usual spellings of a missing
     value become null, and an unreadable value fails the job with its column and text. Columns
     that are not declared pass through as text.
 
-    Spark cannot split a file whose values may hold line breaks. Tables without text columns are
-    therefore always read line by line, and ``multiline=False`` does the same for any other.
+    Spark cannot split a file whose values hold line breaks. So a quick parallel scan looks for a
+    line with an open quote, and only an export that has one is read with a task per file.
     """
     header, line_end = _read_header(spark, path)
+    lines = spark.read.text(path, lineSep=line_end)
+    has_line_breaks = lines.where(csv_text.has_unclosed_quote("value")).count() > 0
     texts = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
         .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, lineSep=line_end)
-        .csv(path, multiLine=multiline and "string" in schema.types.values())
+        .csv(path, multiLine=has_line_breaks)
     )
     columns = {}
     for name, sql_type in {**schema.types, **_undeclared(header, schema.types)}.items():

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from creditloom.functions import csv_text
-from creditloom.functions.sql import aliased, literals
+from creditloom.functions.sql import aliased, literal, literals, once
 from creditloom.sources.schemas import APPLICATION_FORM, CLIENT, REQUIRED_FORM_COLUMNS
 
 ACCEPTED = "verdict = 'accepted'"
@@ -30,7 +30,7 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
     unclosed quote, or more fields than the header has), ``bad_number``, or else ``accepted``.
     """
     numeric = [name for name, sql_type in RECORD_TYPES.items() if sql_type == "double"]
-    number, client = "get(record, place)", f"get(record, {_place(repr(CLIENT))})"
+    number, client = "get(record, place)", f"get(record, {_place(literal(CLIENT))})"
     verdict = f"""
         CASE
           WHEN n_records = 0 THEN 'empty'
@@ -50,7 +50,7 @@ def judge_uploads(uploads: DataFrame) -> DataFrame:
         "greatest(array_size(lines) - 1, 0) AS n_records",
         f"transform({_RECORD_LINES}, line -> {csv_text.fields('line')}) AS records",
     )
-    return parsed.selectExpr(*uploads.columns, f"{verdict} AS verdict", "n_records")
+    return parsed.selectExpr(*uploads.columns, f"{once(verdict)} AS verdict", "n_records")
 
 
 def upload_records(files: DataFrame, file_id: str = "upload_id", lines: bool = False) -> DataFrame:
@@ -60,18 +60,13 @@ def upload_records(files: DataFrame, file_id: str = "upload_id", lines: bool = F
     from 1. With ``lines``, ``line`` holds the record as written, padded to the header's width.
     """
     records = _one_row_per_record(files, file_id, f"{_places(RECORD_TYPES)} AS places")
-    kept = {file_id: file_id, "record_no": "record_no"}
+    columns = {file_id: file_id, "record_no": "record_no"}
     if lines:
-        kept["line"] = "concat(line, repeat(',', width - size(fields)))"
-    aligned = records.selectExpr(
-        *aliased(kept),
-        f"transform(places, place -> {csv_text.value_or_null('get(fields, place)')}) AS texts",
-    )
-    typed = {
-        name: f"try_cast(texts[{index}] AS {sql_type})"
-        for index, (name, sql_type) in enumerate(RECORD_TYPES.items())
-    }
-    return aligned.selectExpr(*kept, *aliased(typed))
+        columns["line"] = "concat(line, repeat(',', width - size(fields)))"
+    for index, (name, sql_type) in enumerate(RECORD_TYPES.items()):
+        text = csv_text.value_or_null(f"get(fields, get(places, {index}))")
+        columns[name] = f"CAST({text} AS {sql_type})"
+    return records.selectExpr(*aliased(columns))
 
 
 def extra_fields(files: DataFrame, file_id: str = "upload_id") -> DataFrame:
@@ -99,7 +94,7 @@ def header_lines(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"{csv_text.lines('csv_text')} AS lines").selectExpr(
-        "*", f"{csv_text.fields('get(lines, 0)')} AS header"
+        "*", f"{once(csv_text.fields('get(lines, 0)'))} AS header"
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from creditloom.errors import InputError
 from creditloom.jobs.ingest import load_exports
 from creditloom.operators.frames import small_frame
-from creditloom.sources.catalog import Sources, open_batch
+from creditloom.sources.catalog import Sources, open_batch, read_source
 from creditloom.sources.csv import read_csv_export, write_csv
 from creditloom.sources.schemas import REQUIRED_FORM_COLUMNS, TableSchema
 from tests.support import assert_same_rows, by_key, day, read_table
@@ -16,8 +16,9 @@ from tests.support import assert_same_rows, by_key, day, read_table
 STATUS_HEADER = "sk_id_bureau,months_balance,status\n"
 
 
-def test_an_export_loads_back_to_the_last_digit_and_character(spark, tmp_path):
-    texts = [" padded ", 'say "hi", ok', "a\r\nb", "a\nb", "back\\slash", "#1", "é🚚", "None"]
+@pytest.mark.parametrize("line_break", ["\r\n", "\n", "\r", "\u2028"])
+def test_an_export_loads_back_to_the_last_digit_and_character(spark, tmp_path, line_break):
+    texts = [" padded ", 'say "hi", ok', f"a{line_break}b", '"', "back\\slash", "#1", "é🚚", "None"]
     numbers = [0.1 + 0.2, -1e-300, 1.7976931348623157e308, None, 0.0, 5e-324, 1e7, 123456.789]
     rows = [(2**63 - 1, *pair, day(1 / 7)) for pair in zip(texts, numbers)] * 2
     schema = TableSchema({"id": "bigint", "text": "string", "x": "double", "at": "timestamp"})
@@ -42,7 +43,7 @@ def test_an_export_without_row_numbers_gets_them_in_file_order(spark, tmp_path,
     lines = "".join(f"{place},1,-1,0,0\n" for place in range(3000))
     (tmp_path / "pos_cash_balance.csv").write_text(header + lines)
     configure("spark.sql.files.maxPartitionBytes", "4096")
-    loaded = Sources(spark, str(tmp_path), multiline=False)["pos_cash_balance"]
+    loaded = read_source(spark, str(tmp_path / "pos_cash_balance.csv"), "pos_cash_balance")
     assert loaded.rdd.getNumPartitions() > 4
     assert [row.sk_id_prev for row in sorted(loaded.collect())] == list(range(3000))
 

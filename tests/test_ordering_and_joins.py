@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from creditloom.errors import GrainError
+from creditloom.operators import joins
 from creditloom.operators.frames import small_frame
 from creditloom.operators.integrity import grain_report, require_grain
 from creditloom.operators.joins import attach_one_to_one, look_up
@@ -51,7 +52,9 @@ def test_a_join_that_would_add_rows_fails_and_names_the_table(spark):
         require_grain(grain_report(rows, {"doubled": doubled}, "key"), ["doubled"])
 
 
-def test_a_lookup_spreads_hot_and_null_keys(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 4000])
+def test_a_lookup_spreads_hot_and_null_keys(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_limit)
     key = "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 20 END AS key"
     rows = spark.range(4000).selectExpr("id", key)
     table = spark.range(0, 3000, 4).selectExpr("id AS key", "id * 2 AS twice")

@@ -5,9 +5,19 @@ import pytest
 
 from creditloom.jobs.uploads import ingest_uploads
 from creditloom.plans import intake
+from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import REQUIRED_FORM_COLUMNS
 from creditloom.sources.tables import Table
-from tests.support import by_key, day, read_table, records, source_table, write_tables
+from creditloom.sources.uploads import ACCEPTED, judge_uploads
+from tests.support import (
+    by_key,
+    day,
+    physical_plan,
+    read_table,
+    records,
+    source_table,
+    write_tables,
+)
 from tests.upload_rules import NUMBER, read_upload, typed_record
 
 HEADER = ",".join(REQUIRED_FORM_COLUMNS)
@@ -64,6 +74,12 @@ def test_verdicts_and_record_counts(spark, uploads_dir, expected):
     }
 
 
+def test_filtering_on_the_verdict_does_not_parse_again(spark, uploads_dir, capsys):
+    judged = judge_uploads(Sources(spark, uploads_dir)["application_uploads"])
+    plans = [physical_plan(rows, capsys) for rows in (judged, judged.where(ACCEPTED))]
+    assert plans[0].count("split(") == plans[1].count("split(")
+
+
 def test_records_are_typed_and_bad_files_quarantined(spark, uploads_dir, expected, tmp_path):
     loaded = by_key(ingest_uploads(spark, uploads_dir, str(tmp_path)), "upload_id", "record_no")
     assert loaded == {
