@@ -52,16 +52,26 @@ def train_risk_model(
     sources = Sources(spark, input_dir)
     tables = sources.require(SOURCE_TABLES)
     run = TrainingRun(spark, run_dir)
+    run.start(sources, settings, costs)
     reports = f"{run_dir}/reports"
-    bundle, *_ = concurrently(
+
+    def cross_validate() -> None:
+        run.build_features(sources)
+        run.fit_folds()
+
+    def finish() -> tuple[ModelBundle, DataFrame]:
+        bundle = run.finish()
+        return bundle, write_submission(run, bundle, tables["application_test"])
+
+    concurrently(
         spark,
-        lambda: run.train(sources, settings, costs),
+        cross_validate,
         lambda: write_report(null_profile(tables), f"{reports}/null_profile"),
         lambda: write_report(class_balance(tables["application_train"]), f"{reports}/classes"),
     )
-    submission, *_ = concurrently(
+    (bundle, submission), *_ = concurrently(
         spark,
-        lambda: write_submission(run, bundle, tables["application_test"]),
+        finish,
         lambda: write_importances(run),
         lambda: write_report(run.fold_summary(), f"{reports}/fold_auc"),
         lambda: write_report(run.cost_curve().orderBy("grid_index"), f"{reports}/cost_curve"),

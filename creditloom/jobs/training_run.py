@@ -70,28 +70,37 @@ class TrainingRun:
         costs: CostAssumptions = DEFAULT_COSTS,
     ) -> ModelBundle:
         """Do whatever the run still lacks, and return its bundle."""
-        self.prepare(sources, settings, costs)
+        self.start(sources, settings, costs)
+        self.build_features(sources)
         self.fit_folds()
         return self.finish()
 
-    def prepare(
+    def start(
         self,
         sources: Sources,
         settings: BoostingSettings = RISK_MODEL,
         costs: CostAssumptions = DEFAULT_COSTS,
     ) -> None:
+        """Record what the run is made from, or make sure that this has not changed since."""
+        manifest = {
+            "settings": asdict(settings),
+            "cost_assumptions": asdict(costs),
+            "categories": text_columns(sources.require(TRAINING_TABLES)["application_train"]),
+            "inputs": sources.signatures(TRAINING_TABLES),
+        }
+        if not files.exists(self.spark, self._manifest_path):
+            files.write_json(self.spark, self._manifest_path, manifest)
+        elif changed := [part for part in manifest if manifest[part] != self._manifest[part]]:
+            raise InputError(
+                f"The run in {self.folder} was started with other {' and '.join(changed)};"
+                " give a new run a folder of its own."
+            )
+
+    def build_features(self, sources: Sources) -> None:
         """Save the features and the fold assignment. No later stage reads the source tables."""
-        applications = sources.require(TRAINING_TABLES)["application_train"]
-        self._claim(
-            {
-                "settings": asdict(settings),
-                "cost_assumptions": asdict(costs),
-                "categories": text_columns(applications),
-                "inputs": sources.signatures(TRAINING_TABLES),
-            }
-        )
         if self._examples.exists():
             return
+        applications = sources["application_train"]
 
         def save_vocabulary() -> None:
             if not self._vocabulary.exists():
@@ -101,7 +110,7 @@ class TrainingRun:
             self.store.save(summarise_history(sources, self.store.unsaved()))
 
         concurrently(self.spark, save_vocabulary, save_history)
-        folds = with_folds(applications.select(CLIENT, LABEL), seed=settings.seed).drop(LABEL)
+        folds = with_folds(applications.select(CLIENT, LABEL), seed=self.settings.seed).drop(LABEL)
         inputs = risk_inputs(applications, self.vocabulary, {**self.store.load(), "folds": folds})
         keep = [CLIENT, LABEL, "fold", "amt_annuity", "amt_credit"]
         self._examples.replace(vectorise(inputs, feature_names(inputs, ["fold"]), keep))
@@ -144,6 +153,10 @@ class TrainingRun:
     def features(self) -> list[str]:
         return vector_features(self._examples.read())
 
+    @property
+    def settings(self) -> BoostingSettings:
+        return BoostingSettings(**self._manifest["settings"])
+
     @property
     def costs(self) -> CostAssumptions:
         return CostAssumptions(**self._manifest["cost_assumptions"])
@@ -195,20 +208,9 @@ class TrainingRun:
             raise NotSavedError(f"No training run was started in {self.folder}.")
         return files.read_json(self.spark, self._manifest_path)
 
-    def _claim(self, manifest: dict) -> None:
-        """Record what the run is made from, or make sure that this has not changed."""
-        if not files.exists(self.spark, self._manifest_path):
-            files.write_json(self.spark, self._manifest_path, manifest)
-        elif changed := [part for part in manifest if manifest[part] != self._manifest[part]]:
-            raise InputError(
-                f"The run in {self.folder} was started with other {' and '.join(changed)};"
-                " give a new run a folder of its own."
-            )
-
     def _fit_fold(self, examples: DataFrame, fold: int) -> GBTClassificationModel:
         held_out = examples.where(f"fold = {fold}")
-        settings = BoostingSettings(**self._manifest["settings"])
-        fit = fit_boosted_trees(examples.where(f"fold <> {fold}"), held_out, settings)
+        fit = fit_boosted_trees(examples.where(f"fold <> {fold}"), held_out, self.settings)
 
         path = self._attempts(fold).next_path()
         fit.model.save(f"{path}/model")

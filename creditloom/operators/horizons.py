@@ -39,8 +39,11 @@ _FROM_TALLIES = {
     "mean": "try_divide(sum({total}), sum({n}))",
     "min": "min({low})",
     "max": "max({high})",
-    "std": "IF(sum({n}) < 2, NULL, sqrt(greatest(sum({squares})"
-    " - try_divide(sum({total}), sum({n})) * sum({total}), 0) / (sum({n}) - 1)))",
+    "std": """
+        CASE WHEN sum({n}) < 2 THEN NULL
+             WHEN min({low}) = max({high}) THEN 0
+             ELSE sqrt(greatest(sum({squares}) - sum({total}) / sum({n}) * sum({total}), 0)
+                       / (sum({n}) - 1)) END""",
     "sum": "sum({total})",
     "count": "sum({n})",
     "nunique": "count(DISTINCT {value})",

@@ -32,11 +32,11 @@ def look_up(
 
     Only the distinct (key, salt) pairs meet the tables, and the rows then join on the pair. A hot
     key is thus spread over many tasks, while a rare key's features are not copied at all. If the
-    rows are few, their keys are broadcast to cut the tables down before any shuffle.
+    pairs are few, their keys are broadcast to cut the tables down before any shuffle.
     """
-    pairs = rows.selectExpr(key, salt(row_id)).where(f"{key} IS NOT NULL").distinct()
-    if rows.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(rows.select(key))
+    pairs = cut_lineage(rows.selectExpr(key, salt(row_id)).dropna().distinct())
+    if pairs.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(pairs.select(key))
         tables = {name: table.join(keys, key, "left_semi") for name, table in tables.items()}
     packed = rows.selectExpr(key, salt(row_id), "struct(*) AS _row")
     joined = packed.join(_join_packed(pairs, tables, key), [key, SALT], "left")

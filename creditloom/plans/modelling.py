@@ -37,8 +37,10 @@ def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after two folds, finish it from its files, and tell which folds were reused."""
+    sources = Sources(spark, data_dir)
     stopped = TrainingRun(spark, scratch_folder(spark, "training"))
-    stopped.prepare(Sources(spark, data_dir), SHORT_RISK_MODEL)
+    stopped.start(sources, SHORT_RISK_MODEL)
+    stopped.build_features(sources)
     stopped.fit_folds([1, 2])
 
     restarted = TrainingRun(spark, stopped.folder)

@@ -14,6 +14,9 @@ from creditloom.session import session_builder
 from creditloom.sources.schemas import SCHEMAS
 from tests.support import read_table, source_table, write_tables
 
+# Tests are too short to repay the optimising JIT compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 NEVER_NULL = {
     *("sk_id_curr", "sk_id_bureau", "sk_id_prev", "row_seq", "target", "months_balance"),
     *("intake_id", "upload_id", "file_name", "submitted_at", "received_at", "loaded_at"),
@@ -25,6 +28,8 @@ AWKWARD_TEXTS = ("", " ", "nan", "NA", "it's", 'a "b", c', "${x}\\", "two\r\nlin
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", QUICK_JVM)
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     builder = session_builder("creditloom tests").master("local[*]")
     session = builder.config(
         map={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}

@@ -215,7 +215,8 @@ def test_a_stopped_run_fits_only_its_missing_folds(spark, small_dir, tmp_path):
     sources, folder = Sources(spark, small_dir), str(tmp_path)
     settings = replace(modelling.SHORT_RISK_MODEL, max_rounds=2, min_leaf_rows=5)
     stopped = TrainingRun(spark, folder)
-    stopped.prepare(sources, settings)
+    stopped.start(sources, settings)
+    stopped.build_features(sources)
     assert stopped.fit_folds([1, 2]) == [1, 2]
     # Fold 3 died after writing its files and before its marker.
     unmarked = shutil.ignore_patterns("*_version.json*")
