@@ -12,9 +12,10 @@ from creditloom.errors import CreditloomError
 from creditloom.jobs import applicants, baseline, ingest, installments, scoring, training, uploads
 from creditloom.models.boosting import BASELINE_MODEL, RISK_MODEL, BoostingSettings
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions
-from creditloom.operators.decisions import decision_mix
+from creditloom.operators.decisions import PREVIEW_COLUMNS, PREVIEW_ROWS, decision_mix
 from creditloom.plans.index import QUERIES
 from creditloom.session import session_builder
+from creditloom.sources.schemas import CLIENT
 from creditloom.sources.tables import FORMATS, Table
 from creditloom.streaming.applications import DailyDecisions, LiveScoring
 from creditloom.streaming.history import InstallmentLedger, OutsideArrears, RecentPayments
@@ -83,7 +84,9 @@ def _baseline(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    decision_mix(scoring.score_applicants(spark, args.input, args.run, args.output)).show()
+    scored = scoring.score_applicants(spark, args.input, args.run, args.output)
+    scored.select(*PREVIEW_COLUMNS, "probability", "decision").orderBy(CLIENT).show(PREVIEW_ROWS)
+    decision_mix(scored).show()
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -37,7 +37,9 @@ def scoring_inputs(
         **dict.fromkeys(vocabulary.columns, "string(NULL)"),
     }
     completed = derive(batch, {name: null for name, null in blanks.items() if name not in present})
-    encoded = vocabulary.encode(clean_applications(completed), row_id)
+    # History comes from the store alone, whatever the batch claims about it.
+    stored = {name for summary in history.values() for name in summary.columns} - {CLIENT}
+    encoded = vocabulary.encode(clean_applications(completed.drop(*present & stored)), row_id)
     return look_up(encoded, history, CLIENT, row_id)
 
 

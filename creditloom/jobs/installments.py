@@ -90,8 +90,9 @@ class LiveInstallmentFeatures:
             self._table.replace(_features_with_loads(payments))
             return
         applied = instant(self._table.read(), "max(last_load)")
-        is_new = f"loaded_at = {newest_load(payments)} OR coalesce(loaded_at > {applied}, true)"
-        new_rows = payments.where(is_new)
+        new_rows = payments.where(
+            f"loaded_at = {newest_load(payments)} OR loaded_at > {applied} OR {applied} IS NULL"
+        )
         self._table.upsert(recompute_keys(payments, new_rows, CLIENT, _features_with_loads))
 
     def read(self) -> DataFrame:

@@ -20,6 +20,9 @@ from creditloom.sources import files
 from creditloom.sources.schemas import CLIENT
 from creditloom.sources.versions import VersionedFolder
 
+# A batch that has been scored before gets these anew.
+_RESULTS = ("probability", "threshold", "decision")
+
 
 @dataclass(frozen=True)
 class ModelBundle:
@@ -44,7 +47,7 @@ class ModelBundle:
         ``row_id`` names columns that tell rows apart, and ``keep`` those to return if not all.
         ``per_fold`` adds ``fold_probabilities``. No row's result depends on another row.
         """
-        kept = ", ".join(map(quoted, keep or batch.columns))
+        kept = ", ".join(quoted(name) for name in keep or batch.columns if name not in _RESULTS)
         carried = batch.selectExpr("*", f"struct({kept}) AS _kept")
         inputs = scoring_inputs(carried, self.vocabulary, history, row_id)
         return self.predict(vectorise(inputs, self.features, ["_kept"])).selectExpr(

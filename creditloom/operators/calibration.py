@@ -13,6 +13,9 @@ def calibrate(scored: DataFrame, score: str, higher_is_riskier: bool = True) ->
 
     Class weights make the models' own probabilities far too high to price a loan with; this maps
     them, or any other score, onto observed default rates without binning.
+
+    MLlib pools each range of scores in a task of its own and then joins up the pooled steps. The
+    steps of ``n`` applications have distinct rates, so there are fewer than about ``n ** (2/3)``.
     """
     counts = cut_lineage(
         summarise(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from creditloom.functions.arithmetic import percent
 from creditloom.functions.sql import inline_rows, literal
 from creditloom.operators.frames import summarise
+from creditloom.sources.schemas import CLIENT
 
 # The labels that the credit desk uses for approve, review and block.
 APPROVE, REVIEW, BLOCK = DECISIONS = ("APROVAR", "REVISAR", "BLOQUEAR")
@@ -19,6 +20,10 @@ REVIEW_SHARE = 0.8
 AGENCY_RISK = "1 - ext_source_2"
 STANDING_THRESHOLD = 0.931
 
+# What the desk sees of a scored batch at a glance, beside risk and decision.
+PREVIEW_COLUMNS = (CLIENT, "amt_income_total", "amt_credit", "amt_annuity")
+PREVIEW_ROWS = 25
+
 
 def decision(risk: str, threshold: float) -> str:
     """The decision for a risk. Only a risk above the threshold blocks; no risk means review."""
@@ -46,7 +51,9 @@ def decision_mix(decided: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return summarise(decided, groups, {"n_all": "count(*)", **counts}).selectExpr(*groups, rows)
 
 
-def first_arrivals(submissions: DataFrame, columns: Sequence[str], n: int = 25) -> DataFrame:
+def first_arrivals(
+    submissions: DataFrame, columns: Sequence[str], n: int = PREVIEW_ROWS
+) -> DataFrame:
     """The first ``n`` distinct submissions to arrive, numbered from 1 in ``arrival_no``."""
     order = ["received_at", "intake_id"]
     earliest = submissions.select(*order, *columns).distinct().orderBy(*order).limit(n)

@@ -98,8 +98,7 @@ def decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 25 submissions to arrive, with their amounts, agency risk and decision."""
     decided = decisions.with_agency_decision(Sources(spark, data_dir)["application_intake"])
-    shown = [CLIENT, "amt_income_total", "amt_credit", "amt_annuity", "risk", "decision"]
-    return decisions.first_arrivals(decided, shown)
+    return decisions.first_arrivals(decided, [*decisions.PREVIEW_COLUMNS, "risk", "decision"])
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:

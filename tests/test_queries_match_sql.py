@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from creditloom.plans import (
@@ -29,15 +31,27 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, messy_dir, empty_dir):
+    """The selected cases, run side by side because each alone leaves most cores idle."""
+    folders = {"messy": messy_dir, "empty": empty_dir}
+
+    def run(name: str, tables: str):
+        result = QUERIES[name](spark, folders[tables])
+        return result, result.toArrow(), run_sql(folders[tables], SQL[name])
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_on_messy_tables(spark, messy_dir, capsys, name):
-    result = QUERIES[name](spark, messy_dir)
-    assert_same_rows(result, run_sql(messy_dir, SQL[name]))
+@pytest.mark.parametrize("tables", ["messy", "empty"])
+def test_same_rows_from_a_plan_that_scales(results, capsys, name, tables):
+    result, rows, expected = results[name, tables].result()
+    assert_same_rows(rows, expected)
     plan = physical_plan(result, capsys)
     for slow_at_scale in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_at_scale not in plan
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(empty_dir, SQL[name]))

@@ -137,7 +137,8 @@ def test_absent_columns_and_history_score_like_nulls(spark, messy_dir, run, bund
     batch = Sources(spark, messy_dir)["application_test"]
     optional = ["ext_source_2", "occupation_type", "own_car_age"]
     no_history = FeatureStore(spark, str(tmp_path)).load()
-    lean = bundle.score(batch.drop(*optional), no_history, keep=["sk_id_curr"])
+    claims = batch.drop(*optional).selectExpr("*", "9e9 AS inst_delay_trend", "0D AS probability")
+    lean = bundle.score(claims, no_history, keep=["sk_id_curr", "probability"])
     strangers = batch.selectExpr(
         "-sk_id_curr AS sk_id_curr",
         f"* EXCEPT (sk_id_curr, {', '.join(optional)})",
