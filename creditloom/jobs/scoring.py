@@ -66,4 +66,4 @@ def explain_decisions(
             "contribution",
         )
     )
-    return write_report(explained, f"{output_dir}/reasons")
+    return Table(spark, f"{output_dir}/reasons", "csv").replace(explained)

@@ -19,7 +19,7 @@ from creditloom.parallel import concurrently
 from creditloom.sources import files
 from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import CLIENT, HISTORY_TABLES, LABEL, SOURCE_TABLES, TRAINING_TABLES
-from creditloom.sources.tables import write_report
+from creditloom.sources.tables import Table, write_report
 from creditloom.sources.versions import VersionedFolder
 
 DASHBOARD_FEATURES = 25
@@ -87,7 +87,7 @@ def write_submission(run: TrainingRun, bundle: ModelBundle, applicants: DataFram
     """Write the client id and, as ``target``, the ensemble's probability as CSV; return that."""
     scored = bundle.score(applicants, run.store.load(), keep=[CLIENT])
     submission = scored.selectExpr(CLIENT, f"probability AS {LABEL}")
-    return write_report(submission, f"{run.folder}/submission")
+    return Table(run.spark, f"{run.folder}/submission", "csv").replace(submission)
 
 
 def write_importances(run: TrainingRun) -> DataFrame:

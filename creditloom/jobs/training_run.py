@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict
 from functools import cached_property, partial
+from statistics import fmean, pstdev
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from creditloom.models.bundle import ModelBundle
 from creditloom.models.vectors import VECTOR, vector_features, vectorise
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions, cost_curve, least_loss
 from creditloom.operators.encoding import Vocabulary, learn_categories
-from creditloom.operators.frames import text_columns, union_labelled
+from creditloom.operators.frames import small_frame, text_columns, union_labelled
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.sampling import N_FOLDS, with_folds
 from creditloom.parallel import concurrently, for_each
@@ -174,20 +175,22 @@ class TrainingRun:
         """Each fold's class sizes, best round and AUC, beside the mean, spread and pooled AUC."""
         # Each row is ranked within its fold, and once more in a fold 0 that pools them all.
         twice = self.out_of_fold.selectExpr("explode(array(fold, 0)) AS fold", LABEL, "probability")
-        overall = roc_auc(twice, "probability", ["fold"]).selectExpr(
-            "map_from_entries(collect_list((fold, (n_repaid, n_defaults, auc)))) AS by_fold",
-            "avg(auc) FILTER (WHERE fold > 0) AS auc_mean",
-            "stddev_pop(auc) FILTER (WHERE fold > 0) AS auc_std",
-            "max(auc) FILTER (WHERE fold = 0) AS pooled_auc",
-        )
-        kept = ", ".join(f"{fold}, {self._saved(fold).details['best_round']}" for fold in FOLDS)
-        return overall.selectExpr(f"explode(map({kept})) AS (fold, best_round)", "*").selectExpr(
-            "fold",
-            "coalesce(by_fold[fold].n_repaid, 0) AS n_repaid",
-            "coalesce(by_fold[fold].n_defaults, 0) AS n_defaults",
-            "best_round",
-            "by_fold[fold].auc AS auc",
-            *("auc_mean", "auc_std", "pooled_auc"),
+        measured = {
+            row.fold: (row.n_repaid, row.n_defaults, row.auc)
+            for row in roc_auc(twice, "probability", ["fold"]).collect()
+        }
+        by_fold = {fold: measured.get(fold, (0, 0, None)) for fold in FOLDS}
+        aucs = [auc for *_, auc in by_fold.values() if auc is not None]
+        spread = (fmean(aucs), pstdev(aucs)) if aucs else (None, None)
+        *_, pooled = measured[0]
+        return small_frame(
+            self.spark,
+            (
+                (fold, *sizes, self._saved(fold).details["best_round"], auc, *spread, pooled)
+                for fold, (*sizes, auc) in by_fold.items()
+            ),
+            "fold int, n_repaid bigint, n_defaults bigint, best_round int, auc double,"
+            " auc_mean double, auc_std double, pooled_auc double",
         )
 
     def tree_nodes(self, folds: Iterable[int] = FOLDS) -> DataFrame:

@@ -9,7 +9,7 @@ from creditloom.parallel import concurrently
 from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import CLIENT
 from creditloom.sources.scratch import cut_lineage
-from creditloom.sources.tables import Table, write_report
+from creditloom.sources.tables import Table
 from creditloom.sources.uploads import (
     ACCEPTED,
     REJECTED,
@@ -58,10 +58,11 @@ def score_uploads(
     keep = [*_RECORD_KEY, "line", CLIENT, "amt_income_total", "amt_credit", "amt_annuity"]
     records = cut_lineage(upload_records(accepted, lines=True))
     scored = cut_lineage(bundle.score(records, run.store.load(), _RECORD_KEY, keep))
+    mix_by_file = decision_mix(scored, ["upload_id"])
     files, _ = concurrently(
         spark,
         lambda: Table(spark, f"{output_dir}/scored_uploads").replace(_as_files(accepted, scored)),
-        lambda: write_report(decision_mix(scored, ["upload_id"]), f"{output_dir}/decision_mix"),
+        lambda: Table(spark, f"{output_dir}/decision_mix", "csv").replace(mix_by_file),
     )
     if separate_files:
         _write_separately(files, f"{output_dir}/scored_files")

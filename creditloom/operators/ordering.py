@@ -8,6 +8,9 @@ from creditloom.functions.sql import aliased
 from creditloom.operators.frames import derive, summarise
 from creditloom.sources.scratch import cut_lineage
 
+# Running totals are taken in blocks of at most 2 ** 16 rows.
+BLOCK_BITS = 16
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: str, n: int, place: str = "place"
@@ -34,31 +37,31 @@ def running_totals(
     ``tallies`` has one row per group and value of the column ``order``, and no null group.
     ``_before`` adds up the rows of the group with a smaller value, nulls being smallest.
 
-    A plain window would sort each group in a single task. Here the values are cut into even
-    ranges, each range is summed on its own, and only the range totals meet in one place.
+    A plain window would sort each group in a single task. Here a distributed sort is cut into
+    blocks, each block is summed on its own, and only the block totals of a group meet.
     """
-    # The range bounds come from a sample, so both uses below must see the same saved outcome.
-    ranged = cut_lineage(
-        tallies.repartitionByRange(*groups, order).selectExpr(
-            "*", "spark_partition_id() AS _range", "0 AS _all"
-        )
+    # A sort's partitions come from a sample, so both uses below must see the same saved outcome.
+    blocked = cut_lineage(
+        tallies.repartitionByRange(*groups, order)
+        .sortWithinPartitions(*groups, order)
+        .selectExpr("*", f"monotonically_increasing_id() >> {BLOCK_BITS} AS _block", "0 AS _all")
     )
     group = list(groups) or ["_all"]
     whole_group = f"PARTITION BY {', '.join(group)}"
-    earlier = f"{whole_group} ORDER BY _range RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    up_to_row = f"{whole_group}, _range ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    earlier = f"{whole_group} ORDER BY _block RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    up_to_row = f"{whole_group}, _block ORDER BY {order} ROWS UNBOUNDED PRECEDING"
 
-    per_range, per_row = {}, {}
+    per_block, per_row = {}, {}
     for count in counts:
-        per_range[f"{count}_offset"] = f"coalesce(sum({count}) OVER ({earlier}), 0)"
-        per_range[f"{count}_total"] = f"sum({count}) OVER ({whole_group})"
+        per_block[f"{count}_offset"] = f"coalesce(sum({count}) OVER ({earlier}), 0)"
+        per_block[f"{count}_total"] = f"sum({count}) OVER ({whole_group})"
         per_row[f"{count}_before"] = f"{count}_offset + sum({count}) OVER ({up_to_row}) - {count}"
         per_row[f"{count}_total"] = f"{count}_total"
 
-    if ranged.rdd.getNumPartitions() <= 1:
-        # Spark found all tallies small enough for one range, so there are no totals to join.
-        with_offsets = derive(ranged, per_range)
+    if blocked.rdd.getNumPartitions() <= 1:
+        # Spark found all tallies small enough for one task, so the join can be spared.
+        with_offsets = derive(blocked, per_block)
     else:
-        ranges = summarise(ranged, [*group, "_range"], {c: f"sum({c})" for c in counts})
-        with_offsets = ranged.join(derive(ranges, per_range).drop(*counts), [*group, "_range"])
+        blocks = summarise(blocked, [*group, "_block"], {c: f"sum({c})" for c in counts})
+        with_offsets = blocked.join(derive(blocks, per_block).drop(*counts), [*group, "_block"])
     return with_offsets.selectExpr(*tallies.columns, *aliased(per_row))

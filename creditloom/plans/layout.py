@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.features.application import AGENCY_SCORES
 from creditloom.functions.sql import double_array, quoted
-from creditloom.operators.frames import union_all
+from creditloom.operators.frames import union_labelled
 from creditloom.sources.schemas import APPLICATION_FORM, CLIENT, LABEL, REQUIRED_FORM_COLUMNS
 
 DATASETS = ("train", "test")
@@ -50,12 +50,11 @@ def train_and_test(
     build: Callable[[str], DataFrame], datasets: Sequence[str] = DATASETS
 ) -> DataFrame:
     """The rows of each dataset under one another; those of ``test`` have a null label."""
-    return union_all(
-        (rows := build(name)).selectExpr(
-            f"'{name}' AS dataset",
-            CLIENT,
-            LABEL if LABEL in rows.columns else f"int(NULL) AS {LABEL}",
-            *map(quoted, rows.drop(CLIENT, LABEL).columns),
-        )
-        for name in datasets
-    )
+
+    def labelled(dataset: str) -> DataFrame:
+        rows = build(dataset)
+        own = [name for name in (CLIENT, LABEL) if name in rows.columns]
+        label = LABEL if LABEL in own else f"int(NULL) AS {LABEL}"
+        return rows.selectExpr(CLIENT, label, f"* EXCEPT ({', '.join(own)})")
+
+    return union_labelled({dataset: labelled(dataset) for dataset in datasets}, "dataset")

@@ -118,16 +118,16 @@ class KeyedTable(Table):
         changes = self._scan(details, parts[1:])
         unchanged = bulk.join(changes.select(*self.key), self.key, "left_anti")
         if len(parts) > 2:
-            newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _file DESC"
+            newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _part DESC"
             changes = (
-                changes.selectExpr("*", "_metadata.file_path AS _file")
+                changes.selectExpr("*", "int(split_part(_metadata.file_path, '/', -2)) AS _part")
                 .selectExpr("*", f"row_number() OVER ({newest_first}) AS _place")
                 .where("_place = 1")
-                .drop("_file", "_place")
+                .drop("_part", "_place")
             )
         return changes.unionByName(unchanged)
 
 
 def write_report(report: DataFrame, folder: str) -> DataFrame:
-    """Replace the CSV table in ``folder`` with the report, and return it as written."""
-    return Table(report.sparkSession, folder, "csv").replace(report)
+    """Write a report as a single CSV file, and return it. Its size must not grow with the data."""
+    return Table(report.sparkSession, folder, "csv").replace(report.coalesce(1))

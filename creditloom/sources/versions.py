@@ -5,7 +5,6 @@ take the highest number that has its marker. A job that dies therefore leaves th
 in force, and a reader is not disturbed by a rerun. One job at a time may write to a folder.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,34 +21,37 @@ class Version:
     details: dict[str, Any]
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """A folder of numbered versions of one output."""
 
-    spark: SparkSession
-    folder: str
-    marker: str = "_version.json"
+    def __init__(self, spark: SparkSession, folder: str, marker: str = "_version.json"):
+        self.spark = spark
+        self.folder = folder
+        self._marker = marker
+        self._last_written: int | None = None
 
     def next_path(self) -> str:
         """Where to write the next version: after all earlier ones, finished or not."""
-        return self._path(max(self._numbers(), default=0) + 1)
+        return self._path(max(self._candidates(), default=0) + 1)
 
     def finish(self, path: str, details: dict[str, Any]) -> None:
         """Make the version written at ``path`` the current one."""
-        files.write_json(self.spark, f"{path}/{self.marker}", details)
-
-    def newest_first(self) -> Iterator[Version]:
-        """The finished versions."""
-        for number in sorted(self._numbers(), reverse=True):
-            marker = f"{self._path(number)}/{self.marker}"
-            if files.exists(self.spark, marker):
-                yield Version(self._path(number), files.read_json(self.spark, marker))
+        files.write_json(self.spark, f"{path}/{self._marker}", details)
+        self._last_written = int(path.rpartition("/")[2])
 
     def current(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(self.newest_first(), None)
-
-    def _numbers(self) -> list[int]:
+        for number in sorted(self._candidates(), reverse=True):
+            marker = f"{self._path(number)}/{self._marker}"
+            if files.exists(self.spark, marker):
+                return Version(self._path(number), files.read_json(self.spark, marker))
+        return None
+
+    def _candidates(self) -> list[int]:
+        """Numbers that may be the newest. A running stream knows, and need not list thousands."""
+        own = self._last_written
+        if own and not files.exists(self.spark, self._path(own + 1)):
+            return [own]
         return [int(name) for name in files.list_names(self.spark, self.folder) if name.isdecimal()]
 
     def _path(self, number: int) -> str:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from creditloom.errors import GrainError
-from creditloom.operators import joins
+from creditloom.features.bureau import status_history
+from creditloom.operators import joins, ordering
 from creditloom.operators.frames import small_frame
 from creditloom.operators.integrity import grain_report, require_grain
 from creditloom.operators.joins import attach_one_to_one, look_up
@@ -21,7 +22,10 @@ def largest_partition_share(rows) -> float:
     return max(counts) / sum(counts)
 
 
-def test_running_totals_cross_range_boundaries(spark):
+@pytest.mark.parametrize("n_partitions", [1, 8])
+def test_running_totals_cross_blocks_and_partitions(spark, monkeypatch, configure, n_partitions):
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
+    configure("spark.sql.shuffle.partitions", str(n_partitions))
     random = np.random.default_rng(3)
     values = [None, *map(float, random.permutation(500) - 250)]
     rows = [("large", value, int(random.integers(0, 9))) for value in values] + [("small", 0.0, 4)]
@@ -36,7 +40,7 @@ def test_running_totals_cross_range_boundaries(spark):
         assert row["n_before"] == sum(n for v, n in own if v < rank(value))
         assert row["n_total"] == sum(n for _, n in own)
     assert totals.count() == len(rows)
-    assert largest_partition_share(totals) < 0.5
+    assert largest_partition_share(totals) < 2 / n_partitions
 
 
 def test_a_join_that_would_add_rows_fails_and_names_the_table(spark):
@@ -61,3 +65,20 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, monkeypatch, broadcast_limit)
     found = look_up(rows, {"doubles": table}, "key", ["id"])
     assert_same_rows(found, rows.join(table, "key", "left").select("id", "key", "twice"))
     assert largest_partition_share(found) < 0.25
+
+
+def test_the_statuses_of_a_hot_credit_are_split_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.shuffle.partitions", "32")
+    credits = spark.range(60_000).selectExpr("id AS sk_id_bureau", "id % 50 AS sk_id_curr")
+    statuses = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS sk_id_bureau",
+        "-1 - pmod(hash(id), 96) AS months_balance",
+        "'1' AS status",
+    )
+    history = status_history(statuses, credits)
+    assert history.count() == 60_000
+    sizes = history.rdd.glom().map(len).collect()
+    assert max(sizes) < 0.1 * sum(sizes)
