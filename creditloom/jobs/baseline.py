@@ -113,7 +113,7 @@ def fit_baseline(
     if too_many := sorted(levels.keys() - unordered.keys()):
         log.warning("Too many levels to split as sets: %s", ", ".join(too_many))
 
-    examples = holdout_examples(inputs, unordered, settings.seed)
+    examples = holdout_examples(applications, inputs, unordered, settings.seed)
     fit = fit_on_holdout(examples, settings)
     models = VersionedFolder(spark, f"{output_dir}/model")
     path = models.next_path()

@@ -20,7 +20,7 @@ from creditloom.models.boosting import (
     with_probability,
 )
 from creditloom.models.bundle import ModelBundle
-from creditloom.models.vectors import VECTOR, vector_features, vectorise
+from creditloom.models.vectors import VECTOR, in_fixed_order, vector_features, vectorise
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions, cost_curve, least_loss
 from creditloom.operators.encoding import Vocabulary, learn_categories
 from creditloom.operators.frames import small_frame, text_columns, union_labelled
@@ -119,8 +119,9 @@ class TrainingRun:
     def fit_folds(self, folds: Iterable[int] = FOLDS) -> list[int]:
         """Fit, side by side, those of the folds that are not saved yet, and return which."""
         missing = [fold for fold in folds if self._attempts(fold).current() is None]
+        saved = self._examples.read()
         # Every fold scans the vectors several times, and decoding them costs more than a tree.
-        examples = self._examples.read().persist()
+        examples = in_fixed_order(saved, saved.count()).persist()
         try:
             self._fitted |= for_each(self.spark, partial(self._fit_fold, examples), missing)
         finally:

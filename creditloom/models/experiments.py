@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from creditloom.features.assembly import feature_names
 from creditloom.features.store import HISTORY_PREFIXES, history_prefix
 from creditloom.models.boosting import BoostingSettings, Fit, fit_boosted_trees
-from creditloom.models.vectors import VECTOR, vector_features, vectorise
+from creditloom.models.vectors import VECTOR, in_fixed_order, vector_features, vectorise
 from creditloom.operators.frames import small_frame
 from creditloom.operators.sampling import SEED, with_holdout
 from creditloom.parallel import for_each
@@ -21,11 +21,18 @@ TRAIN, HOLDOUT = "split = 'train'", "split = 'holdout'"
 
 
 def holdout_examples(
-    inputs: DataFrame, unordered: Mapping[str, int] | None = None, seed: int = SEED
+    applications: DataFrame,
+    inputs: DataFrame,
+    unordered: Mapping[str, int] | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Client, label, feature vector and ``split``, computed once for any number of fits."""
+    """Client, label, feature vector and ``split``, computed once for any number of fits.
+
+    ``inputs`` is the modelling table of the applications. The split needs only their labels.
+    """
+    splits = with_holdout(applications.select(CLIENT, LABEL), seed=seed).drop(LABEL)
     vectors = vectorise(inputs, feature_names(inputs), [CLIENT, LABEL], unordered)
-    return cut_lineage(with_holdout(cut_lineage(vectors), seed=seed))
+    return cut_lineage(in_fixed_order(vectors.join(splits, CLIENT), applications.count()))
 
 
 def fit_on_holdout(examples: DataFrame, settings: BoostingSettings) -> Fit:

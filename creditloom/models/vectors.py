@@ -1,5 +1,6 @@
 """The feature vector that MLlib's trees read."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.sql import as_double, literal
+from creditloom.sources.schemas import CLIENT
 
 VECTOR = "feature_vector"
 
@@ -14,6 +16,10 @@ VECTOR = "feature_vector"
 # missing rows off, and no statistic of the training data has to be kept for scoring.
 MISSING = -1e30
 
+# About 100 MB of vectors. Small sets still get a few partitions of a tenth of that.
+ROWS_PER_PARTITION = 50_000
+_FEW_PARTITIONS = 8
+
 
 def vectorise(
     rows: DataFrame,
@@ -43,6 +49,17 @@ def vectorise(
     return rows.select(*keep, vector.alias(VECTOR, metadata=metadata))
 
 
+def in_fixed_order(examples: DataFrame, n_rows: int) -> DataFrame:
+    """Partition and sort the examples in a way that depends on their clients alone.
+
+    MLlib draws its bins and row samples by position. Without this, the same tables and seed
+    would give another model whenever the files, the cluster or a join strategy changed.
+    """
+    full = n_rows / ROWS_PER_PARTITION
+    n_partitions = math.ceil(max(full, min(10 * full, _FEW_PARTITIONS), 1))
+    return examples.repartition(n_partitions, CLIENT).sortWithinPartitions(CLIENT)
+
+
 def vector_features(rows: DataFrame) -> list[str]:
     """The names of the vector's features, in order."""
     return [attribute["name"] for attribute in _attributes(rows)]

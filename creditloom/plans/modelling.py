@@ -162,4 +162,4 @@ def _risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir).require(TRAINING_TABLES)
     applications = sources["application_train"]
     inputs = risk_inputs(applications, Vocabulary.learn(applications), summarise_history(sources))
-    return experiments.holdout_examples(inputs)
+    return experiments.holdout_examples(applications, inputs)

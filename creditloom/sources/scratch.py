@@ -16,6 +16,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CHOOSING_FOLDER = threading.Lock()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has no cluster behind it."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
@@ -25,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _CHOOSING_FOLDER:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not on_one_machine(spark):
                 raise CreditloomError(
                     f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach."
                 )

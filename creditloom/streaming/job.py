@@ -10,11 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from creditloom.errors import InputError
 from creditloom.operators.frames import small_frame
 from creditloom.sources import files
+from creditloom.sources.catalog import read_source
 from creditloom.sources.schemas import SCHEMAS
+from creditloom.sources.scratch import on_one_machine
 
 # A backlog is worked off in micro-batches of about this size, which bounds each one's shuffle.
 MAX_BATCH_BYTES = 8 * 1024**3
 
+# By default Spark ignores a file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
+_MIN_CLUSTER_PARTITIONS = 200
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -75,7 +81,11 @@ class StreamingJob(ABC):
         path = f"{self.input_dir}/{self.source}.parquet"
         if not files.exists(self.spark, path):
             raise InputError(f"The feed {path} is missing.")
+        if files.size(self.spark, path):
+            # Under a declared schema, an absent required column would silently read as null.
+            read_source(self.spark, path, self.source)
         reader = self.spark.readStream.schema(SCHEMAS[self.source].ddl)
+        reader = reader.option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
@@ -87,11 +97,14 @@ class StreamingJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply settings that the session leaves open, just while a query starts and copies them."""
+    # State keeps its partitions for life, and a cluster may have few executors at the start.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if on_one_machine(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
     defaults = {
         f"{_STATE}.providerClass": _ROCKSDB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions),
     }
     left_open = [name for name in defaults if spark.conf.get(name, None) is None]
     try:

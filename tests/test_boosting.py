@@ -43,7 +43,7 @@ def inputs(spark):
 
 @pytest.fixture(scope="module")
 def examples(inputs):
-    return experiments.holdout_examples(inputs, unordered={"employer": 6})
+    return experiments.holdout_examples(inputs, inputs, unordered={"employer": 6})
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,14 @@ def test_the_budget_grows_while_the_auc_improves(examples):
     assert (fit.best_round, len(fit.holdout_aucs)) == (5, 5)
 
 
+def test_the_model_does_not_depend_on_the_layout_of_the_rows(inputs, examples, like_a_cluster):
+    moved = inputs.repartition(5).sortWithinPartitions("income")
+    again = experiments.holdout_examples(moved, moved, unordered={"employer": 6})
+    sampled = replace(SETTINGS, max_rounds=2, row_sample=0.5)
+    first, second = (experiments.fit_on_holdout(rows, sampled) for rows in (examples, again))
+    assert first.holdout_aucs == second.holdout_aucs
+
+
 def test_there_must_be_something_to_train_on(examples):
     with pytest.raises(InputError):
         fit_boosted_trees(examples.where("false"), examples, SETTINGS)

@@ -1,5 +1,6 @@
 """Streams reach the batch result across cuts, restarts and replayed micro-batches."""
 
+import os
 from collections import defaultdict
 from pathlib import Path
 
@@ -26,7 +27,10 @@ JOBS = {
 
 
 def deliver_roughly(spark, job: type[StreamingJob], feed: pa.Table, folder: Path) -> StreamingJob:
-    """Deliver a feed in three files. The job dies after writing the second, before saving that."""
+    """Deliver a feed in three files, the last one backdated.
+
+    The job dies after writing the second file's output and before saving its progress.
+    """
 
     class Dying(job):
         def write_batch(self, batch, batch_id):
@@ -40,6 +44,7 @@ def deliver_roughly(spark, job: type[StreamingJob], feed: pa.Table, folder: Path
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         Dying(*arguments).catch_up(files_per_batch=1)
     write_tables(landing, third=feed[2 * third :])
+    os.utime(landing / "third.parquet", (1, 1))
     restarted = job(*arguments)
     restarted.catch_up(files_per_batch=1)
     return restarted
@@ -78,9 +83,12 @@ def test_a_resent_file_is_loaded_once(spark, messy_dir, tmp_path):
     assert job.quarantine.read().count() == sum(row[3] != "accepted" for row in expected)
 
 
-def test_a_feed_may_be_empty_but_not_missing(spark, tmp_path):
+def test_a_feed_may_be_empty_but_not_missing_or_incomplete(spark, tmp_path):
     job = InstallmentLedger(spark, str(tmp_path), str(tmp_path / "out"))
     with pytest.raises(InputError, match="missing"):
         job.catch_up()
     (tmp_path / "installments_payments.parquet").mkdir()
     assert job.catch_up().collect() == []
+    write_tables(tmp_path / "installments_payments.parquet", first=pa.table({"row_seq": [1]}))
+    with pytest.raises(InputError, match="lacks required columns"):
+        job.catch_up()
