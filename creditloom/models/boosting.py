@@ -44,6 +44,7 @@ class BoostingSettings:
 
 
 RISK_MODEL = BoostingSettings()
+# The baseline is smaller and quicker, and weighs a default like eleven repaid loans.
 BASELINE_MODEL = BoostingSettings(
     max_rounds=1000,
     patience=50,
@@ -115,13 +116,15 @@ def stopping_point(aucs: Sequence[float | None], patience: int) -> tuple[int, in
 
 def auc_by_round(model: GBTClassificationModel, rows: DataFrame) -> list[float | None]:
     """The exact AUC on the rows of the first tree, the first two, and so on, from one scan."""
-    values = small_frame(rows.sparkSession, _leaf_values(model), "tree int, leaf int, step double")
+    one_row_per_leaf = small_frame(
+        rows.sparkSession, _leaf_values(model), "tree int, leaf int, step double"
+    )
     # Partitioned before each row fans out over the trees, so the running sum needs no shuffle.
     leaves = leaves_reached(model, rows, [CLIENT, LABEL]).repartition(CLIENT)
     margin = f"sum(step) OVER (PARTITION BY {CLIENT} ORDER BY tree)"
     margins = (
         leaves.selectExpr(CLIENT, LABEL, "posexplode(leaves) AS (tree, leaf)")
-        .join(F.broadcast(values), ["tree", "leaf"])
+        .join(F.broadcast(one_row_per_leaf), ["tree", "leaf"])
         .selectExpr("tree", LABEL, f"{margin} AS margin")
     )
     aucs = dict(roc_auc(margins, "margin", ["tree"]).select("tree", "auc").collect())

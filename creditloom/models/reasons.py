@@ -31,7 +31,9 @@ def feature_contributions(
         *row_id, salt(row_id), "fold", "posexplode(leaves) AS (tree, leaf)"
     )
     leaf = ["fold", "tree", "leaf"]
-    paths = visits.select(*leaf, SALT).distinct().join(cut_lineage(_leaf_paths(nodes)), leaf)
+    # The hints keep Spark, which underrates exploded rows, from broadcasting the visits.
+    per_leaf = cut_lineage(_leaf_paths(nodes)).hint("shuffle_hash")
+    paths = visits.select(*leaf, SALT).distinct().join(per_leaf, leaf).hint("merge")
     moves = summarise(
         visits.join(paths, [*leaf, SALT]).selectExpr(*row_id, "fold", "inline(path)"),
         [*row_id, "fold", "feature_index"],

@@ -109,7 +109,7 @@ class Vocabulary:
     def _codes(self) -> dict[str, _Codes]:
         """Fetch each column's size, and its codes only where they are within the limits."""
         unknown = f"max(IF(category = {literal(UNKNOWN_CATEGORY)}, code, NULL))"
-        shapes = summarise(
+        one_row_per_column = summarise(
             self.entries,
             ["column_name"],
             {
@@ -119,9 +119,9 @@ class Vocabulary:
                 f" AND sum(octet_length(category)) <= {MAX_INLINE_BYTES}",
             },
         )
-        fetched = self.entries.join(F.broadcast(shapes), "column_name").where("small OR code = 0")
+        sized = self.entries.join(F.broadcast(one_row_per_column), "column_name")
         codes = {}
-        for entry in fetched.collect():
+        for entry in sized.where("small OR code = 0").collect():
             shape = _Codes(entry.size, entry.unseen, {} if entry.small else None)
             column = codes.setdefault(entry.column_name, shape)
             if entry.small:

@@ -63,5 +63,7 @@ def running_totals(
         with_offsets = derive(blocked, per_block)
     else:
         blocks = summarise(blocked, [*group, "_block"], {c: f"sum({c})" for c in counts})
-        with_offsets = blocked.join(derive(blocks, per_block).drop(*counts), [*group, "_block"])
+        # Spark underrates tallies that came from exploded rows, and might broadcast them.
+        offsets = derive(blocks, per_block).drop(*counts).hint("shuffle_hash")
+        with_offsets = blocked.join(offsets, [*group, "_block"])
     return with_offsets.selectExpr(*tallies.columns, *aliased(per_row))

@@ -1,8 +1,10 @@
 """Early stopping, the feature vector and the logistic yardstick, on rows with a known signal."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -15,10 +17,12 @@ from creditloom.models.boosting import (
     stopping_point,
     with_probability,
 )
-from creditloom.models.logistic import logistic_coefficients
+from creditloom.models.logistic import BENCHMARK_FEATURES, logistic_coefficients
 from creditloom.models.vectors import MISSING, VECTOR, vectorise
 from creditloom.operators.frames import small_frame
-from tests.support import auc_of, by_key, pair_wins, records
+from creditloom.plans.portfolio import logistic_benchmark
+from creditloom.plans.preparation_sql import NAMED_FEATURES
+from tests.support import auc_of, by_key, pair_wins, records, run_sql
 
 SETTINGS = BoostingSettings(
     max_rounds=6, patience=6, learning_rate=0.3, n_leaves=4, min_leaf_rows=10, n_bins=16
@@ -140,19 +144,28 @@ def test_ablation_credits_the_history_that_carries_the_signal(examples):
     assert {row["n_holdout"] for row in report.values()} == {300}
 
 
-def test_logistic_coefficients_are_the_penalised_optimum(inputs):
-    table = inputs.toArrow().to_pandas()
-    spread = table[FEATURES].std().where(table[FEATURES].nunique() > 1)
-    scaled = ((table[FEATURES] - table[FEATURES].mean()) / spread).fillna(0)
-    x, y = np.column_stack([np.ones(len(table)), scaled]), table["target"].to_numpy()
+def newton_optimum(table: pa.Table, features: Sequence[str]) -> dict[str, float]:
+    """The class-balanced, penalised logistic fit by Newton's method."""
+    values, y = table.select(list(features)).to_pandas(), table["target"].to_numpy()
+    scaled = ((values - values.mean()) / values.std().where(values.nunique() > 1)).fillna(0)
+    x = np.column_stack([np.ones(len(y)), scaled])
     weights = 0.5 / np.where(y == 1, y.sum(), len(y) - y.sum())
-    ridge, best = np.diag([0] + [0.01] * len(FEATURES)), np.zeros(x.shape[1])
+    ridge, best = np.diag([0] + [0.01] * len(features)), np.zeros(x.shape[1])
     for _ in range(20):
         p = 1 / (1 + np.exp(-x @ best))
         hessian = (x.T * weights * p * (1 - p)) @ x + ridge
         best -= np.linalg.solve(hessian, x.T @ (weights * (p - y)) + ridge @ best)
+    return dict(zip(["intercept", *features], best))
+
 
+def test_logistic_coefficients_are_the_penalised_optimum(inputs):
     fitted = dict(logistic_coefficients(inputs, FEATURES).collect())
-    assert fitted == approx(dict(zip(["intercept", *FEATURES], best)), abs=2e-5)
+    assert fitted == approx(newton_optimum(inputs.toArrow(), FEATURES), abs=2e-5)
     one_class = logistic_coefficients(inputs.where("target = 0"), FEATURES)
     assert {row.coefficient for row in one_class.collect()} == {None}
+
+
+def test_the_logistic_yardstick_on_the_real_features(spark, messy_dir):
+    table = run_sql(messy_dir, f"{NAMED_FEATURES} WHERE dataset = 'train'")
+    fitted = dict(logistic_benchmark(spark, messy_dir).collect())
+    assert fitted == approx(newton_optimum(table, BENCHMARK_FEATURES), abs=2e-5)

@@ -11,7 +11,7 @@ from creditloom.operators.frames import small_frame
 from creditloom.operators.integrity import grain_report, require_grain
 from creditloom.operators.joins import attach_one_to_one, look_up
 from creditloom.operators.ordering import running_totals
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -43,6 +43,12 @@ def test_running_totals_cross_blocks_and_partitions(spark, monkeypatch, configur
     assert largest_partition_share(totals) < 2 / n_partitions
 
 
+def test_exploded_tallies_are_never_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    tallies = spark.range(1).selectExpr("explode(sequence(id, 5000)) AS value", "1 AS n")
+    assert "Broadcast" not in physical_plan(running_totals(tallies, [], "value", ["n"]), capsys)
+
+
 def test_a_join_that_would_add_rows_fails_and_names_the_table(spark):
     rows = small_frame(spark, [("a", 1), ("b", 2)], "name string, key int")
     sound = small_frame(spark, [(1, 1.0), (7, 2.0), (7, 3.0)], "key int, x double")

@@ -239,6 +239,15 @@ def test_a_stopped_run_fits_only_its_missing_folds(spark, small_dir, tmp_path):
         TrainingRun(spark, folder).train(sources, replace(settings, seed=1))
 
 
+def test_a_resumed_run_equals_an_unbroken_one(spark, messy_dir, probabilities):
+    resumed = by_key(modelling.training_resume(spark, messy_dir), "sk_id_curr")
+    assert len(resumed) == len(probabilities["train"])
+    for unbroken in probabilities["train"]:
+        row = resumed[unbroken["sk_id_curr"]]
+        assert (row["fold"], row["probability"]) == (unbroken["fold"], unbroken["probability"])
+        assert row["reused"] == (row["fold"] <= 2)
+
+
 def test_training_stops_on_a_bad_input_before_writing(spark, small_dir, tmp_path):
     with pytest.raises(InputError, match="application_train is missing"):
         training.train_risk_model(spark, str(tmp_path), str(tmp_path / "run"))
