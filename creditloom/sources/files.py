@@ -59,13 +59,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one new JSON document, which appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one new small file, which appears whole or not at all."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     draft = _path(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
