@@ -83,7 +83,7 @@ def tally_statuses(balances: DataFrame) -> DataFrame:
 
 def arrears_by_client(tallies: DataFrame, owners: DataFrame) -> DataFrame:
     """Combine ``tally_statuses`` over the credits of each client."""
-    return _ARREARS.combine(tallies.join(owners, CREDIT), [CLIENT])
+    return _ARREARS.combine(_ARREARS.regroup(tallies.join(owners, CREDIT), [CLIENT]), [CLIENT])
 
 
 def summarise_arrears(balances: DataFrame, bureau: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from creditloom.features.recency import (
 )
 from creditloom.functions.arithmetic import flag, ratio
 from creditloom.operators.frames import derive, summarise, union_all
-from creditloom.operators.horizons import Statistic, aggregates, names, over, statistics
+from creditloom.operators.horizons import Rollup, Statistic, names, over, statistics
 from creditloom.operators.joins import SALT, salt
 from creditloom.sources.schemas import CLIENT, CONTRACT
+from creditloom.sources.scratch import cut_lineage
 
 _LOAN_STATISTICS = (
     *statistics("sk_dpd", "mean", "max", "sum", name="pos_dpd"),
@@ -26,7 +27,7 @@ _CARD_STATISTICS = (
     Statistic("cc_pay_ratio_mean", "mean", "payment_ratio"),
     Statistic("cc_pay_null_sum", "sum", "flag_pay_null"),
 )
-_CARD_COUNT = Statistic("n_cards", "count", CONTRACT)
+_CARD_COUNT = Statistic("n_cards", "nunique", CONTRACT)
 _CARD_MONTH_STATISTICS = (
     Statistic("utilization_mean", "mean", "utilization"),
     Statistic("dpd_max", "max", "sk_dpd"),
@@ -60,13 +61,10 @@ def summarise_cards(cards: DataFrame) -> DataFrame:
 
 def summarise_card_months(cards: DataFrame) -> DataFrame:
     """Per client, card use and cash withdrawals in the last 3, 6 and 12 calendar months."""
-    recent = with_card_metrics(cards.where(PAST_YEAR))
-    # The windows are nested, so a card is in a window exactly if its latest month is.
-    last_seen = summarise(recent, [CLIENT, CONTRACT], {"months_balance": "max(months_balance)"})
-    counts = summarise(last_seen, [CLIENT], aggregates(over(LAST_MONTHS, _CARD_COUNT)))
-    usage = summarise(recent, [CLIENT], aggregates(over(LAST_MONTHS, *_CARD_MONTH_STATISTICS)))
-    in_order = names(over(LAST_MONTHS, _CARD_COUNT, *_CARD_MONTH_STATISTICS))
-    return usage.join(counts, CLIENT).select(CLIENT, *in_order)
+    rollup = Rollup(over(LAST_MONTHS, _CARD_COUNT, *_CARD_MONTH_STATISTICS))
+    tallies = rollup.tally(with_card_metrics(cards.where(PAST_YEAR)), [CLIENT])
+    no_zeros = {name: f"nullif({name}, 0)" for name in names(over(LAST_MONTHS, _CARD_COUNT))}
+    return derive(rollup.combine(tallies, [CLIENT]), no_zeros)
 
 
 def past_due_spells(loans: DataFrame, cards: DataFrame) -> DataFrame:
@@ -80,11 +78,11 @@ def past_due_spells(loans: DataFrame, cards: DataFrame) -> DataFrame:
     )
     past_due = snapshots.where(f"{PAST_MONTHS} AND sk_dpd > 0").selectExpr("*", salt([CONTRACT]))
     month = [CLIENT, "months_balance", SALT]
-    worst = summarise(past_due, [*month, CONTRACT], {"dpd": "max(sk_dpd)"})
+    worst = cut_lineage(summarise(past_due, [*month, CONTRACT], {"dpd": "max(sk_dpd)"}))
 
     # Consecutive months keep the same distance from their rank.
     rank = f"dense_rank() OVER (PARTITION BY {CLIENT} ORDER BY months_balance)"
-    spells = past_due.select(*month).distinct()
+    spells = worst.select(*month).distinct()
     spells = spells.selectExpr("*", f"bigint(months_balance) - {rank} AS spell")
     return summarise(
         worst.join(spells, month),

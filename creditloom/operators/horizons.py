@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from creditloom.functions.arithmetic import flag, total
+from creditloom.functions.sql import aliased
 from creditloom.operators.frames import derive, summarise
 
 # Statistic: (aggregate, what a row inside the horizon contributes).
@@ -28,26 +29,28 @@ _DIRECT = {
     "nunique": ("count(DISTINCT {})", "{}"),
 }
 
+# Tally: (its aggregate over rows, how the tallies of cells with equal centres add up).
 _TALLIES = {
-    "n": "count({0})",
-    "total": total("{0}"),
-    "squares": "sum({0} * {0})",
-    "low": "min({0})",
-    "high": "max({0})",
+    "n": ("count({0})", "sum"),
+    "total": (total("{0}"), "sum"),
+    "centre": ("avg({0})", None),
+    "scatter": ("var_pop({0}) * count({0})", "sum"),
+    "low": ("min({0})", "min"),
+    "high": ("max({0})", "max"),
 }
 _FROM_TALLIES = {
-    "mean": "try_divide(sum({total}), sum({n}))",
-    "min": "min({low})",
-    "max": "max({high})",
+    "mean": "try_divide(sum({total}) {over}, sum({n}) {over})",
+    "min": "min({low}) {over}",
+    "max": "max({high}) {over}",
     "std": """
         CASE WHEN sum({n}) < 2 THEN NULL
              WHEN min({low}) = max({high}) THEN 0
-             ELSE sqrt(greatest(sum({squares}) - sum({total}) / sum({n}) * sum({total}), 0)
-                       / (sum({n}) - 1)) END""",
-    "sum": "sum({total})",
-    "count": "sum({n})",
+             ELSE sqrt(sum({scatter} + {n} * pow({centre} - {pooled}, 2)) / (sum({n}) - 1)) END""",
+    "sum": "sum({total}) {over}",
+    "count": "sum({n}) {over}",
     "nunique": "count(DISTINCT {value})",
 }
+_POOLED_CENTRE = "try_divide(sum({n} * {centre}) {over}, sum({n}) {over})"
 
 
 @dataclass(frozen=True)
@@ -112,8 +115,9 @@ def aggregates(wanted: Iterable[Statistic]) -> dict[str, str]:
 class Rollup:
     """The statistics in two steps, between which the tallies can be stored, joined or regrouped.
 
-    A standard deviation comes from a sum of squares, which is exact for small whole numbers such
-    as days and levels. A column under ``nunique`` is grouped on, so it should have few values.
+    A standard deviation comes from each cell's scatter around its own centre and from the scatter
+    of those centres, so large values that lie close do not cancel. A column under ``nunique`` is
+    grouped on, so every one of its values has cells of its own.
     """
 
     def __init__(self, wanted: Iterable[Statistic]):
@@ -125,27 +129,51 @@ class Rollup:
         }
         counted = (s.column for s in self._wanted if s.function == "nunique")
         self.cell = [*self._membership, *dict.fromkeys(counted)]
-
-    def tally(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per key and ``cell``, from a table or a stream."""
-        tallies = {
-            f"{statistic.column}_{tally}": aggregate.format(statistic.column)
+        self._tallies = {
+            f"{statistic.column}_{tally}": (aggregate.format(statistic.column), adding)
             for statistic in self._wanted
-            for tally, aggregate in _TALLIES.items()
+            for tally, (aggregate, adding) in _TALLIES.items()
             if f"{{{tally}}}" in _FROM_TALLIES[statistic.function]
         }
+
+    def tally(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row per key and ``cell``, from a table or a stream."""
+        tallies = {name: aggregate for name, (aggregate, _) in self._tallies.items()}
         return summarise(derive(rows, self._membership), [*keys, *self.cell], tallies)
 
+    def regroup(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add up the tallies of finer keys, to one per key, cell and centre."""
+        sums = {name: f"{adding}({name})" for name, (_, adding) in self._tallies.items() if adding}
+        centres = [name for name in self._tallies if name not in sums]
+        return summarise(tallies, [*keys, *self.cell, *centres], sums)
+
     def combine(self, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per key with the statistics of all the rows behind its tallies."""
-        named = {}
-        for statistic in self._wanted:
-            parts = {tally: f"{statistic.column}_{tally}" for tally in _TALLIES}
-            parts["value"] = statistic.column
-            if horizon := statistic.horizon:
-                parts = {name: f"IF({_inside(horizon)}, {of}, NULL)" for name, of in parts.items()}
-            named[statistic.name] = _FROM_TALLIES[statistic.function].format(**parts)
-        return summarise(tallies, keys, named)
+        """One row per key with the statistics of all the rows behind its tallies.
+
+        For a standard deviation a key's tallies meet in one task, so ``regroup`` many first.
+        """
+        whole_key = f"OVER (PARTITION BY {', '.join(keys)})"
+        pooled = {
+            f"{statistic.name}_pooled": _fill(_POOLED_CENTRE, statistic, whole_key)
+            for statistic in self._wanted
+            if statistic.function == "std"
+        }
+        named = {s.name: _fill(_FROM_TALLIES[s.function], s) for s in self._wanted}
+        return summarise(derive(tallies, pooled), keys, named)
+
+    def before_each(self, tallies: DataFrame, key: str, time: str) -> DataFrame:
+        """For one tally per key and time, the statistics of all earlier ones; no std or nunique."""
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        over = f"OVER (PARTITION BY {key} ORDER BY {time} {earlier})"
+        named = {s.name: _fill(_FROM_TALLIES[s.function], s, over) for s in self._wanted}
+        return tallies.selectExpr(key, time, *aliased(named))
+
+
+def _fill(template: str, statistic: Statistic, over: str = "") -> str:
+    parts = {"value": statistic.column, **{t: f"{statistic.column}_{t}" for t in _TALLIES}}
+    if horizon := statistic.horizon:
+        parts = {name: f"IF({_inside(horizon)}, {of}, NULL)" for name, of in parts.items()}
+    return template.format(**parts, pooled=f"{statistic.name}_pooled", over=over)
 
 
 def _inside(horizon: Horizon) -> str:
