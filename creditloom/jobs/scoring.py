@@ -4,34 +4,53 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.assembly import scoring_inputs
-from creditloom.functions.sql import literal
+from creditloom.functions.sql import aliased, literal, quoted
 from creditloom.jobs.training_run import TrainingRun
+from creditloom.models.bundle import RESULTS
 from creditloom.models.importance import feature_catalog
 from creditloom.models.reasons import feature_contributions
 from creditloom.models.vectors import MISSING, VECTOR, vectorise
-from creditloom.operators.decisions import APPROVE, decision_mix
+from creditloom.operators.decisions import APPROVE, PREVIEW_COLUMNS, PREVIEW_ROWS, decision_mix
 from creditloom.operators.ordering import first_rows
-from creditloom.sources.catalog import open_batch
+from creditloom.parallel import concurrently
+from creditloom.sources.catalog import AS_SENT, RECORD, open_batch
 from creditloom.sources.schemas import CLIENT
 from creditloom.sources.scratch import cut_lineage
 from creditloom.sources.tables import Table, write_report
 
 N_REASONS = 3
 
+_CSV_RESULTS = ("Probability", "Decision")
+
 
 def score_applicants(
     spark: SparkSession, input_path: str, run_dir: str, output_dir: str
 ) -> DataFrame:
-    """Write a batch of applicants back with probability and decision, and the decision mix.
+    """Write a batch of applicants back with probability and decision, a preview and the mix.
 
-    The input is a CSV or Parquet file, or a folder with ``application_test``. A batch that lacks
-    a required column fails as a whole. Returns the scored rows as written.
+    The input is a CSV or Parquet file, or a folder with ``application_test``. Records keep their
+    order, across parts in name order, and any of them may lack a client or repeat one. A CSV batch
+    keeps its header and the text of its fields, and gains ``Probability`` and ``Decision``; typed
+    rows gain ``probability``, ``threshold`` and ``decision``. A batch that lacks a required column
+    fails as a whole. Returns the scored rows as written.
     """
     run = TrainingRun(spark, run_dir)
-    batch = open_batch(spark, input_path)
-    scored = run.load_bundle().score(batch, run.store.load())
-    written = Table(spark, f"{output_dir}/scored", "csv").replace(scored)
-    write_report(decision_mix(written), f"{output_dir}/decision_mix")
+    bundle, batch = run.load_bundle(), open_batch(spark, input_path)
+    keep = [RECORD, AS_SENT, *PREVIEW_COLUMNS]
+    scored = cut_lineage(bundle.score(batch.rows, run.store.load(), [RECORD], keep))
+
+    added = {name: name.lower() for name in (_CSV_RESULTS if batch.is_csv else RESULTS)}
+    sent = scored.schema[AS_SENT].dataType.names
+    own = {name: f"{AS_SENT}.{quoted(name)}" for name in sent if name.lower() not in added.values()}
+    in_order = scored.orderBy(RECORD)
+    preview = in_order.limit(PREVIEW_ROWS).select(*PREVIEW_COLUMNS, "probability", "decision")
+    table = Table(spark, f"{output_dir}/scored", "csv")
+    written, *_ = concurrently(
+        spark,
+        lambda: table.replace(in_order.selectExpr(*aliased({**own, **added}))),
+        lambda: write_report(preview, f"{output_dir}/preview"),
+        lambda: write_report(decision_mix(scored), f"{output_dir}/decision_mix"),
+    )
     return written
 
 
@@ -42,28 +61,29 @@ def explain_decisions(
 
     ``contribution`` is how much of the probability the feature accounts for, and
     ``feature_value`` what the model saw: null if missing, and the code for a category. An
-    applicant whose risk no feature raised still gets one row, without a reason.
+    applicant whose risk no feature raised still gets one row, without a reason. Every record is
+    explained on its own, whatever its client, and the reasons are written in the batch's order.
     """
     run = TrainingRun(spark, run_dir)
-    bundle = run.load_bundle()
-    batch = open_batch(spark, input_path)
-    inputs = scoring_inputs(batch, bundle.vocabulary, run.store.load(), [CLIENT])
-    scored = cut_lineage(bundle.predict(vectorise(inputs, bundle.features, [CLIENT])))
+    bundle, batch = run.load_bundle(), open_batch(spark, input_path)
+    inputs = scoring_inputs(batch.rows.drop(AS_SENT), bundle.vocabulary, run.store.load(), [RECORD])
+    scored = bundle.predict(vectorise(inputs, bundle.features, [RECORD, CLIENT]))
     adverse = scored.where(f"decision <> '{APPROVE}'")
+    adverse = cut_lineage(adverse.selectExpr("*", "monotonically_increasing_id() AS row_no"))
 
-    raising = feature_contributions(bundle, run.tree_nodes(), adverse, [CLIENT]).where(
-        "contribution > 0"
-    )
+    shares = feature_contributions(bundle, run.tree_nodes(), adverse, ["row_no"])
+    largest_first = "contribution DESC, feature_index"
     reasons = first_rows(
-        raising, [CLIENT], "contribution DESC, feature_index", n_reasons, "reason_rank"
+        shares.where("contribution > 0"), ["row_no"], largest_first, n_reasons, "reason_rank"
     ).join(feature_catalog(spark, bundle.features), "feature_index")
     explained = (
         adverse.withColumn("seen", vector_to_array(VECTOR))
-        .join(reasons, CLIENT, "left")
+        .join(reasons.hint("merge"), "row_no", "left")
         .selectExpr(
-            *(CLIENT, "probability", "decision", "reason_rank", "feature", "source"),
-            f"nullif(seen[feature_index], {literal(MISSING)}) AS feature_value",
+            *(RECORD, CLIENT, "probability", "decision", "reason_rank", "feature", "source"),
+            f"nullif(get(seen, feature_index), {literal(MISSING)}) AS feature_value",
             "contribution",
         )
     )
-    return Table(spark, f"{output_dir}/reasons", "csv").replace(explained)
+    in_order = explained.orderBy(RECORD, "reason_rank").drop(RECORD)
+    return Table(spark, f"{output_dir}/reasons", "csv").replace(in_order)

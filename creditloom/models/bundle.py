@@ -18,10 +18,10 @@ from creditloom.operators.encoding import Vocabulary
 from creditloom.parallel import concurrently, for_each
 from creditloom.sources import files
 from creditloom.sources.schemas import CLIENT
-from creditloom.sources.versions import VersionedFolder
+from creditloom.sources.versions import Version, VersionedFolder
 
 # A batch that has been scored before gets these anew.
-_RESULTS = ("probability", "threshold", "decision")
+RESULTS = ("probability", "threshold", "decision")
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class ModelBundle:
         ``row_id`` names columns that tell rows apart, and ``keep`` those to return if not all.
         ``per_fold`` adds ``fold_probabilities``. No row's result depends on another row.
         """
-        kept = ", ".join(quoted(name) for name in keep or batch.columns if name not in _RESULTS)
+        kept = ", ".join(quoted(name) for name in keep or batch.columns if name not in RESULTS)
         carried = batch.selectExpr("*", f"struct({kept}) AS _kept")
         inputs = scoring_inputs(carried, self.vocabulary, history, row_id)
         return self.predict(vectorise(inputs, self.features, ["_kept"])).selectExpr(
@@ -93,9 +93,7 @@ class ModelBundle:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
         """Load the newest complete bundle from its files alone."""
-        version = _versions(spark, folder).current()
-        if version is None:
-            raise NotSavedError(f"There is no model metadata in {folder}; train a model first.")
+        version = saved_version(spark, folder)
         metadata = version.details
         models = [f"{version.path}/models/{k}" for k in range(1, metadata["n_models"] + 1)]
         vocabulary = f"{version.path}/vocabulary"
@@ -115,5 +113,13 @@ class ModelBundle:
         return _versions(spark, folder).current() is not None
 
 
+def saved_version(spark: SparkSession, folder: str) -> Version:
+    """Where the newest complete bundle lies, and its metadata."""
+    version = _versions(spark, folder).current()
+    if version is None:
+        raise NotSavedError(f"There is no model metadata in {folder}; train a model first.")
+    return version
+
+
 def _versions(spark: SparkSession, folder: str) -> VersionedFolder:
     return VersionedFolder(spark, folder, marker="metadata.json")

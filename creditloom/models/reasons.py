@@ -8,6 +8,7 @@ all who reach it, so they are worked out once per leaf and joined to the applica
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.models.boosting import leaves_reached
 from creditloom.models.bundle import ModelBundle
@@ -15,27 +16,26 @@ from creditloom.operators.frames import summarise, union_labelled
 from creditloom.operators.joins import SALT, salt
 from creditloom.sources.scratch import cut_lineage
 
+# About 200 MB. Five models of 2,000 trees with 64 leaves have 4.5 million steps at most.
+MAX_BROADCAST_STEPS = 5_000_000
+
 
 def feature_contributions(
     bundle: ModelBundle, nodes: DataFrame, vectors: DataFrame, row_id: Sequence[str]
 ) -> DataFrame:
     """Per row and ``feature_index`` on its paths, the ``contribution`` to its probability.
 
-    ``nodes`` holds the ``tree_nodes`` of all models, with their ``fold`` from 1. A row's
-    contributions add up to its probability less ``base_probability``, which the ensemble would
-    give without looking at any feature.
+    ``nodes`` holds the ``tree_nodes`` of all models, with their ``fold`` from 1, and ``row_id``
+    must be unique. A row's contributions add up to its probability less ``base_probability``,
+    which the ensemble would give without looking at any feature.
     """
     by_fold = {k: leaves_reached(m, vectors, row_id) for k, m in enumerate(bundle.models, 1)}
-    # A popular leaf is a hot key, so its path is looked up once per salt.
     visits = union_labelled(by_fold, "fold").selectExpr(
-        *row_id, salt(row_id), "fold", "posexplode(leaves) AS (tree, leaf)"
+        *row_id, "fold", "posexplode_outer(leaves) AS (tree, leaf)"
     )
-    leaf = ["fold", "tree", "leaf"]
-    # The hints keep Spark, which underrates exploded rows, from broadcasting the visits.
-    per_leaf = cut_lineage(_leaf_paths(nodes)).hint("shuffle_hash")
-    paths = visits.select(*leaf, SALT).distinct().join(per_leaf, leaf).hint("merge")
+    steps = _with_paths(visits, cut_lineage(_leaf_paths(nodes)), row_id)
     moves = summarise(
-        visits.join(paths, [*leaf, SALT]).selectExpr(*row_id, "fold", "inline(path)"),
+        steps.selectExpr(*row_id, "fold", "inline(path)"),
         [*row_id, "fold", "feature_index"],
         {"move": "sum(move)"},
     )
@@ -61,6 +61,18 @@ def feature_contributions(
     )
 
 
+def _with_paths(visits: DataFrame, paths: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """The leaves are broadcast, so a row's visits are summed per feature before any shuffle."""
+    leaf = ["fold", "tree", "leaf"]
+    if paths.selectExpr("sum(size(path))").first()[0] <= MAX_BROADCAST_STEPS:
+        return visits.join(F.broadcast(paths), leaf)
+    # A popular leaf is a hot key, so its path is looked up once per salt. The hints keep Spark,
+    # which underrates exploded rows, from broadcasting the visits.
+    salted = visits.selectExpr("*", salt(row_id))
+    by_salt = salted.select(*leaf, SALT).distinct().join(paths.hint("shuffle_hash"), leaf)
+    return salted.join(by_salt.hint("merge"), [*leaf, SALT])
+
+
 def _probability(margin: str) -> str:
     return f"(1 / (1 + exp(-2 * {margin})))"
 

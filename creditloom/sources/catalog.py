@@ -1,19 +1,35 @@
 """Finding and opening the source tables in an input folder."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.errors import InputError
+from creditloom.functions.sql import aliased, quoted
 from creditloom.parallel import for_each
 from creditloom.sources import csv, files
 from creditloom.sources.schemas import SCHEMAS
-from creditloom.sources.scratch import scratch_folder
+from creditloom.sources.scratch import cut_lineage, scratch_folder
 from creditloom.sources.tables import Table
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 _SUFFIXES = (".parquet", "", *_CSV_SUFFIXES)
 
+RECORD, AS_SENT = "_record", "_as_sent"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Typed applicants, each with its place in ``RECORD`` and the sender's own row in ``AS_SENT``.
+
+    The place is unique and sorts as the input does. In a CSV batch the sender's row is the text
+    of the fields, under the header's spelling and in its order.
+    """
+
+    rows: DataFrame
+    is_csv: bool
+
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> DataFrame:
     """Return the rows, or stop with an error that names every absent column."""
@@ -24,13 +40,15 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> Data
     return rows
 
 
-def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_source(
+    spark: SparkSession, path: str, name: str, line_breaks: bool | None = None
+) -> DataFrame:
     """Read the source table ``name`` from a path, and check that it has the required columns."""
     schema = SCHEMAS[name]
     if path.lower().endswith(".parquet"):
         rows = spark.read.parquet(path)
     elif _is_csv(path):
-        rows = csv.read_csv_export(spark, path, schema)
+        rows = csv.read_csv_export(spark, path, schema, line_breaks)
         if name in ("application_train", "application_test"):
             # Extra columns of an application become features, so their type matters.
             rows = csv.infer_numbers(rows, [c for c in rows.columns if c not in schema.types])
@@ -45,13 +63,23 @@ def open_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return Table(spark, scratch_folder(spark, name)).replace(rows) if _is_csv(path) else rows
 
 
-def open_batch(spark: SparkSession, location: str) -> DataFrame:
-    """New applicants: one CSV or Parquet file, or the ``application_test`` of a folder."""
+def open_batch(spark: SparkSession, location: str) -> Batch:
+    """New applicants: a CSV or Parquet file or folder, or the ``application_test`` of a folder."""
+    name, schema = "application_test", SCHEMAS["application_test"]
     if not location.lower().endswith((".parquet", *_CSV_SUFFIXES)):
-        return Sources(spark, location)["application_test"]
+        location = Sources(spark, location).path(name)
     if not files.exists(spark, location):
         raise InputError(f"The batch {location} is missing.")
-    return open_table(spark, location, "application_test")
+    place = f"{csv.FILE_ORDER} AS {RECORD}"
+    if not _is_csv(location):
+        rows = cut_lineage(read_source(spark, location, name).selectExpr("*", place))
+        return Batch(rows.selectExpr("*", f"struct(* EXCEPT ({RECORD})) AS {AS_SENT}"), False)
+    export = csv.CsvExport(spark, location)
+    fields = ", ".join(aliased({spelled: quoted(spelled.lower()) for spelled in export.header}))
+    columns = [*export.typed_columns(schema), place, f"struct({fields}) AS {AS_SENT}"]
+    rows = require_columns(export.texts().selectExpr(*columns), schema.required, location)
+    extra = [column for column in map(str.lower, export.header) if column not in schema.types]
+    return Batch(csv.infer_numbers(cut_lineage(rows), extra), True)
 
 
 def _is_csv(path: str) -> bool:

@@ -8,13 +8,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from creditloom.errors import InputError
 from creditloom.functions import csv_text
-from creditloom.functions.sql import aliased, literal, quoted
+from creditloom.functions.sql import aliased, literal, literals, quoted
 from creditloom.sources.schemas import TableSchema
 
 _DIALECT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A row's place among files that are read in name order, also when a file is read in splits.
+FILE_ORDER = (
+    "struct(_metadata.file_path AS file, _metadata.file_block_start AS split,"
+    " monotonically_increasing_id() AS line)"
+)
+
 # What stands in for the two bookkeeping columns when an export does not carry them. The ids rise
-# with a row's place in its file, also when the file is read in several splits.
+# with a row's place in its file.
 _BOOKKEEPING = {
     "row_seq": "monotonically_increasing_id()",
     "loaded_at": "_metadata.file_modification_time",
@@ -42,31 +48,63 @@ def read_written_csv(spark: SparkSession, paths: Sequence[str], schema: StructTy
     )
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
-    """Read a source export, a file or a folder of files, into the declared types.
+class CsvExport:
+    """A file, or a folder of files, with the same header.
+
+    Spark cannot split a file whose values hold line breaks. A quick parallel scan finds the files
+    with an open quote at the end of a line, and only those are read by one task each. A caller who
+    knows whether there are such ``line_breaks`` can say so, and spare that scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, line_breaks: bool | None = None):
+        self._spark, self._path, self._line_breaks = spark, path, line_breaks
+        self.header, self._line_end = _read_header(spark, path)
+        self._names = [name.lower() for name in self.header]
+
+    def texts(self) -> DataFrame:
+        """Every field as it is written, under its lower-cased name, and Spark's ``_metadata``."""
+        if self._line_breaks is not None:
+            return self._parse(self._line_breaks)
+        lines = self._spark.read.text(self._path, lineSep=self._line_end)
+        broken = lines.where(csv_text.has_unclosed_quote("value")).select("_metadata.file_path")
+        paths = [row.file_path for row in broken.distinct().collect()]
+        if not paths:
+            return self._parse(False)
+        # Spark applies a condition on the path when it lists the files.
+        whole = f"_metadata.file_path IN ({literals(paths)})"
+        return self._parse(False).where(f"NOT {whole}").union(self._parse(True).where(whole))
+
+    def typed_columns(self, schema: TableSchema) -> list[str]:
+        """The expressions that make the columns of ``read_csv_export`` from the ``texts``."""
+        columns = {}
+        for name, sql_type in {**schema.types, **_undeclared(self._names, schema.types)}.items():
+            if name in self._names:
+                columns[name] = _typed_value(name, sql_type, self._path)
+            elif name in _BOOKKEEPING:
+                columns[name] = _BOOKKEEPING[name]
+        return aliased(columns)
+
+    def _parse(self, line_breaks: bool) -> DataFrame:
+        as_text = StructType([StructField(name, StringType()) for name in self._names])
+        return (
+            self._spark.read.schema(as_text)
+            .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, lineSep=self._line_end)
+            .csv(self._path, multiLine=line_breaks)
+            .select("*", "_metadata")
+        )
+
+
+def read_csv_export(
+    spark: SparkSession, path: str, schema: TableSchema, line_breaks: bool | None = None
+) -> DataFrame:
+    """Read a ``CsvExport`` into the declared types.
 
     Columns are found by header name, in any order and case. The usual spellings of a missing
     value become null, and an unreadable value fails the job with its column and text. Columns
     that are not declared pass through as text.
-
-    Spark cannot split a file whose values hold line breaks. So a quick parallel scan looks for a
-    line with an open quote, and only an export that has one is read with a task per file.
     """
-    header, line_end = _read_header(spark, path)
-    lines = spark.read.text(path, lineSep=line_end)
-    has_line_breaks = lines.where(csv_text.has_unclosed_quote("value")).count() > 0
-    texts = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
-        .options(**_DIALECT, mode="FAILFAST", enforceSchema=False, lineSep=line_end)
-        .csv(path, multiLine=has_line_breaks)
-    )
-    columns = {}
-    for name, sql_type in {**schema.types, **_undeclared(header, schema.types)}.items():
-        if name in header:
-            columns[name] = _typed_value(name, sql_type, path)
-        elif name in _BOOKKEEPING:
-            columns[name] = _BOOKKEEPING[name]
-    return texts.selectExpr(*aliased(columns))
+    export = CsvExport(spark, path, line_breaks)
+    return export.texts().selectExpr(*export.typed_columns(schema))
 
 
 def infer_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,12 +119,12 @@ def infer_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The lower-cased column names and the line ending that the export uses."""
+    """The column names as spelled, and the line ending that the export uses."""
     first = spark.read.text(path, lineSep="\n").first()
     if first is None:
         raise InputError(f"{path} has no header.")
-    names = [name.lower() for name in next(csv.reader([first.value]))]
-    if len(set(names)) < len(names):
+    names = next(csv.reader([first.value]))
+    if len({name.lower() for name in names}) < len(names):
         raise InputError(f"The header of {path} names a column twice.")
     return names, "\r\n" if first.value.endswith("\r") else "\n"
 

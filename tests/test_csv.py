@@ -1,6 +1,7 @@
 """Reading CSV exports. All texts here are made up for the tests, the broken ones on purpose."""
 
 import gzip
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -48,12 +49,30 @@ def test_an_export_without_row_numbers_gets_them_in_file_order(spark, tmp_path,
     assert [row.sk_id_prev for row in sorted(loaded.collect())] == list(range(3000))
 
 
+def test_only_a_file_with_line_breaks_is_read_by_one_task(spark, tmp_path, configure):
+    export = tmp_path / "bureau_balance.csv"
+    export.mkdir()
+    (export / "large.csv").write_text(STATUS_HEADER + "1,-1,C\n" * 5000)
+    (export / "with [line] breaks.csv").write_text(STATUS_HEADER + '2,-2,"a\nb"\n' * 1000)
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    loaded = read_source(spark, str(export), "bureau_balance")
+    tasks = loaded.selectExpr("sk_id_bureau", "spark_partition_id()").distinct()
+    n_tasks = dict(tasks.groupBy("sk_id_bureau").count().collect())
+    assert n_tasks[1] > 4 and n_tasks[2] == 1
+    assert Counter(loaded.collect()) == {(1, -1, "C"): 5000, (2, -2, "a\nb"): 1000}
+    totals = [
+        load_exports(spark, str(tmp_path), str(tmp_path / "out"), ["bureau_balance"], line_breaks)
+        for line_breaks in (None, True)
+    ]
+    assert_same_rows(*totals)
+
+
 def test_extra_application_columns_are_typed_by_their_values(spark, tmp_path):
     known = ",".join(REQUIRED_FORM_COLUMNS)
     text = f"{known},visits,channel\n{'1,' * 10}2.5,web\n{'2,' * 10}NA,7\n"
     (tmp_path / "today.csv.gz").write_bytes(gzip.compress(text.encode()))
     batch = open_batch(spark, str(tmp_path / "today.csv.gz"))
-    assert batch.dtypes[-2:] == [("visits", "double"), ("channel", "string")]
+    assert batch.rows.dtypes[10:12] == [("visits", "double"), ("channel", "string")]
 
 
 @pytest.mark.parametrize(
