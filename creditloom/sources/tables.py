@@ -5,12 +5,16 @@ appending and upserting all come down to writing one more sub-folder and a new l
 """
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditloom.errors import NotSavedError
+from creditloom.functions.sql import literal, literals
+from creditloom.operators.ordering import first_row
 from creditloom.sources import csv, files
 from creditloom.sources.versions import VersionedFolder
 
@@ -19,6 +23,13 @@ log = logging.getLogger(__name__)
 # Beyond this many parts, the newest and smallest ones are merged to keep reading cheap.
 MAX_PARTS = 16
 
+# A bucketed table keeps each part in buckets of at most about this size.
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 16
+
+_BUCKET = "_bucket"
+_PART_IN_PATH = literal(rf"/(\d+)/({_BUCKET}=\d+/)?[^/]+$")
+
 _WRITERS = {
     "parquet": lambda rows, path: rows.write.parquet(path),
     "csv": csv.write_csv,
@@ -46,10 +57,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        current = self._versions.current()
-        if current is None:
-            raise NotSavedError(f"There is no finished table in {self.folder}.")
-        return self._combine(current.details, current.details["parts"])
+        details = self._details()
+        return self._combine(details, details["parts"])
+
+    def last_batch_id(self) -> int | None:
+        """The id under which the newest rows were appended."""
+        return self._details()["batch_id"]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read from the written files."""
@@ -66,6 +79,12 @@ class Table:
         if len(details["parts"]) > MAX_PARTS:
             self._merge_newest(details)
 
+    def _details(self) -> dict:
+        current = self._versions.current()
+        if current is None:
+            raise NotSavedError(f"There is no finished table in {self.folder}.")
+        return current.details
+
     def _merge_newest(self, details: dict) -> None:
         """Merge from the oldest part that all later ones outweigh, so large parts rarely move."""
         parts = details["parts"]
@@ -95,15 +114,17 @@ class Table:
         schema = StructType.fromJson(details["schema"])
         paths = [f"{self.folder}/{part}" for part in parts]
         if details["format"] == "parquet":
-            return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         return csv.read_written_csv(self.spark, paths, schema)
 
 
 class KeyedTable(Table):
-    """A Parquet table with one row per key, where an upsert writes only the changed rows."""
+    """A table with one row per key, where an upsert writes only the changed rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], file_format: str = "parquet"
+    ):
+        super().__init__(spark, folder, file_format)
         self.key = list(key)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -111,21 +132,89 @@ class KeyedTable(Table):
         self.append(changes, batch_id)
 
     def _combine(self, details: dict, parts: Sequence[str]) -> DataFrame:
-        """The newest row of every key. The oldest part, usually the bulk, is only filtered."""
-        bulk = self._scan(details, parts[:1])
+        return self._newest_rows(parts, partial(self._scan, details))
+
+    def _newest_rows(
+        self,
+        parts: Sequence[str],
+        scan: Callable[[Sequence[str]], DataFrame],
+        choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The newest row of every chosen key. The oldest part, usually the bulk, is not sorted."""
+        bulk = choose(scan(parts[:1]))
         if len(parts) == 1:
             return bulk
-        changes = self._scan(details, parts[1:])
+        part = f"int(regexp_extract(_metadata.file_path, {_PART_IN_PATH})) AS _part"
+        changes = choose(scan(parts[1:]).selectExpr("*", part))
         unchanged = bulk.join(changes.select(*self.key), self.key, "left_anti")
         if len(parts) > 2:
-            newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _part DESC"
-            changes = (
-                changes.selectExpr("*", "int(split_part(_metadata.file_path, '/', -2)) AS _part")
-                .selectExpr("*", f"row_number() OVER ({newest_first}) AS _place")
-                .where("_place = 1")
-                .drop("_part", "_place")
-            )
-        return changes.unionByName(unchanged)
+            changes = first_row(changes, self.key, "_part DESC")
+        return changes.drop("_part").unionByName(unchanged)
+
+
+class BucketedTable(KeyedTable):
+    """A keyed Parquet table in which looking up a few keys reads only a few files.
+
+    A part that comes out large is written once more, into buckets by the hash of the key's first
+    column. Their number is a power of two that follows the part's size.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
+        super().__init__(spark, folder, key)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key column has a value that the same column of ``wanted`` has."""
+        values = wanted.select(self.key[0]).distinct()
+        return self._read_buckets(values, lambda rows: rows.join(values, self.key[0], "left_semi"))
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``look_up`` and some others, for a caller that has a better way to join."""
+        return self._read_buckets(wanted, lambda rows: rows)
+
+    def _read_buckets(
+        self, wanted: DataFrame, choose: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        details = self._details()
+        sizes = {part: self._n_buckets(part) for part in details["parts"]}
+        finest, needed = self._bucket(max(sizes.values())), [0]
+        if max(sizes.values()) > 1:
+            needed = [row[0] for row in wanted.selectExpr(finest).distinct().collect()] or needed
+        folders = {part: self._folders(part, size, needed) for part, size in sizes.items()}
+        reader = self.spark.read.schema(StructType.fromJson(details["schema"]))
+
+        def scan(parts: Sequence[str]) -> DataFrame:
+            rows = reader.parquet(*(folder for part in parts for folder in folders[part]))
+            return rows.where(f"{finest} IN ({literals(needed)})")
+
+        parts = [part for part in details["parts"] if folders[part]]
+        return self._newest_rows(parts, scan, choose) if parts else self.read().limit(0)
+
+    def _folders(self, part: str, n_buckets: int, needed: Sequence[int]) -> list[str]:
+        path = f"{self.folder}/{part}"
+        if n_buckets == 1:
+            return [path]
+        names = {f"{_BUCKET}={bucket % n_buckets}" for bucket in needed}
+        return [f"{path}/{name}" for name in files.list_names(self.spark, path) if name in names]
+
+    def _n_buckets(self, part: str) -> int:
+        return self._versions.details(part).get("n_buckets", 1)
+
+    def _bucket(self, n_buckets: int) -> str:
+        return f"pmod(xxhash64(string({self.key[0]})), {n_buckets})"
+
+    def _write(self, rows: DataFrame, after: Sequence[str], batch_id: int | None = None) -> dict:
+        details = super()._write(rows, after, batch_id)
+        draft = details["parts"][-1]
+        size = files.size(self.spark, f"{self.folder}/{draft}")
+        if size <= BUCKET_BYTES:
+            return details
+        n_buckets = min(2 ** math.ceil(math.log2(size / BUCKET_BYTES)), MAX_BUCKETS)
+        bucket, path = f"{self._bucket(n_buckets)} AS {_BUCKET}", self._versions.next_path()
+        dealt = self._scan(details, [draft]).selectExpr("*", bucket).hint("rebalance", _BUCKET)
+        dealt.write.partitionBy(_BUCKET).parquet(path)
+        details = {**details, "parts": [*after, path.rpartition("/")[2]], "n_buckets": n_buckets}
+        self._versions.finish(path, details)
+        return details
 
 
 def write_report(report: DataFrame, folder: str) -> DataFrame:

@@ -47,6 +47,10 @@ class VersionedFolder:
                 return Version(self._path(number), files.read_json(self.spark, marker))
         return None
 
+    def details(self, name: str) -> dict[str, Any]:
+        """The marker of the finished version in the sub-folder of this name."""
+        return files.read_json(self.spark, f"{self.folder}/{name}/{self._marker}")
+
     def _candidates(self) -> list[int]:
         """Numbers that may be the newest. A running stream knows, and need not list thousands."""
         own = self._last_written

@@ -1,7 +1,5 @@
 """History features that follow streams of payments and of monthly status reports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import bureau
@@ -13,8 +11,8 @@ from creditloom.operators.horizons import Statistic, aggregates, over
 from creditloom.operators.joins import recompute_keys
 from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import CLIENT, CREDIT
-from creditloom.sources.scratch import cut_lineage
-from creditloom.sources.tables import KeyedTable
+from creditloom.sources.scratch import cut_lineage, scratch_folder
+from creditloom.sources.tables import BucketedTable, KeyedTable
 from creditloom.streaming.job import StreamingJob
 
 
@@ -50,7 +48,7 @@ class RecentPayments(StreamingJob):
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        self._clients = KeyedTable(spark, f"{output_dir}/recent_payments", [CLIENT])
+        self._clients = BucketedTable(spark, f"{output_dir}/recent_payments", [CLIENT])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed.selectExpr(CLIENT, "row_seq", "days_instalment", f"{DELAY} AS delay")
@@ -58,7 +56,7 @@ class RecentPayments(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         candidates, seen = batch, batch.selectExpr(CLIENT, "1L AS n_seen")
         if self._clients.exists():
-            known = self._clients.read().join(batch.select(CLIENT).distinct(), CLIENT, "left_semi")
+            known = self._clients.look_up(batch)
             candidates = known.selectExpr(CLIENT, "inline(latest)").unionByName(candidates)
             seen = known.select(CLIENT, "n_seen").unionByName(seen)
         features = summarise(
@@ -81,15 +79,19 @@ class OutsideArrears(StreamingJob):
     """Each client's arrears at other lenders over the last 3, 6 and 12 months.
 
     The stream keeps running tallies per credit. Clients come in only afterwards, from the fixed
-    ``bureau`` table, and only the owners of changed credits are worked out again.
+    ``bureau`` table, and only the owners of changed credits are worked out again. Ownership is
+    laid out both by credit and by client, so a small micro-batch reads little of it.
     """
 
     source = "bureau_balance"
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        self._owners = cut_lineage(bureau.credit_owners(Sources(spark, input_dir)["bureau"]))
-        self._credits = KeyedTable(spark, f"{output_dir}/credit_tallies", bureau.TALLY_KEY)
+        self._owners = BucketedTable(spark, scratch_folder(spark, "owners"), [CREDIT, CLIENT])
+        self._owned = BucketedTable(spark, scratch_folder(spark, "owned"), [CLIENT, CREDIT])
+        pairs = bureau.credit_owners(Sources(spark, input_dir)["bureau"])
+        self._owned.replace(self._owners.replace(pairs))
+        self._credits = BucketedTable(spark, f"{output_dir}/credit_tallies", bureau.TALLY_KEY)
         self._clients = KeyedTable(spark, f"{output_dir}/outside_arrears", [CLIENT])
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -98,9 +100,12 @@ class OutsideArrears(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changed = cut_lineage(batch)
         self._credits.upsert(changed)
-        touched = self._owners.join(changed, CREDIT, "left_semi")
-        per_client = partial(bureau.arrears_by_client, self._credits.read())
-        self._clients.upsert(recompute_keys(self._owners, touched, CLIENT, per_client))
+        touched = self._owners.look_up(changed)
+        owned = self._owned.around(touched)
+        self._clients.upsert(recompute_keys(owned, touched, CLIENT, self._arrears))
 
     def read(self) -> DataFrame:
         return self._clients.read()
+
+    def _arrears(self, owned: DataFrame) -> DataFrame:
+        return bureau.arrears_by_client(self._credits.look_up(owned), owned)

@@ -94,17 +94,20 @@ class StreamingJob(ABC):
         return reader.parquet(f"{self.input_dir}/{{{self.source}.parquet}}")
 
 
+def batch_partitions(spark: SparkSession) -> int:
+    """One per core or more: state keeps its partitions for life, and a cluster may yet grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply settings that the session leaves open, just while a query starts and copies them."""
-    # State keeps its partitions for life, and a cluster may have few executors at the start.
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if on_one_machine(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
     defaults = {
         f"{_STATE}.providerClass": _ROCKSDB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.shuffle.partitions": str(batch_partitions(spark)),
     }
     left_open = [name for name in defaults if spark.conf.get(name, None) is None]
     try:

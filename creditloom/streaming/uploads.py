@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.frames import summarise, use_all_cores
+from creditloom.operators.frames import summarise
 from creditloom.operators.ordering import first_row
 from creditloom.parallel import concurrently
 from creditloom.sources.scratch import cut_lineage
-from creditloom.sources.tables import KeyedTable, Table
+from creditloom.sources.tables import BucketedTable, Table
 from creditloom.sources.uploads import ACCEPTED, REJECTED, judge_uploads, upload_records
-from creditloom.streaming.job import StreamingJob
+from creditloom.streaming.job import StreamingJob, batch_partitions
 
 # Equal name and text make the same file. Hashing each part first keeps null apart from empty.
 _FILE_KEY = "sha2(concat_ws(':', sha2(file_name, 256), sha2(csv_text, 256)), 256)"
@@ -26,7 +26,7 @@ class UploadIntake(StreamingJob):
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
         super().__init__(spark, input_dir, output_dir)
-        self.files = KeyedTable(spark, f"{output_dir}/files", ["file_key"])
+        self.files = BucketedTable(spark, f"{output_dir}/files", ["file_key"])
         self.applicants = Table(spark, f"{output_dir}/applicants")
         self.quarantine = Table(spark, f"{output_dir}/quarantine")
 
@@ -39,12 +39,13 @@ class UploadIntake(StreamingJob):
         )
         new = first_row(batch, ["file_key"], "upload_id")
         if self.files.exists():
-            keys = batch.select("file_key").distinct()
-            known = cut_lineage(self.files.read().join(keys, "file_key", "left_semi"))
+            known = cut_lineage(self.files.look_up(batch))
             new = new.join(known, "file_key", "left_anti")
             sightings = sightings.unionByName(known, allowMissingColumns=True)
 
-        judged = cut_lineage(judge_uploads(use_all_cores(cut_lineage(new))))
+        # Judging costs far more than the bytes suggest, so the files are dealt to all cores.
+        dealt = new.repartition(batch_partitions(self.spark), "file_key")
+        judged = cut_lineage(judge_uploads(dealt))
         records = upload_records(judged.where(ACCEPTED), "file_key")
         concurrently(
             self.spark,

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from creditloom.errors import InputError
 from creditloom.plans import history_sql, streams, streams_sql
+from creditloom.sources import tables
 from creditloom.streaming.applications import DailyDecisions
 from creditloom.streaming.history import InstallmentLedger, OutsideArrears, RecentPayments
 from creditloom.streaming.job import StreamingJob
@@ -26,6 +27,12 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def small_buckets(monkeypatch):
+    """Lay the small stored tables out as large ones are."""
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 8000)
+
+
 def deliver_roughly(spark, job: type[StreamingJob], feed: pa.Table, folder: Path) -> StreamingJob:
     """Deliver a feed in three files, the last one backdated.
 

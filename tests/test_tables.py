@@ -12,7 +12,7 @@ from creditloom.operators.frames import small_frame
 from creditloom.sources import tables
 from creditloom.sources.catalog import Sources
 from creditloom.sources.scratch import shared_folder
-from creditloom.sources.tables import FORMATS, KeyedTable, Table
+from creditloom.sources.tables import FORMATS, BucketedTable, KeyedTable, Table
 from tests.support import assert_same_rows, day
 
 
@@ -74,6 +74,23 @@ def test_merging_small_parts_leaves_the_bulk_alone(spark, tmp_path, monkeypatch)
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
 
 
+def test_looking_up_a_few_keys_reads_a_few_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 30_000)
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table, expected = BucketedTable(spark, str(tmp_path), ["id"]), {}
+    wanted = small_frame(spark, [(0,), (0,), (7,), (10,), (-1,)], "id int")
+    for batch_id, step in enumerate((1, 5, 7000, 7)):
+        table.upsert(spark.range(0, 100_000, step).selectExpr("*", f"{step} AS value"), batch_id)
+        expected |= dict.fromkeys(range(0, 100_000, step), step)
+        found = table.look_up(wanted)
+        assert sorted(found.collect()) == [(key, expected[key]) for key in (0, 7, 10)]
+        around = table.around(wanted).collect()
+        assert set(found.collect()) < set(around) < expected.items() and len(around) < 30_000
+        assert len(found.inputFiles()) < 0.6 * len(table.read().inputFiles())
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert table.look_up(wanted.limit(0)).collect() == []
+
+
 def test_the_store_gives_null_features_for_an_absent_table_only(spark, small_dir, tmp_path):
     built = summarise_history(Sources(spark, small_dir))
     store = FeatureStore(spark, str(tmp_path), "csv.gz")
