@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.errors import NotSavedError
 from creditloom.features.assembly import baseline_inputs
 from creditloom.functions.sql import literal
 from creditloom.jobs.installments import saved_or_fresh_features
@@ -24,16 +25,13 @@ from creditloom.operators.sampling import split_balance
 from creditloom.parallel import concurrently
 from creditloom.sources.catalog import Sources
 from creditloom.sources.schemas import CLIENT, LABEL
-from creditloom.sources.tables import write_report
+from creditloom.sources.tables import Table, write_report
 from creditloom.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 TOP_FEATURES = 15
 
-# A tree keeps a histogram bin per level of an unordered feature, which limits their number.
-MAX_LEVELS = 1024
-
 
 @dataclass(frozen=True)
 class Baseline:
@@ -46,14 +44,18 @@ class Baseline:
     output_dir: str
 
     def evaluate(self) -> DataFrame:
-        """Write the holdout metrics; return every application with its split and those metrics.
+        """Write the splits and holdout metrics; return every application with both.
 
         Only holdout rows get a probability.
         """
         scored = with_probability(self.fit.model, self.examples, "risk").selectExpr(
             CLIENT, LABEL, "split", f"IF({HOLDOUT}, risk, NULL) AS probability"
         )
-        quality = ranking_quality(scored.where(HOLDOUT), "probability")
+        scored = Table(scored.sparkSession, f"{self.output_dir}/scored").replace(scored)
+        write_report(split_balance(scored), f"{self.output_dir}/split_balance")
+        quality = ranking_quality(scored.where(HOLDOUT), "probability").selectExpr(
+            "*", f"{self.fit.best_round} AS best_round"
+        )
         metrics = write_report(quality, f"{self.output_dir}/holdout_metrics").first()
         log.info("Holdout AUC %s, average precision %s", metrics.auc, metrics.average_precision)
         return scored.selectExpr(
@@ -71,25 +73,31 @@ class Baseline:
             "importance_rank",
             f"importance_rank <= {TOP_FEATURES} AS in_top_{TOP_FEATURES}",
         )
+        leading = ranking.where(f"in_top_{TOP_FEATURES}").drop(f"in_top_{TOP_FEATURES}")
         listed = ranking.select("feature", "importance")
-        written = write_report(listed, f"{self.output_dir}/feature_importance")
-        write_report(written.limit(TOP_FEATURES), f"{self.output_dir}/top_features")
+        write_report(listed, f"{self.output_dir}/feature_importance")
+        write_report(leading, f"{self.output_dir}/top_features")
         return ranking
 
     def learning_curve(self) -> DataFrame:
-        """The AUC on both splits after each round up to the stop, and which round was kept."""
-        train_aucs = auc_by_round(self.fit.grown, self.examples.where(TRAIN))
+        """Write both splits' AUC after each round up to the stop, and which round was kept."""
+        train_aucs = [
+            auc
+            for block in self.settings.blocks(range(len(self.fit.holdout_aucs)))
+            for auc in auc_by_round(self.fit.grown, self.examples.where(TRAIN), block)
+        ]
         limits = (self.settings.max_rounds, self.settings.patience)
         rows = (
             (round_no, *aucs, round_no == self.fit.best_round, *limits)
             for round_no, aucs in enumerate(zip(train_aucs, self.fit.holdout_aucs), 1)
         )
-        return small_frame(
+        curve = small_frame(
             self.examples.sparkSession,
             rows,
             "round_no int, train_auc double, holdout_auc double, is_best boolean,"
             " max_rounds int, patience int",
         )
+        return write_report(curve, f"{self.output_dir}/learning_curve")
 
 
 def fit_baseline(
@@ -106,14 +114,7 @@ def fit_baseline(
     sources = Sources(spark, input_dir)
     applications = sources["application_train"]
     inputs, levels = baseline_inputs(applications, saved_or_fresh_features(sources, features_dir))
-
-    # MLlib also wants more training rows than levels. Larger categories split by their code.
-    limit = min(MAX_LEVELS, applications.count() // 2)
-    unordered = {name: n for name, n in levels.items() if n < limit}
-    if too_many := sorted(levels.keys() - unordered.keys()):
-        log.warning("Too many levels to split as sets: %s", ", ".join(too_many))
-
-    examples = holdout_examples(applications, inputs, unordered, settings.seed)
+    examples = holdout_examples(applications, inputs, levels, settings.seed)
     fit = fit_on_holdout(examples, settings)
     models = VersionedFolder(spark, f"{output_dir}/model")
     path = models.next_path()
@@ -129,12 +130,60 @@ def train_baseline(
     settings: BoostingSettings = BASELINE_MODEL,
     features_dir: str | None = None,
 ) -> DataFrame:
-    """Train the baseline model and write its metrics, split sizes and feature gains."""
+    """Train the baseline model and write its metrics, AUC per round and feature gains."""
     baseline = fit_baseline(spark, input_dir, output_dir, settings, features_dir)
     evaluated, *_ = concurrently(
-        spark,
-        baseline.evaluate,
-        baseline.rank_features,
-        lambda: write_report(split_balance(baseline.examples), f"{output_dir}/split_balance"),
+        spark, baseline.evaluate, baseline.rank_features, baseline.learning_curve
     )
+    finished = VersionedFolder(spark, f"{output_dir}/finished")
+    finished.finish(finished.next_path(), {"model": _version_of(baseline.model_path)})
     return evaluated
+
+
+class BaselineRun:
+    """What ``train_baseline`` left in a folder. Reading it fits nothing."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def is_finished(self) -> bool:
+        """Whether all reports of the folder's newest model have been written."""
+        model, finished = (
+            VersionedFolder(self.spark, f"{self.folder}/{name}").current()
+            for name in ("model", "finished")
+        )
+        return bool(model and finished) and finished.details["model"] == _version_of(model.path)
+
+    def read(self, name: str) -> DataFrame:
+        """One of the run's tables; ``scored`` has every application's split and probability."""
+        if not self.is_finished():
+            raise NotSavedError(f"There is no finished baseline run in {self.folder}.")
+        return Table(self.spark, f"{self.folder}/{name}").read()
+
+    def report(self) -> DataFrame:
+        """The run in one row: its splits, AUC per round, holdout metrics and leading features."""
+        splits = {row.split: row.asDict() for row in self.read("split_balance").collect()}
+        sides = [splits.get(name, {"split_rows": 0}) for name in ("train", "holdout")]
+        curve = sorted(self.read("learning_curve").collect())
+        metrics = self.read("holdout_metrics").first()
+        row = (
+            *(side["split_rows"] for side in sides),
+            *(side.get("split_default_rate") for side in sides),
+            *(self.read("feature_importance").count(), curve[0].max_rounds, curve[0].patience),
+            *([point[name] for point in curve] for name in ("train_auc", "holdout_auc")),
+            *(metrics.best_round, metrics.auc, metrics.average_precision),
+            [row.feature for row in self.read("top_features").sort("importance_rank").collect()],
+        )
+        return small_frame(
+            self.spark,
+            [row],
+            "n_train bigint, n_holdout bigint, train_default_rate double,"
+            " holdout_default_rate double, n_features int, max_rounds int, patience int,"
+            " train_auc array<double>, holdout_auc array<double>, best_round int, roc_auc double,"
+            " average_precision double, top_features array<string>",
+        )
+
+
+def _version_of(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -16,10 +16,11 @@ from creditloom.models import importance
 from creditloom.models.boosting import (
     RISK_MODEL,
     BoostingSettings,
+    Fit,
     fit_boosted_trees,
     with_probability,
 )
-from creditloom.models.bundle import ModelBundle
+from creditloom.models.bundle import ModelBundle, saved_version
 from creditloom.models.vectors import VECTOR, in_fixed_order, vector_features, vectorise
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions, cost_curve, least_loss
 from creditloom.operators.encoding import Vocabulary, learn_categories
@@ -117,13 +118,20 @@ class TrainingRun:
         self._examples.replace(vectorise(inputs, feature_names(inputs, ["fold"]), keep))
 
     def fit_folds(self, folds: Iterable[int] = FOLDS) -> list[int]:
-        """Fit, side by side, those of the folds that are not saved yet, and return which."""
+        """Fit, side by side, those of the folds that are not saved yet, and return which.
+
+        Where a fold may outgrow its first budget of rounds, one goes ahead and sizes the others'.
+        """
         missing = [fold for fold in folds if self._attempts(fold).current() is None]
         saved = self._examples.read()
         # Every fold scans the vectors several times, and decoding them costs more than a tree.
         examples = in_fixed_order(saved, saved.count()).persist()
         try:
-            self._fitted |= for_each(self.spark, partial(self._fit_fold, examples), missing)
+            waiting, expected_rounds = missing, None
+            if missing and self.settings.first_budget() < self.settings.max_rounds:
+                pilot, *waiting = missing
+                expected_rounds = len(self._fit_fold(examples, None, pilot).holdout_aucs)
+            for_each(self.spark, partial(self._fit_fold, examples, expected_rounds), waiting)
         finally:
             examples.unpersist()
         return missing
@@ -159,6 +167,10 @@ class TrainingRun:
     def settings(self) -> BoostingSettings:
         return BoostingSettings(**self._manifest["settings"])
 
+    @property
+    def threshold(self) -> float:
+        return saved_version(self.spark, self.bundle_dir).details["threshold"]
+
     @property
     def costs(self) -> CostAssumptions:
         return CostAssumptions(**self._manifest["cost_assumptions"])
@@ -212,9 +224,9 @@ class TrainingRun:
             raise NotSavedError(f"No training run was started in {self.folder}.")
         return files.read_json(self.spark, self._manifest_path)
 
-    def _fit_fold(self, examples: DataFrame, fold: int) -> GBTClassificationModel:
-        held_out = examples.where(f"fold = {fold}")
-        fit = fit_boosted_trees(examples.where(f"fold <> {fold}"), held_out, self.settings)
+    def _fit_fold(self, examples: DataFrame, expected_rounds: int | None, fold: int) -> Fit:
+        train, held_out = examples.where(f"fold <> {fold}"), examples.where(f"fold = {fold}")
+        fit = fit_boosted_trees(train, held_out, self.settings, expected_rounds)
 
         path = self._attempts(fold).next_path()
         fit.model.save(f"{path}/model")
@@ -222,7 +234,8 @@ class TrainingRun:
         scored.drop(VECTOR).write.parquet(f"{path}/held_out")
         self._attempts(fold).finish(path, {"best_round": fit.best_round, "aucs": fit.holdout_aucs})
         log.info("Fold %d: AUC %s with %d trees", fold, fit.holdout_auc, fit.best_round)
-        return fit.model
+        self._fitted[fold] = fit.model
+        return fit
 
     def _model(self, fold: int) -> GBTClassificationModel:
         if fold in self._fitted:

@@ -1,23 +1,27 @@
 """Gradient-boosted trees that stop when their held-out AUC no longer improves."""
 
+import json
 import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from creditloom.errors import InputError
-from creditloom.models.vectors import VECTOR, most_levels
+from creditloom.functions.sql import literal, once
+from creditloom.models.vectors import VECTOR, unordered_levels
 from creditloom.operators import sampling
-from creditloom.operators.frames import small_frame
 from creditloom.operators.metrics import roc_auc
-from creditloom.sources.schemas import CLIENT, LABEL
+from creditloom.sources.schemas import LABEL
 from creditloom.sources.scratch import shared_folder
 
+# Rounds are judged in blocks as long as the patience, but a shorter block is not worth its job.
+MIN_BLOCK_ROUNDS = 16
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -40,7 +44,17 @@ class BoostingSettings:
 
     def shortened(self) -> "BoostingSettings":
         """The same recipe with fewer and smaller trees, for a run that takes seconds."""
-        return replace(self, max_rounds=10, patience=5, n_leaves=8, n_bins=32)
+        return replace(self, max_rounds=10, patience=5, n_leaves=8)
+
+    def first_budget(self, expected_rounds: int | None = None) -> int:
+        """How many rounds to grow at first; with a margin over the length of a similar run."""
+        wanted = math.ceil(1.25 * expected_rounds) if expected_rounds else 4 * self.patience
+        return min(wanted, self.max_rounds)
+
+    def blocks(self, rounds: range) -> list[range]:
+        """The rounds, counted from 0, in the portions in which they are judged."""
+        size = max(self.patience, MIN_BLOCK_ROUNDS)
+        return [rounds[start : start + size] for start in range(0, len(rounds), size)]
 
 
 RISK_MODEL = BoostingSettings()
@@ -73,12 +87,18 @@ class Fit:
         return self.holdout_aucs[self.best_round - 1]
 
 
-def fit_boosted_trees(train: DataFrame, holdout: DataFrame, settings: BoostingSettings) -> Fit:
+def fit_boosted_trees(
+    train: DataFrame,
+    holdout: DataFrame,
+    settings: BoostingSettings,
+    expected_rounds: int | None = None,
+) -> Fit:
     """Fit on ``train``, stop by the AUC on ``holdout``, and keep the best round.
 
-    Both frames hold the client, the label and the feature vector. MLlib can neither watch AUC nor
-    go on with a fitted model. So a budget of rounds is grown and then judged round by round, and
-    tripled only if the AUC was still improving at its end.
+    Both frames hold the label and the feature vector. MLlib can neither watch AUC nor go on with
+    a fitted model. So a budget of rounds is grown and judged block by block, and tripled only if
+    the AUC was still improving at its end. A larger budget starts with the same trees, which are
+    not judged again. ``expected_rounds`` sizes the first budget and cannot change the result.
     """
     spark = train.sparkSession
     n_repaid, n_defaults = sampling.class_sizes(train)
@@ -92,14 +112,15 @@ def fit_boosted_trees(train: DataFrame, holdout: DataFrame, settings: BoostingSe
 
     # MLlib checkpoints its running predictions every few rounds, provided it has a folder.
     shared_folder(spark)
-    classifier = _classifier(settings, most_levels(train))
-    budget = min(4 * settings.patience, settings.max_rounds)
+    classifier = _classifier(settings, _most_levels(train, n_repaid + n_defaults))
+    budget, aucs = settings.first_budget(expected_rounds), []
     while True:
         grown = classifier.setMaxIter(budget).fit(weighted)
-        aucs = auc_by_round(grown, holdout)
-        best, last = stopping_point(aucs, settings.patience)
-        if last - best == settings.patience or budget == settings.max_rounds:
-            return Fit(_first_trees(spark, grown, best), grown, best, aucs[:last])
+        for block in settings.blocks(range(len(aucs), budget)):
+            aucs += auc_by_round(grown, holdout, block)
+            best, last = stopping_point(aucs, settings.patience)
+            if last - best == settings.patience or last == settings.max_rounds:
+                return Fit(_some_trees(grown, range(best)), grown, best, aucs[:last])
         budget = min(3 * budget, settings.max_rounds)
 
 
@@ -114,21 +135,34 @@ def stopping_point(aucs: Sequence[float | None], patience: int) -> tuple[int, in
     return best, len(aucs)
 
 
-def auc_by_round(model: GBTClassificationModel, rows: DataFrame) -> list[float | None]:
-    """The exact AUC on the rows of the first tree, the first two, and so on, from one scan."""
-    one_row_per_leaf = small_frame(
-        rows.sparkSession, _leaf_values(model), "tree int, leaf int, step double"
-    )
-    # Partitioned before each row fans out over the trees, so the running sum needs no shuffle.
-    leaves = leaves_reached(model, rows, [CLIENT, LABEL]).repartition(CLIENT)
-    margin = f"sum(step) OVER (PARTITION BY {CLIENT} ORDER BY tree)"
+def auc_by_round(
+    model: GBTClassificationModel, rows: DataFrame, rounds: range | None = None
+) -> list[float | None]:
+    """The exact AUC on the rows after each of some consecutive rounds from 0, by default all.
+
+    One scan serves them all. The margins add up inside each row, and are counted per round and
+    value before anything is shuffled.
+    """
+    rounds = rounds or range(model.getNumTrees)
+    if rounds.start:
+        rows = _apply(_some_trees(model, range(rounds.start)), rows, rawPredictionCol="before")
+        rows = rows.withColumn("before", vector_to_array("before")[1])
+    else:
+        rows = rows.selectExpr("*", "0D AS before")
+    block = _some_trees(model, rounds)
+    values = f"from_json({literal(json.dumps(_leaf_values(block)))}, 'array<array<double>>')"
+    running = f"""
+        aggregate(transform(leaves, (leaf, tree) -> {values}[tree][leaf]),
+                  array(before),
+                  (so_far, step) -> array_append(so_far, element_at(so_far, -1) + step),
+                  so_far -> slice(so_far, 2, {len(rounds)}))"""
     margins = (
-        leaves.selectExpr(CLIENT, LABEL, "posexplode(leaves) AS (tree, leaf)")
-        .join(F.broadcast(one_row_per_leaf), ["tree", "leaf"])
-        .selectExpr("tree", LABEL, f"{margin} AS margin")
+        leaves_reached(block, rows, [LABEL, "before"])
+        .selectExpr(LABEL, f"{once(running)} AS margins")
+        .selectExpr(LABEL, "posexplode_outer(margins) AS (tree, margin)")
     )
     aucs = dict(roc_auc(margins, "margin", ["tree"]).select("tree", "auc").collect())
-    return [aucs.get(tree) for tree in range(model.getNumTrees)]
+    return [aucs.get(tree) for tree in range(len(rounds))]
 
 
 def with_probability(model: GBTClassificationModel, rows: DataFrame, name: str) -> DataFrame:
@@ -153,6 +187,15 @@ def _apply(model: GBTClassificationModel, rows: DataFrame, **outputs: str) -> Da
     return model.transform(rows, params).drop("_prediction")
 
 
+def _most_levels(train: DataFrame, n_rows: int) -> int:
+    levels = unordered_levels(train)
+    if too_many := [name for name, n_levels in levels.items() if n_levels > n_rows]:
+        raise InputError(
+            f"The {n_rows} training rows are fewer than the categories of {', '.join(too_many)}."
+        )
+    return max(levels.values(), default=0)
+
+
 def _classifier(settings: BoostingSettings, n_levels: int) -> GBTClassifier:
     return GBTClassifier(
         featuresCol=VECTOR,
@@ -168,25 +211,23 @@ def _classifier(settings: BoostingSettings, n_levels: int) -> GBTClassifier:
     )
 
 
-def _leaf_values(model: GBTClassificationModel) -> list[tuple[int, int, float]]:
-    """(tree, leaf, what it adds to the margin). Python sees leaves only in the printed trees."""
+def _leaf_values(model: GBTClassificationModel) -> list[list[float]]:
+    """Per tree and leaf, what it adds to the margin. Python sees leaves only in printed trees."""
     printed_trees = re.split(r"^ +Tree \d+ ", model.toDebugString, flags=re.MULTILINE)[1:]
     return [
-        (tree, leaf, weight * float(value))
-        for tree, (printed, weight) in enumerate(zip(printed_trees, model.treeWeights, strict=True))
-        for leaf, value in enumerate(re.findall(r"Predict: (\S+)", printed))
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", printed)]
+        for printed, weight in zip(printed_trees, model.treeWeights, strict=True)
     ]
 
 
-def _first_trees(
-    spark: SparkSession, model: GBTClassificationModel, n_trees: int
-) -> GBTClassificationModel:
-    """The model as it was after ``n_trees`` rounds. Only the JVM class can be built from trees."""
-    gateway, whole = spark.sparkContext._gateway, model._java_obj
+def _some_trees(model: GBTClassificationModel, rounds: range) -> GBTClassificationModel:
+    """A model of just the trees of these rounds. Only the JVM class can be built from trees."""
+    gateway, whole = SparkContext._gateway, model._java_obj
     ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, n_trees)
-    gateway.jvm.System.arraycopy(whole.trees(), 0, trees, 0, n_trees)
-    weights = gateway.jvm.java.util.Arrays.copyOf(whole.treeWeights(), n_trees)
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(rounds))
+    gateway.jvm.System.arraycopy(whole.trees(), rounds.start, trees, 0, len(rounds))
+    weights = gateway.new_array(gateway.jvm.double, len(rounds))
+    gateway.jvm.System.arraycopy(whole.treeWeights(), rounds.start, weights, 0, len(rounds))
     return GBTClassificationModel(
         ml.classification.GBTClassificationModel(
             model.uid, trees, weights, model.numFeatures, model.numClasses

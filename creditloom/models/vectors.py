@@ -65,9 +65,9 @@ def vector_features(rows: DataFrame) -> list[str]:
     return [attribute["name"] for attribute in _attributes(rows)]
 
 
-def most_levels(rows: DataFrame) -> int:
-    """The number of levels of the vector's largest unordered feature; 0 without any."""
-    return max(attribute.get("num_vals", 0) for attribute in _attributes(rows))
+def unordered_levels(rows: DataFrame) -> dict[str, int]:
+    """The number of levels of each of the vector's unordered features, missing included."""
+    return {own["name"]: own["num_vals"] for own in _attributes(rows) if "num_vals" in own}
 
 
 def _attributes(rows: DataFrame) -> list[dict]:

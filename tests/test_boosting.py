@@ -9,7 +9,7 @@ import pytest
 from pytest import approx
 
 from creditloom.errors import InputError
-from creditloom.models import experiments, importance
+from creditloom.models import boosting, experiments, importance
 from creditloom.models.boosting import (
     BoostingSettings,
     auc_by_round,
@@ -83,6 +83,7 @@ def test_each_round_is_judged_by_the_trees_so_far(examples, fit):
         margins += weight * np.array([row.prediction for row in predicted.collect()])
         expected.append(pair_wins(labels, margins).mean())
     assert auc_by_round(fit.grown, holdout) == approx(expected)
+    assert auc_by_round(fit.grown, holdout, range(2, 5)) == approx(expected[2:5])
     assert fit.holdout_aucs == approx(expected)
     assert fit.holdout_auc > 0.8
 
@@ -102,6 +103,36 @@ def test_the_budget_grows_while_the_auc_improves(examples):
     assert (fit.best_round, len(fit.holdout_aucs)) == (5, 5)
 
 
+def test_no_round_is_judged_twice_or_past_the_last_block(examples, monkeypatch):
+    judged = []
+
+    def judge(model, rows, rounds):
+        judged.extend(rounds)
+        return [min(round_no, 9) / 10 for round_no in rounds]
+
+    monkeypatch.setattr(boosting, "MIN_BLOCK_ROUNDS", 3)
+    monkeypatch.setattr(boosting, "auc_by_round", judge)
+    settings = replace(SETTINGS, max_rounds=18, patience=2, n_leaves=2)
+    for expected_rounds, n_grown, n_judged in ((None, 18, 14), (12, 15, 12)):
+        judged.clear()
+        fit = fit_boosted_trees(examples, examples, settings, expected_rounds)
+        assert (fit.best_round, len(fit.holdout_aucs), fit.grown.getNumTrees) == (10, 12, n_grown)
+        assert judged == list(range(n_judged))
+
+
+def test_a_larger_budget_starts_with_the_same_trees(examples):
+    sampled = replace(SETTINGS, row_sample=0.7, column_sample=0.5)
+    short, long = (
+        experiments.fit_on_holdout(examples, replace(sampled, max_rounds=n)) for n in (3, 5)
+    )
+    assert short.holdout_aucs == long.holdout_aucs[:3]
+
+
+def test_more_categories_than_rows_are_an_error_that_names_the_column(examples):
+    with pytest.raises(InputError, match="categories of employer"):
+        fit_boosted_trees(examples.limit(6), examples, SETTINGS)
+
+
 def test_the_model_does_not_depend_on_the_layout_of_the_rows(inputs, examples, like_a_cluster):
     moved = inputs.repartition(5).sortWithinPartitions("income")
     again = experiments.holdout_examples(moved, moved, unordered={"employer": 6})

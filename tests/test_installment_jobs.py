@@ -1,14 +1,16 @@
 """The installment export and refresh, and the baseline model that builds on them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pytest import approx
 
-from creditloom.errors import InputError
+from creditloom.errors import InputError, NotSavedError
 from creditloom.features.installments import installment_features
 from creditloom.jobs import installments
-from creditloom.jobs.baseline import fit_baseline
-from creditloom.models.vectors import VECTOR
+from creditloom.jobs.baseline import BaselineRun, fit_baseline
+from creditloom.models.vectors import VECTOR, unordered_levels
 from creditloom.operators import joins
 from creditloom.plans.modelling import SHORT_BASELINE
 from creditloom.sources.catalog import Sources
@@ -92,6 +94,20 @@ def test_the_baseline_splits_categories_as_sets(baseline):
     assert (described["num_attrs"], len(described["attrs"]["nominal"])) == (173, 16)
 
 
+def test_a_category_stays_unordered_however_many_levels_it_has(spark, medium_dir, tmp_path):
+    forms = read_table(medium_dir, "application_train")
+    # Made up for the test: more employers than half the rows.
+    employers = [[f"Employer {number % 1100}" for number in range(len(forms))]]
+    forms = forms.drop_columns("organization_type").append_column("organization_type", employers)
+    payments = read_table(medium_dir, "installments_payments")
+    folder = write_tables(tmp_path, application_train=forms, installments_payments=payments)
+    fitted = fit_baseline(spark, folder, folder, replace(SHORT_BASELINE, max_rounds=1))
+    levels = unordered_levels(fitted.examples)
+    assert (len(levels), levels["organization_type"]) == (16, 1101)
+    with pytest.raises(NotSavedError, match="no finished baseline run"):
+        BaselineRun(spark, folder).report()
+
+
 def test_the_learning_curve_ends_where_training_stopped(baseline):
     curve = records(baseline.learning_curve())
     (best,) = (row for row in curve if row["is_best"])
@@ -107,4 +123,5 @@ def test_gains_are_written_largest_first(spark, baseline):
     assert written == sorted(written, key=lambda row: (-row["importance"], row["feature"]))
     assert [row["feature"] for row in written] == [row["feature"] for row in ranking]
     assert [row["in_top_15"] for row in ranking] == [True] * 15 + [False] * 158
-    assert records(Table(spark, f"{baseline.output_dir}/top_features").read()) == written[:15]
+    leading = Table(spark, f"{baseline.output_dir}/top_features").read()
+    assert records(leading.drop("importance_rank")) == written[:15]
