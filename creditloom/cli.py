@@ -1,6 +1,7 @@
 """Run the credit-risk jobs and queries from the command line."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -9,13 +10,21 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from creditloom.errors import CreditloomError
-from creditloom.jobs import applicants, baseline, ingest, installments, scoring, training, uploads
+from creditloom.jobs import (
+    applicants,
+    baseline,
+    ingest,
+    installments,
+    rescoring,
+    scoring,
+    training,
+    uploads,
+)
 from creditloom.models.boosting import BASELINE_MODEL, RISK_MODEL, BoostingSettings
 from creditloom.operators.costs import DEFAULT_COSTS, CostAssumptions
-from creditloom.operators.decisions import PREVIEW_COLUMNS, PREVIEW_ROWS, decision_mix
+from creditloom.operators.decisions import PREVIEW_ROWS
 from creditloom.plans.index import QUERIES
 from creditloom.session import session_builder
-from creditloom.sources.schemas import CLIENT
 from creditloom.sources.tables import FORMATS, Table
 from creditloom.streaming.applications import DailyDecisions, LiveScoring
 from creditloom.streaming.history import InstallmentLedger, OutsideArrears, RecentPayments
@@ -23,8 +32,8 @@ from creditloom.streaming.uploads import UploadIntake
 
 # Jobs that need nothing but an input and an output folder.
 _PLAIN_JOBS = {
-    "ingest": ingest.load_exports,
     "narrow": ingest.narrow_tables,
+    "backfill": training.backfill_features,
     "export-installments": installments.export_installment_features,
     "refresh-installments": installments.refresh_installment_features,
     "merge-applicants": applicants.merge_submissions,
@@ -68,6 +77,10 @@ def _plain_job(spark: SparkSession, args: argparse.Namespace) -> None:
     _PLAIN_JOBS[args.command](spark, args.input, args.output)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    ingest.load_exports(spark, args.input, args.output, line_breaks=args.line_breaks)
+
+
 def _features(spark: SparkSession, args: argparse.Namespace) -> None:
     training.build_feature_store(spark, args.input, args.output, args.format)
 
@@ -81,12 +94,18 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _baseline(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = _boosting(BASELINE_MODEL, args)
     baseline.train_baseline(spark, args.input, args.output, settings, args.features)
+    baseline.BaselineRun(spark, args.output).report().show(vertical=True, truncate=80)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    scored = scoring.score_applicants(spark, args.input, args.run, args.output)
-    scored.select(*PREVIEW_COLUMNS, "probability", "decision").orderBy(CLIENT).show(PREVIEW_ROWS)
-    decision_mix(scored).show()
+    scoring.score_applicants(spark, args.input, args.run, args.output)
+    for report in ("preview", "decision_mix"):
+        Table(spark, f"{args.output}/{report}").read().show(PREVIEW_ROWS)
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    decisions = rescoring.rescore_applicants(spark, args.input, args.run, args.output)
+    decisions.where("decision_changed").show()
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,7 +123,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = QUERIES[args.name](spark, args.input)
+    query = QUERIES[args.name]
+    settings = {
+        name: _boosting(parameter.default, args)
+        for name, parameter in inspect.signature(query).parameters.items()
+        if isinstance(parameter.default, BoostingSettings)
+    }
+    if not settings and any(name in args for name in _BOOSTING_OPTIONS):
+        raise CreditloomError(f"{args.name} trains no model, so it takes no model settings.")
+    result = query(spark, args.input, **settings)
     if args.output:
         result = Table(spark, args.output).replace(result)
     result.show()
@@ -132,12 +159,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--run", required=True, help="output folder of a finished train")
         return command
 
-    def boosting_options(command: argparse.ArgumentParser, defaults: BoostingSettings) -> None:
+    def boosting_options(command: argparse.ArgumentParser, defaults: BoostingSettings | None):
         command.add_argument("--short", action="store_true", help="use a few small trees")
         for name, kind in _BOOSTING_OPTIONS.items():
-            flag, default = f"--{name.replace('_', '-')}", f"default {getattr(defaults, name)}"
+            flag = f"--{name.replace('_', '-')}"
+            default = f"default {getattr(defaults, name)}" if defaults else "for a model query"
             command.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=default)
 
+    job("ingest", _ingest, ingest.load_exports).add_argument(
+        "--line-breaks",
+        action=argparse.BooleanOptionalAction,
+        help="whether values hold line breaks; by default a scan finds the files where they do",
+    )
     job("features", _features, training.build_feature_store).add_argument(
         "--format", choices=FORMATS, default="parquet"
     )
@@ -155,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     first_model.add_argument("--features", help="output folder of export-installments, to reuse")
 
     job("score", _score, scoring.score_applicants, needs_run=True)
+    job("rescore", _rescore, rescoring.rescore_applicants, needs_run=True)
     job("explain", _explain, scoring.explain_decisions, needs_run=True).add_argument(
         "--reasons", type=int, default=scoring.N_REASONS, help="reasons per applicant"
     )
@@ -173,5 +207,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--input", required=True, help="folder with the source tables")
     query.add_argument("--output", help="folder to write the whole result to, as Parquet")
+    boosting_options(query, None)
     commands.add_parser("queries", help="List the named queries.")
     return parser

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from creditloom.features.payments import DELAY
 from creditloom.functions.arithmetic import flag, ratio
 from creditloom.operators.frames import derive, summarise
-from creditloom.operators.horizons import Statistic, aggregates, statistics
+from creditloom.operators.horizons import Rollup, Statistic, aggregates, statistics
 from creditloom.sources.schemas import CLIENT, CONTRACT
 
 # The outcomes that get features, and the exact status of each.
@@ -20,6 +20,10 @@ _STATISTICS = (
     Statistic("prev_days_decision_mean", "mean", "days_decision"),
     Statistic("prev_flag_down_null_sum", "sum", "flag_down_null"),
 )
+_RATES = {
+    "prev_approval_rate": ratio("prev_n_approved", "prev_n_apps"),
+    "prev_refusal_rate": ratio("prev_n_refused", "prev_n_apps"),
+}
 
 
 def with_outcome_metrics(previous: DataFrame) -> DataFrame:
@@ -39,13 +43,17 @@ def with_outcome_metrics(previous: DataFrame) -> DataFrame:
 
 def summarise_previous(previous: DataFrame) -> DataFrame:
     """Per client, 12 features on the outcomes and amounts of earlier applications."""
-    return derive(
-        summarise(with_outcome_metrics(previous), [CLIENT], aggregates(_STATISTICS)),
-        {
-            "prev_approval_rate": ratio("prev_n_approved", "prev_n_apps"),
-            "prev_refusal_rate": ratio("prev_n_refused", "prev_n_apps"),
-        },
-    )
+    summary = summarise(with_outcome_metrics(previous), [CLIENT], aggregates(_STATISTICS))
+    return derive(summary, _RATES)
+
+
+def summarise_previous_by_day(previous: DataFrame) -> DataFrame:
+    """Per client and ``days_decision``, the same features of the applications before that day."""
+    rollup, day = Rollup(_STATISTICS), "days_decision"
+    dated = with_outcome_metrics(previous.where(f"{day} IS NOT NULL"))
+    summary = rollup.before_each(rollup.tally(dated, [CLIENT, day]), CLIENT, day)
+    from_that_day = {"prev_days_decision_mean": f"prev_days_decision_mean - {day}"}
+    return derive(summary, {**from_that_day, **_RATES})
 
 
 def contract_rollup(

@@ -10,8 +10,8 @@ from creditloom.features import bureau, contracts, payments, snapshots
 from creditloom.operators.frames import small_frame
 from creditloom.parallel import for_each
 from creditloom.sources import files
-from creditloom.sources.schemas import SCHEMAS
-from creditloom.sources.tables import Table
+from creditloom.sources.schemas import CLIENT, SCHEMAS
+from creditloom.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,9 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         self.spark = spark
-        self._tables = {name: Table(spark, f"{folder}/{name}", file_format) for name in SUMMARIES}
+        self._tables = {
+            name: KeyedTable(spark, f"{folder}/{name}", [CLIENT], file_format) for name in SUMMARIES
+        }
 
     def unsaved(self) -> list[str]:
         """The summaries that have no finished table yet."""
@@ -67,6 +69,10 @@ class FeatureStore:
         """Write the summaries side by side, each replacing its earlier table."""
         for_each(self.spark, lambda name: self._tables[name].replace(summaries[name]), summaries)
 
+    def update(self, name: str, changed: DataFrame) -> None:
+        """Replace some clients' rows of one summary, all or none."""
+        self._tables[name].upsert(changed)
+
     def load(self) -> dict[str, DataFrame]:
         """All six summaries with their types.
 

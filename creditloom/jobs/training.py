@@ -1,10 +1,10 @@
 """The main job: from the eight source tables to a model, a threshold and their reports."""
 
-import hashlib
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.features.backfill import features_at_applications
 from creditloom.features.store import FeatureStore, summarise_history
 from creditloom.functions.arithmetic import total
 from creditloom.functions.sql import literal
@@ -16,9 +16,8 @@ from creditloom.operators.frames import small_frame
 from creditloom.operators.metrics import roc_auc
 from creditloom.operators.profiling import class_balance, null_profile
 from creditloom.parallel import concurrently
-from creditloom.sources import files
 from creditloom.sources.catalog import Sources
-from creditloom.sources.schemas import CLIENT, HISTORY_TABLES, LABEL, SOURCE_TABLES, TRAINING_TABLES
+from creditloom.sources.schemas import CLIENT, HISTORY_TABLES, LABEL, SOURCE_TABLES
 from creditloom.sources.tables import Table, write_report
 from creditloom.sources.versions import VersionedFolder
 
@@ -37,6 +36,12 @@ def build_feature_store(
     return store
 
 
+def backfill_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the contract history features as they stood at every earlier application."""
+    features = features_at_applications(Sources(spark, input_dir))
+    return Table(spark, f"{output_dir}/backfilled_features").replace(features)
+
+
 def train_risk_model(
     spark: SparkSession,
     input_dir: str,
@@ -103,7 +108,10 @@ def publish_dashboard(spark: SparkSession, input_dir: str, run_dir: str) -> Data
 
     The figures are optimistic: the same held-out rows stop the training and pick the threshold.
     """
-    tables = Sources(spark, input_dir).require(SOURCE_TABLES)
+    if (saved_profile := Table(spark, f"{run_dir}/reports/null_profile")).exists():
+        profile = saved_profile.read()
+    else:
+        profile = null_profile(Sources(spark, input_dir).require(SOURCE_TABLES))
     run = TrainingRun(spark, run_dir)
     held_out, costs = run.out_of_fold, run.costs
     defaulted_credit = total(f"IF({LABEL} = 1, amt_credit, NULL)")
@@ -114,7 +122,7 @@ def publish_dashboard(spark: SparkSession, input_dir: str, run_dir: str) -> Data
         lambda: least_loss(run.cost_curve()).first(),
         lambda: held_out.selectExpr(defaulted_credit).first()[0],
         lambda: class_balance(held_out).collect(),
-        lambda: {row.table_name: row for row in null_profile(tables).collect()},
+        lambda: {row.table_name: row for row in profile.collect()},
         lambda: run.split_importances().drop("total").head(DASHBOARD_FEATURES),
     )
     headline = {
@@ -145,28 +153,3 @@ def publish_dashboard(spark: SparkSession, input_dir: str, run_dir: str) -> Data
         " oof_auc double, threshold double, tn bigint, fp bigint, fn bigint, tp bigint,"
         " prejuizo_total double, approve_all_loss double",
     )
-
-
-class RunRegistry:
-    """Training runs filed by their input tables and settings, so that a model can be reused."""
-
-    def __init__(self, sources: Sources, folder: str, settings: BoostingSettings = RISK_MODEL):
-        self._sources = sources
-        self._settings = settings
-        made_from = repr((sources.signatures(TRAINING_TABLES), settings))
-        self._folder = f"{folder}/{hashlib.sha256(made_from.encode()).hexdigest()[:16]}"
-
-    def new_run(self) -> TrainingRun:
-        """A run that has not been started."""
-        spark = self._sources.spark
-        return TrainingRun(spark, VersionedFolder(spark, self._folder).next_path())
-
-    def finished_run(self) -> TrainingRun:
-        """The newest finished run on these very tables; one is trained if there is none."""
-        spark = self._sources.spark
-        for name in reversed(files.list_names(spark, self._folder)):
-            if (run := TrainingRun(spark, f"{self._folder}/{name}")).is_finished():
-                return run
-        run = self.new_run()
-        run.train(self._sources, self._settings)
-        return run

@@ -70,5 +70,5 @@ def _join_packed(rows: DataFrame, tables: Mapping[str, DataFrame], key: str) ->
         packed = f"struct(* EXCEPT ({key}, _copies)) AS {name}"
         rows = rows.join(counted.selectExpr(key, packed, f"_copies AS {name}_copies"), key, "left")
         complaint = literal(f"Joining {name} changes the number of rows: it repeats {key} ")
-        checks.append(f"IF({name}_copies > 1, raise_error(concat({complaint}, {key})), true)")
+        checks.append(f"IF({name}_copies > 1, raise_error({complaint} || string({key})), true)")
     return rows.where(" AND ".join(checks))

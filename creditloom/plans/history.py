@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import bureau, contracts, installments, payments, snapshots
+from creditloom.features.backfill import BACKFILLED_SUMMARIES
+from creditloom.features.store import summarise_history
 from creditloom.jobs.installments import (
     LiveInstallmentFeatures,
     export_installment_features,
     newest_load,
 )
-from creditloom.jobs.training import build_feature_store
+from creditloom.jobs.training import backfill_features, build_feature_store
 from creditloom.operators.frames import union_all
 from creditloom.operators.horizons import names
 from creditloom.operators.joins import attach_one_to_one
@@ -160,3 +162,10 @@ def history_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     history = build_feature_store(spark, data_dir, store_dir, "csv.gz").load()
     clients = union_all(summary.select(CLIENT) for summary in history.values()).distinct()
     return compact_history(attach_one_to_one(clients, history, CLIENT), history)
+
+
+def history_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each earlier application with the contract history features as they stood on its day."""
+    written = backfill_features(spark, data_dir, scratch_folder(spark, "backfill"))
+    layout = summarise_history(Sources(spark, data_dir), BACKFILLED_SUMMARIES)
+    return compact_history(written, layout)

@@ -1,45 +1,60 @@
 """Training, judging and applying the default models.
 
-These queries make short runs, with fewer and smaller trees than the jobs' defaults. Those that
-only use a risk model take the newest one that this Spark application has saved for the same
-tables, and train one if there is none.
+Every query takes the settings of its model. By default they make short runs, with fewer and smaller
+trees than the jobs. Those that only use a model take the newest one that this Spark application has
+saved for the same tables and settings, and train one if there is none.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.assembly import risk_inputs
 from creditloom.features.store import summarise_history
 from creditloom.functions.sql import literal, literals
-from creditloom.jobs import baseline, scoring, training, uploads
+from creditloom.jobs import baseline, review, scoring, training, uploads
+from creditloom.jobs.registry import RunRegistry
+from creditloom.jobs.rescoring import LiveDecisions
 from creditloom.jobs.training_run import TrainingRun
 from creditloom.models import experiments, importance
-from creditloom.models.boosting import BASELINE_MODEL, RISK_MODEL
+from creditloom.models.boosting import BASELINE_MODEL, RISK_MODEL, BoostingSettings
 from creditloom.operators.encoding import Vocabulary
+from creditloom.operators.frames import instant
+from creditloom.parallel import concurrently
 from creditloom.plans.layout import compact_forms
 from creditloom.sources.catalog import Sources
-from creditloom.sources.schemas import CLIENT, LABEL, TRAINING_TABLES
+from creditloom.sources.schemas import CLIENT, LABEL, SOURCE_TABLES, TRAINING_TABLES
 from creditloom.sources.scratch import scratch_folder, shared_folder
 
 SHORT_RISK_MODEL = RISK_MODEL.shortened()
 SHORT_BASELINE = BASELINE_MODEL.shortened()
+# Where the stopping round is the point, the full budget stays and only the patience is short.
+IMPATIENT_RISK_MODEL = replace(RISK_MODEL, patience=3)
+IMPATIENT_BASELINE = replace(BASELINE_MODEL, patience=3)
 
 
-def saved_run(spark: SparkSession, data_dir: str) -> TrainingRun:
-    """The finished short run on these tables, trained now if there is none."""
-    return _registry(spark, data_dir).finished_run()
+def saved_run(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> TrainingRun:
+    """The finished run on these tables, trained now if there is none."""
+    return _registry(spark, data_dir).finished_run(settings)
 
 
-def risk_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_model_training(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """Run the training job, and return every application's probability and the threshold."""
-    run = _registry(spark, data_dir).new_run()
-    return training.train_risk_model(spark, data_dir, run.folder, SHORT_RISK_MODEL)
+    run = _registry(spark, data_dir).new_run(settings)
+    return training.train_risk_model(spark, data_dir, run.folder, settings)
 
 
-def training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_resume(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """Stop a run after two folds, finish it from its files, and tell which folds were reused."""
     sources = Sources(spark, data_dir)
     stopped = TrainingRun(spark, scratch_folder(spark, "training"))
-    stopped.start(sources, SHORT_RISK_MODEL)
+    stopped.start(sources, settings)
     stopped.build_features(sources)
     stopped.fit_folds([1, 2])
 
@@ -50,10 +65,12 @@ def training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_bundle_roundtrip(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """The new applicants' probabilities from an ensemble as trained, and as saved and loaded."""
-    sources, run = Sources(spark, data_dir), _registry(spark, data_dir).new_run()
-    trained = run.train(sources, SHORT_RISK_MODEL)
+    sources, run = Sources(spark, data_dir), _registry(spark, data_dir).new_run(settings)
+    trained = run.train(sources, settings)
     loaded, history = run.load_bundle(), run.store.load()
     before = trained.score(sources["application_test"], history, keep=[CLIENT])
     after = loaded.score(sources["application_test"], history, keep=[CLIENT], per_fold=True)
@@ -71,91 +88,162 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_run_report(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """Publish the run's dashboard data, and return its headline figures."""
-    return training.publish_dashboard(spark, data_dir, saved_run(spark, data_dir).folder)
+    return training.publish_dashboard(spark, data_dir, saved_run(spark, data_dir, settings).folder)
 
 
-def fold_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_auc_summary(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """The held-out AUC and best round of each fold, and how much the folds differ."""
-    return saved_run(spark, data_dir).fold_summary()
+    return saved_run(spark, data_dir, settings).fold_summary()
 
 
-def model_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_cost_curve(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """Errors and money lost at each of 300 thresholds on the model's held-out probabilities."""
-    return saved_run(spark, data_dir).cost_curve()
+    return saved_run(spark, data_dir, settings).cost_curve()
 
 
-def submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """Write each new applicant's id and ensemble probability as CSV, and return them as written."""
-    run = saved_run(spark, data_dir)
+    run = saved_run(spark, data_dir, settings)
     applicants = Sources(spark, data_dir)["application_test"]
     return training.write_submission(run, run.load_bundle(), applicants)
 
 
-def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_importance(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """The risk model's features, ranked by the splits on them in the last fold's trees."""
-    return training.write_importances(saved_run(spark, data_dir)).selectExpr(
+    return training.write_importances(saved_run(spark, data_dir, settings)).selectExpr(
         "feature", "importance", "source", "importance_rank", "total AS total_splits"
     )
 
 
-def top_features_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features_by_source(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """The risk model's 25 most used features: overall, of the application and of the history."""
-    return importance.top_by_source(saved_run(spark, data_dir).split_importances())
+    return importance.top_by_source(saved_run(spark, data_dir, settings).split_importances())
 
 
-def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_batch(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """Run the scoring job, and return the new applicants with probability and decision."""
-    run, output_dir = saved_run(spark, data_dir), scratch_folder(spark, "scoring")
+    run, output_dir = saved_run(spark, data_dir, settings), scratch_folder(spark, "scoring")
     return compact_forms(scoring.score_applicants(spark, data_dir, run.folder, output_dir))
 
 
-def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_uploaded_files(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """Score the uploaded files from raw text, and return a decision per accepted record."""
-    run, output_dir = saved_run(spark, data_dir), scratch_folder(spark, "uploads")
+    run, output_dir = saved_run(spark, data_dir, settings), scratch_folder(spark, "uploads")
     return uploads.score_uploads(spark, data_dir, run.folder, output_dir)
 
 
-def decision_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_reason_codes(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """The three features that most raised the risk of each reviewed or blocked applicant."""
-    run, output_dir = saved_run(spark, data_dir), scratch_folder(spark, "scoring")
+    run, output_dir = saved_run(spark, data_dir, settings), scratch_folder(spark, "scoring")
     return scoring.explain_decisions(spark, data_dir, run.folder, output_dir)
 
 
-def baseline_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_fairness_audit(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
+    """The model's decisions and AUC by gender, age and outside credit history."""
+    sources, run = Sources(spark, data_dir), saved_run(spark, data_dir, settings)
+    return review.audit_fairness(run, sources["application_train"], sources["bureau"])
+
+
+def rescore_after_payment_load(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
+    """Decide on the earlier loads of payments, merge the newest in, and show what changed."""
+    sources, run = Sources(spark, data_dir), saved_run(spark, data_dir, settings)
+    payments = sources["installments_payments"]
+    earlier = payments.where(f"loaded_at < {instant(payments, 'max(loaded_at)')}")
+    table = LiveDecisions(spark, run.folder, scratch_folder(spark, "decisions"))
+    table.refresh({**sources.require(SOURCE_TABLES), "installments_payments": earlier})
+    table.refresh(sources)
+    return table.read()
+
+
+def baseline_model_training(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_BASELINE
+) -> DataFrame:
     """Run the baseline job, and return each application's split, probability and the metrics."""
-    output_dir = scratch_folder(spark, "baseline")
-    return baseline.train_baseline(spark, data_dir, output_dir, SHORT_BASELINE)
+    run = _registry(spark, data_dir).new_baseline(settings)
+    return baseline.train_baseline(spark, data_dir, run.folder, settings)
+
+
+def baseline_run_report(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_BASELINE
+) -> DataFrame:
+    """What a baseline run did, in one row taken from the files that it wrote."""
+    return _registry(spark, data_dir).finished_baseline(settings).report()
+
+
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BoostingSettings = SHORT_RISK_MODEL,
+    baseline_settings: BoostingSettings = SHORT_BASELINE,
+) -> DataFrame:
+    """The risk model against the baseline on the same held-out applicants, and the winner."""
+    runs = _registry(spark, data_dir)
+    main, other = concurrently(
+        spark,
+        lambda: runs.finished_run(settings),
+        lambda: runs.finished_baseline(baseline_settings),
+    )
+    return review.compare_models(main, other)
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = IMPATIENT_BASELINE
+) -> DataFrame:
     """The baseline's AUC on both splits after each round, up to where training stopped."""
-    return _baseline(spark, data_dir).learning_curve()
+    return _baseline(spark, data_dir, settings).learning_curve()
 
 
-def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_importance(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_BASELINE
+) -> DataFrame:
     """The baseline's features, ranked by the total gain of the splits on them."""
-    return _baseline(spark, data_dir).rank_features()
+    return _baseline(spark, data_dir, settings).rank_features()
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = IMPATIENT_RISK_MODEL
+) -> DataFrame:
     """The holdout AUC of two learning rates with two tree sizes, and the winner."""
-    return experiments.search_settings(_risk_holdout(spark, data_dir), SHORT_RISK_MODEL)
+    return experiments.search_settings(_risk_holdout(spark, data_dir), settings)
 
 
-def history_source_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_source_ablation(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RISK_MODEL
+) -> DataFrame:
     """The AUC that each kind of history adds to a model of the application alone."""
-    return experiments.ablate_history(_risk_holdout(spark, data_dir), SHORT_RISK_MODEL)
+    return experiments.ablate_history(_risk_holdout(spark, data_dir), settings)
 
 
-def _registry(spark: SparkSession, data_dir: str) -> training.RunRegistry:
-    folder = f"{shared_folder(spark)}/training-runs"
-    return training.RunRegistry(Sources(spark, data_dir), folder, SHORT_RISK_MODEL)
+def _registry(spark: SparkSession, data_dir: str) -> RunRegistry:
+    return RunRegistry(Sources(spark, data_dir), f"{shared_folder(spark)}/training-runs")
 
 
-def _baseline(spark: SparkSession, data_dir: str) -> baseline.Baseline:
-    return baseline.fit_baseline(spark, data_dir, scratch_folder(spark, "baseline"), SHORT_BASELINE)
+def _baseline(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> baseline.Baseline:
+    return baseline.fit_baseline(spark, data_dir, scratch_folder(spark, "baseline"), settings)
 
 
 def _risk_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

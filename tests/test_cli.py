@@ -33,6 +33,19 @@ def test_options_override_the_short_preset(spark, small_dir, tmp_path, monkeypat
     assert (seen[0].seed, seen[0].max_rounds) == (7, RISK_MODEL.shortened().max_rounds)
 
 
+def test_a_model_query_takes_its_settings_from_the_options(spark, small_dir, monkeypatch):
+    seen = []
+
+    def query(spark, data_dir, settings=RISK_MODEL.shortened()):
+        seen.append(settings)
+        return spark.range(1)
+
+    monkeypatch.setitem(QUERIES, "submission", query)
+    assert cli.main(["query", "submission", "--input", small_dir, "--max-rounds", "300"]) == 0
+    assert (seen[0].max_rounds, seen[0].n_leaves, seen[0].n_bins) == (300, 8, RISK_MODEL.n_bins)
+    assert cli.main(["query", "roc_auc", "--input", small_dir, "--max-rounds", "300"]) == 1
+
+
 def test_a_missing_model_is_a_one_line_error(spark, small_dir, tmp_path, capsys):
     folders = ["--input", small_dir, "--run", str(tmp_path), "--output", str(tmp_path)]
     assert cli.main(["score", *folders]) == 1

@@ -1,29 +1,49 @@
 """The training job from end to end, and everything that works from its saved files."""
 
+import csv
 import json
+import re
 import shutil
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pytest import approx
 
 from creditloom.errors import InputError, NotSavedError
 from creditloom.features.assembly import scoring_inputs
+from creditloom.features.payments import summarise_payments
 from creditloom.features.store import FeatureStore
 from creditloom.jobs import scoring, training, uploads
+from creditloom.jobs.rescoring import LiveDecisions, rescore_applicants
 from creditloom.jobs.training_run import TrainingRun
+from creditloom.models import reasons as reason_codes
+from creditloom.models.boosting import RISK_MODEL
 from creditloom.models.bundle import ModelBundle
+from creditloom.models.importance import feature_catalog
 from creditloom.models.reasons import feature_contributions
 from creditloom.models.vectors import vectorise
+from creditloom.operators import decisions
+from creditloom.operators.costs import CostAssumptions
 from creditloom.plans import modelling
 from creditloom.sources.catalog import Sources
+from creditloom.sources.schemas import REQUIRED_FORM_COLUMNS
 from creditloom.sources.scratch import cut_lineage
 from creditloom.sources.tables import Table
 from creditloom.streaming.applications import LiveScoring
-from tests.support import assert_same_rows, auc_of, by_key, read_table, records, write_tables
+from tests.support import (
+    assert_same_rows,
+    auc_of,
+    by_key,
+    physical_plan,
+    read_table,
+    records,
+    write_tables,
+)
 from tests.upload_rules import read_upload
 
 
@@ -116,6 +136,29 @@ def test_importances_cover_all_features_by_source(spark, messy_dir, bundle):
     for scope in ("all", "Principal", "Periférica"):
         wanted = [row["feature"] for row in ranking if scope in ("all", row["source"])][:25]
         assert [top[scope, rank]["feature"] for rank in range(1, 26)] == wanted
+    families = dict(feature_catalog(spark, bundle.features).select("feature", "family").collect())
+    assert all(row["family"] == families[row["feature"]] for row in top.values())
+    assert families.items() >= {
+        ("bureau_amt_debt_sum", "history"),
+        ("flag_ext_source_1_null", "external"),
+        ("amt_req_credit_bureau_day", "financial"),
+        ("annuity_income_ratio", "financial"),
+        ("credit_goods_ratio", "financial"),
+        ("income_per_member", "other"),
+    }
+
+
+def test_a_bundle_loads_with_its_folds_and_costs(spark, messy_dir, bundle, submitted, tmp_path):
+    rows = by_key(modelling.model_bundle_roundtrip(spark, messy_dir), "sk_id_curr")
+    assert {client: row["probability_after"] for client, row in rows.items()} == submitted
+    for row in rows.values():
+        folds = row["fold_probabilities"]
+        assert len(set(folds)) == 5 and all(0 <= probability <= 1 for probability in folds)
+        assert row["probability_before"] == row["probability_after"] == approx(np.mean(folds))
+        assert list(row.values())[4:] == [bundle.threshold, 248, 0.2, 24]
+    unusual = CostAssumptions(recovery_rate=0.35, term_months=6, void_unpriced=True)
+    replace(bundle, costs=unusual).save(spark, str(tmp_path))
+    assert ModelBundle.load(spark, str(tmp_path)).costs == unusual
 
 
 def test_the_loaded_bundle_gives_the_same_submission(spark, messy_dir, submitted):
@@ -181,11 +224,13 @@ def test_uploads_score_like_typed_rows_and_go_back_as_csv(spark, messy_dir, run,
             assert after == before
 
 
-def test_contributions_add_up_to_the_probability(spark, messy_dir, run, bundle, submitted):
+def test_contributions_add_up_to_the_probability(spark, messy_dir, run, bundle, submitted, capsys):
     batch = Sources(spark, messy_dir)["application_test"]
     inputs = scoring_inputs(batch, bundle.vocabulary, run.store.load(), ["sk_id_curr"])
     vectors = cut_lineage(vectorise(inputs, bundle.features, ["sk_id_curr"]))
     shares = feature_contributions(bundle, run.tree_nodes(), vectors, ["sk_id_curr"])
+    plan = physical_plan(shares, capsys)
+    assert "BroadcastHashJoin" in plan and not re.search(r"hashpartitioning\([^)]*tree", plan)
     table = shares.toArrow().to_pandas().groupby("sk_id_curr")
     assert (table["contribution"].sum() + table["base_probability"].max()).to_dict() == approx(
         submitted, abs=1e-12
@@ -201,6 +246,144 @@ def test_contributions_add_up_to_the_probability(spark, messy_dir, run, bundle,
         assert reason["feature_value"] == features[client][reason["feature"]]
 
 
+def test_null_and_repeated_clients_are_explained_record_by_record(
+    spark, messy_dir, run, submitted, tmp_path, monkeypatch
+):
+    forms, riskiest = read_table(messy_dir, "application_test"), max(submitted, key=submitted.get)
+    form = by_key(forms, "sk_id_curr")[riskiest]
+    batch = pa.Table.from_pylist([form, {**form, "sk_id_curr": None}] * 2, forms.schema)
+    folder = write_tables(tmp_path, application_test=batch)
+    monkeypatch.setattr(decisions, "REVIEW_SHARE", 0.0)
+    rows = records(scoring.explain_decisions(spark, folder, run.folder, folder))
+    assert [row["sk_id_curr"] for row in rows] == ([riskiest] * 3 + [None] * 3) * 2
+    shares = [row["contribution"] for row in rows]
+    assert shares[:6] == approx(shares[6:])
+
+    # Alone and with the leaves joined instead of broadcast, a record gets the same reasons.
+    monkeypatch.setattr(reason_codes, "MAX_BROADCAST_STEPS", 0)
+    folder = write_tables(tmp_path / "alone", application_test=batch[:1])
+    alone = records(scoring.explain_decisions(spark, folder, run.folder, folder))
+    assert [row["contribution"] for row in alone] == approx(shares[:3])
+
+
+def test_an_applicant_without_a_reason_still_gets_a_row(spark, small_dir, tmp_path):
+    tables = {name: read_table(small_dir, name) for name in Sources(spark, small_dir)}
+    tables["application_train"] = tables["application_train"][:100]
+    folder, one_tree = write_tables(tmp_path, **tables), replace(RISK_MODEL, max_rounds=1)
+    rows = by_key(modelling.decision_reason_codes(spark, folder, one_tree), "sk_id_curr")
+    assert sorted(rows) == sorted(tables["application_test"]["sk_id_curr"].to_pylist())
+    assert {(row["feature"], row["feature_value"]) for row in rows.values()} == {(None, None)}
+
+
+def test_a_csv_batch_comes_back_as_it_was_sent(spark, messy_dir, run, tmp_path, configure):
+    # A made-up batch: shouted header, odd column order, stale result, null and repeated clients.
+    header = ["Note", *(name.upper() for name in reversed(REQUIRED_FORM_COLUMNS)), "decision"]
+    sent = [
+        [f"0{n}, ok", *[f"{n % 7 + 1}.0"] * (len(header) - 3), ("", "NA", "5")[n % 3], "stale"]
+        for n in range(300)
+    ]
+    (tmp_path / "batch.csv").mkdir()
+    for name, part in {"a": sent[:10], "b": sent[10:]}.items():
+        with open(tmp_path / "batch.csv" / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([header, *part])
+    configure("spark.sql.files.maxPartitionBytes", "8192")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    scoring.score_applicants(spark, str(tmp_path / "batch.csv"), run.folder, str(tmp_path))
+
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("scored/*/part-*"))]
+    assert len(parts) > 1
+    assert {part[0] for part in parts} == {",".join([*header[:-1], "Probability", "Decision"])}
+    scored = [record for part in parts for record in csv.reader(part[1:])]
+    assert [record[:-2] for record in scored] == [record[:-1] for record in sent]
+    assert [record[-2:] for record in scored[21:]] == [record[-2:] for record in scored[:-21]]
+    preview = Table(spark, str(tmp_path / "preview")).read().select("probability", "decision")
+    assert preview.collect() == [(float(record[-2]), record[-1]) for record in scored[:25]]
+
+
+def test_the_fairness_audit_counts_each_segment(spark, messy_dir, probabilities):
+    forms = by_key(read_table(messy_dir, "application_train"), "sk_id_curr")
+    listed = set(read_table(messy_dir, "bureau")["sk_id_curr"].to_pylist())
+    segments = defaultdict(list)
+    for row in probabilities["train"]:
+        gender, born = (forms[row["sk_id_curr"]][name] for name in ("code_gender", "days_birth"))
+        for segment in (
+            ("all", "all"),
+            ("gender", "nan" if gender is None else gender),
+            ("age", "nan" if born is None else str(int(-born // 3652.5) * 10)),
+            ("outside_history", "yes" if row["sk_id_curr"] in listed else "no"),
+        ):
+            segments[segment].append(row)
+    audit = by_key(modelling.decision_fairness_audit(spark, messy_dir), "dimension", "segment")
+    assert audit.keys() == segments.keys()
+    for segment, rows in segments.items():
+        cells = Counter((expected_decision(row), row["target"]) for row in rows)
+        n_defaults = sum(row["target"] for row in rows)
+        assert list(audit[segment].values())[2:] == [
+            *(len(rows), n_defaults),
+            *(cells[name, 0] + cells[name, 1] for name in ("APROVAR", "REVISAR", "BLOQUEAR")),
+            *(cells["APROVAR", 1], cells["BLOQUEAR", 0]),
+            approx(auc_of(rows)) if 0 < n_defaults < len(rows) else None,
+        ]
+
+
+def test_the_models_are_compared_on_the_baselines_holdout(spark, messy_dir, probabilities):
+    forms = by_key(read_table(messy_dir, "application_train"), "sk_id_curr")
+    rows = by_key(modelling.model_comparison(spark, messy_dir), "sk_id_curr")
+    assert {client: row["main_probability"] for client, row in rows.items()} == {
+        row["sk_id_curr"]: row["probability"] for row in probabilities["train"]
+    }
+    holdout = [row | forms[client] for client, row in rows.items() if row["baseline_probability"]]
+    verdict, defaulted = holdout[0], np.array([row["target"] == 1 for row in holdout])
+    lost = np.array([0.8 * (row["amt_credit"] or 0) for row in holdout]) * defaulted
+    forgone = np.array([24 * (row["amt_annuity"] or 0) for row in holdout]) * ~defaulted
+    for model in ("main", "baseline"):
+        risks = np.array([row[f"{model}_probability"] for row in holdout])
+        losses = [np.where(risks >= t, forgone, lost).sum() for t in np.linspace(0.01, 0.99, 300)]
+        assert verdict[f"{model}_loss"] == approx(min(losses))
+        assert verdict[f"{model}_auc"] == approx(auc_of(holdout, f"{model}_probability"))
+    assert (verdict["winner"] == "main") == (verdict["main_loss"] < verdict["baseline_loss"])
+
+    (report,) = modelling.baseline_run_report(spark, messy_dir).collect()
+    assert (report.n_train, report.n_holdout) == (len(rows) - len(holdout), len(holdout))
+    assert report.holdout_default_rate == approx(defaulted.mean())
+    assert report.best_round == np.argmax(report.holdout_auc) + 1
+    assert report.roc_auc == approx(max(report.holdout_auc)) == approx(verdict["baseline_auc"])
+    n_rounds = min(report.best_round + report.patience, report.max_rounds)
+    assert len(report.train_auc) == len(report.holdout_auc) == n_rounds
+    assert (report.n_features, len(set(report.top_features))) == (173, 15)
+
+
+def test_a_new_load_rescores_only_its_clients(
+    spark, messy_dir, run, submitted, tmp_path, monkeypatch
+):
+    payments = read_table(messy_dir, "installments_payments")
+    is_new = pc.equal(payments["loaded_at"], pc.max(payments["loaded_at"]))
+    earlier = spark.createDataFrame(payments.filter(pc.invert(is_new)))
+    sources, table = Sources(spark, messy_dir), LiveDecisions(spark, run.folder, str(tmp_path))
+    table.refresh({**sources, "installments_payments": earlier})
+    before = by_key(table.read(), "sk_id_curr")
+
+    # The first attempt dies between the features and the decisions.
+    monkeypatch.setattr(table.decisions, "upsert", lambda *_, **__: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.refresh(sources)
+    arguments = (spark, messy_dir, run.folder, str(tmp_path))
+    after = by_key(rescore_applicants(*arguments), "sk_id_curr")
+    assert by_key(rescore_applicants(*arguments), "sk_id_curr") == after
+
+    n_new = Counter(payments.filter(is_new)["sk_id_curr"].to_pylist())
+    trends = by_key(summarise_payments(sources["installments_payments"]), "sk_id_curr")
+    assert {client: row["probability_after"] for client, row in after.items()} == submitted
+    for client, row in after.items():
+        assert row["n_new_payments"] == n_new[client]
+        assert row["delay_trend_after"] == trends.get(client, {}).get("inst_delay_trend")
+        assert row["decision_changed"] == (row["decision_before"] != row["decision_after"])
+        for name in ("delay_trend", "probability", "decision"):
+            assert row[f"{name}_before"] == before[client][f"{name}_after"]
+    rescored = spark.read.parquet(str(max((tmp_path / "decisions").iterdir())))
+    assert 0 < rescored.count() == len(n_new.keys() & after.keys()) < len(after)
+
+
 def test_a_stream_scores_each_submission_once(spark, messy_dir, run, bundle, tmp_path):
     feed, output = tmp_path / "in", str(tmp_path / "out")
     intake = read_table(messy_dir, "application_intake")
@@ -214,7 +397,7 @@ def test_a_stream_scores_each_submission_once(spark, messy_dir, run, bundle, tmp
 
 def test_a_stopped_run_fits_only_its_missing_folds(spark, small_dir, tmp_path):
     sources, folder = Sources(spark, small_dir), str(tmp_path)
-    settings = replace(modelling.SHORT_RISK_MODEL, max_rounds=2, min_leaf_rows=5)
+    settings = replace(modelling.SHORT_RISK_MODEL, max_rounds=5, patience=1, min_leaf_rows=5)
     stopped = TrainingRun(spark, folder)
     stopped.start(sources, settings)
     stopped.build_features(sources)
