@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.rows import identified, saved, spare_name
 from creditloom.llm.tasks import per_value
-from creditloom.llm.texts import bounds_of, run_starts
+from creditloom.llm.texts import bounds_of
 
 MAX_RANGE_SIZE = 4 << 30
 _SAMPLES_PER_SPLITTER = 8
@@ -88,11 +88,20 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _find_ranges(records: DataFrame, share: float) -> _Ranges:
-    """Subdivide until no range holds more than this share of the total, or than one record."""
+    """Subdivide until no range holds over this share of the total, unless it is one small key.
+
+    Only the measures of the ranges and about eight sampled keys for each are collected.
+    """
     filled = _measure(records.withColumn("range", F.lit(0)))
-    limit = max(min(share * filled[0].size, MAX_RANGE_SIZE), filled[0].largest) if filled else 0
+    total, largest = (filled[0].size, filled[0].largest) if filled else (0, 0)
+    limit = min(share * total, MAX_RANGE_SIZE)
+
+    def is_overfull(measured: Row) -> bool:
+        is_one_key = _key_of(measured.low) == _key_of(measured.high)
+        return measured.size > (max(limit, largest) if is_one_key else limit)
+
     splitters: list[bytes] = []
-    while overfull := [r for r in filled if r.size > limit and r.low != r.high]:
+    while overfull := list(filter(is_overfull, filled)):
         splitters = sorted({*splitters, *_draw_splitters(records, splitters, overfull, limit / 2)})
         filled = _measure(_with_range(records, splitters))
     sizes, counts = np.zeros((2, len(splitters) + 1), np.int64)
@@ -129,9 +138,10 @@ def _draw_splitters(
     found = set()
     for full in overfull:
         sample = samples[full.range]
-        before = np.cumsum([0, *(weight for _, weight in sample)])[:-1]
+        reached = np.cumsum([0, *(weight for _, weight in sample)])
+        chosen = np.searchsorted(reached, np.arange(spacing, reached[-1], spacing)) - 1
         # The last record is always split off, so even an unlucky sample makes progress.
-        quantiles = [sample[at][0] for at in run_starts(before // spacing)] + [bytes(full.high)]
+        quantiles = [sample[at][0] for at in chosen[chosen < len(sample)]] + [bytes(full.high)]
         if _key_of(full.low) == _key_of(full.high):
             found.update(quantiles)
             continue
