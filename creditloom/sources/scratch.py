@@ -3,6 +3,7 @@
 They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -24,7 +25,8 @@ def on_one_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave that unset, and then gets a temporary folder.
+    Only a session on a single machine may leave that unset, and then gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -34,10 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
                 raise CreditloomError(
                     f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach."
                 )
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="creditloom-"))
+            context.setCheckpointDir(configured or _temporary_folder())
         return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="creditloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
