@@ -29,8 +29,7 @@ _SMALLEST_RADIUS, _FIRST_RADIUS, _DIAMETER = 1e-3, 0.25, 2.0
 _WINDOW = 1.2
 
 _VECTORS_PER_INDEX = 2048
-_QUERIES_AT_ONCE = 64
-_PAIRS_AT_ONCE = 1024
+_MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,17 +74,19 @@ def nearest_neighbours(
     vectors, queries = _usable(vectors, id_column, vector), _usable(queries, id_column, vector)
     n_across = max(math.ceil(vectors.count() / settings.vectors_per_block), 1)
     n_down = max(math.ceil(queries.count() / settings.queries_per_block), 1)
-    n_tiles = n_down * n_across
+    n_tasks = min(n_down * n_across, _MAX_TASKS)
 
     def dealt(rows: DataFrame, n_own: int, n_other: int, tile: str):
         blocks = rows.selectExpr(
             "*",
             "size(vector) AS width",
             f"pmod(xxhash64(id, vector), {n_own}) AS own",
-            f"explode(sequence(0, {n_other - 1})) AS other",
+            f"explode(sequence(0L, {n_other - 1})) AS other",
         )
-        tiles = blocks.selectExpr("id", "vector", "width", f"int({tile}) AS tile")
-        return tiles.repartitionById(n_tiles, "tile").groupBy("tile", "width")
+        tiles = blocks.selectExpr(
+            "id", "vector", "width", f"{tile} AS tile", f"int(({tile}) % {n_tasks}) AS task"
+        )
+        return tiles.repartitionById(n_tasks, "task").groupBy("task", "tile", "width")
 
     def search(own_queries: pa.Table, own_vectors: pa.Table) -> pa.Table:
         return _search_tile(own_queries, own_vectors, k, settings)
@@ -118,16 +119,16 @@ class SortedProjections:
 
     def collisions(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """Per query and vector, the number of the query's windows that hold the vector."""
-        first, width = np.empty((2, *centres.shape, 1), np.uint16)
+        starts, ends = np.empty((2, len(reach), len(centres), 1), np.uint16)
         for j, (values, centre) in enumerate(zip(self.values, centres)):
-            first[j, :, 0] = np.searchsorted(values, centre - reach, "left")
-            width[j, :, 0] = np.searchsorted(values, centre + reach, "right") - first[j, :, 0]
-        counts = np.zeros((len(reach), self.places.shape[1]), np.min_scalar_type(len(centres)))
-        for start in range(0, len(reach), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            for j, places in enumerate(self.places):
-                # Places before the window wrap around to large numbers.
-                counts[some] += (places - first[j, some] < width[j, some]).view(np.uint8)
+            starts[:, j, 0] = np.searchsorted(values, centre - reach, "left")
+            ends[:, j, 0] = np.searchsorted(values, centre + reach, "right")
+        counts = np.empty((len(reach), self.places.shape[1]), np.min_scalar_type(len(centres)))
+        into_window, inside = np.empty_like(self.places), np.empty(self.places.shape, bool)
+        for own_counts, start, width in zip(counts, starts, ends - starts):
+            # Places before a window wrap around to large numbers.
+            np.less(np.subtract(self.places, start, out=into_window), width, out=inside)
+            inside.view(np.uint8).sum(axis=0, out=own_counts)
         return counts
 
 
@@ -172,9 +173,9 @@ class _Search:
             counts = index.collisions(self.centres[:, active], _WINDOW * radius[active])
             frequent = counts >= self.settings.collision_threshold
             frequent[radius[active] >= _DIAMETER] = True
-            asking, found = np.nonzero(frequent & ~verified[active])
+            for query, is_new in zip(active, frequent & ~verified[active]):
+                self._verify(query, vectors, np.flatnonzero(is_new))
             verified[active] |= frequent
-            self._verify(active[asking], vectors, found)
             needed = self._distance_of_last(longest)
             active = active[needed[active] > radius[active]]
             radius = np.minimum(radius * self.settings.growth, needed)
@@ -183,20 +184,15 @@ class _Search:
         cosine = np.clip(self.scores[:, -1] / self.queries.norms / longest, -1, 1)
         return np.maximum(np.sqrt(2 - 2 * cosine), _SMALLEST_RADIUS)
 
-    def _verify(self, asking: np.ndarray, vectors: _Vectors, found: np.ndarray) -> None:
-        scores = np.empty(len(found))
-        for start in range(0, len(found), _PAIRS_AT_ONCE):
-            some = slice(start, start + _PAIRS_AT_ONCE)
-            left, right = self.queries.values[asking[some]], vectors.values[found[some]]
-            scores[some] = np.einsum("ij,ij->i", left, right)
-        better = scores >= self.scores[asking, -1]
-        n_queries, k = self.scores.shape
-        owners = np.append(np.repeat(np.arange(n_queries), k), asking[better])
-        scores = np.append(self.scores, scores[better])
-        ids = np.append(self.ids, vectors.ids[found[better]])
-        order = np.lexsort((ids, -scores, owners))
-        best = order[np.searchsorted(owners[order], np.arange(n_queries))[:, None] + np.arange(k)]
-        self.scores, self.ids = scores[best], ids[best]
+    def _verify(self, query: int, vectors: _Vectors, found: np.ndarray) -> None:
+        # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
+        scores = np.einsum("ij,j", vectors.values.take(found, axis=0), self.queries.values[query])
+        better = np.flatnonzero(scores >= self.scores[query, -1])
+        if len(better):
+            scores = np.concatenate([self.scores[query], scores[better]])
+            ids = np.concatenate([self.ids[query], vectors.ids[found[better]]])
+            best = np.lexsort((ids, -scores))[: self.ids.shape[1]]
+            self.scores[query], self.ids[query] = scores[best], ids[best]
 
 
 def _directions(width: int, settings: SearchSettings) -> np.ndarray:
