@@ -26,7 +26,7 @@ TOKENIZER = "byte_bpe_50k.json"
 MAX_OPEN_WINDOWS = 8192
 
 _ID_BYTES = ID_TYPE.itemsize
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 4 << 20
 _SEQUENCES_PER_BATCH = 512
 
 

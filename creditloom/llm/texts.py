@@ -160,13 +160,15 @@ def xxh64(values: pa.Array, seed: int = 0) -> np.ndarray:
 def remembered(purpose: str, words: pa.Array, compute: Callable[[list[str]], Sequence]) -> list:
     """``compute`` for distinct binary words, skipping those that this worker has met before.
 
-    ``purpose`` must identify the function. The memory is bounded and starts afresh when full.
+    ``purpose`` must identify the function. A full memory forgets its newer half, since frequent
+    words tend to be met early.
     """
     known, keys = _memory(purpose), words.to_numpy(zero_copy_only=False).tolist()
     values = list(map(known.get, keys))
     missing = [place for place, value in enumerate(values) if value is None]
     if len(known) + len(missing) > _REMEMBERED_WORDS:
-        known.clear()
+        while len(known) > _REMEMBERED_WORDS // 2:
+            known.popitem()
     if missing:
         for place, value in zip(missing, compute([keys[place].decode() for place in missing])):
             values[place] = value

@@ -5,9 +5,11 @@ splits. Cutting a text where that pattern is sure to split therefore leaves its
 the ids of each distinct piece need to be worked out only once.
 """
 
+import codecs
 import json
+import re
+import struct
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,16 @@ from creditloom.llm.texts import SPACE, Texts, coded, remembered
 
 ID_TYPE = np.dtype("<u4")
 
-_PUNCTUATION = b".,;:!?"
+_PUNCTUATION = b".,;:!?#$%&*()"
 # The last byte but one of every white space character outside ASCII is among these.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-_PIECES_PER_CALL = 512
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωЀ-ҁ]+")
+
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the rest from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(
+    chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 class Encoder:
@@ -50,14 +58,16 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            encoded += [ids[start:end] for start, end in pairwise(edges.tolist())]
-        return encoded
+        """A plain word needs no splitting, so it can go straight to the tokenizer's merges."""
+        merge = self._tokenizer.model.tokenize
+
+        def encode(piece: str) -> bytes:
+            if not _PLAIN_WORD.fullmatch(piece):
+                return self._encode_whole(piece)
+            tokens = merge(codecs.charmap_decode(piece.encode(), "strict", _BYTE_ALPHABET)[0])
+            return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+        return list(map(encode, pieces))
 
 
 @lru_cache(maxsize=1)
@@ -74,13 +84,16 @@ def _splits_by_the_usual_pattern(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(map(_may_span_a_cut, definition.get("added_tokens", ())))
+        and not any(map(_needs_whole_text, definition.get("added_tokens", ())))
     )
 
 
-def _may_span_a_cut(added_token: dict) -> bool:
-    looks_around = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-    return looks_around or len(_safe_cuts(Texts.of([added_token["content"]]))) > 2
+def _needs_whole_text(added_token: dict) -> bool:
+    return (
+        any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+        or bool(_PLAIN_WORD.fullmatch(added_token["content"]))
+        or len(_safe_cuts(Texts.of([added_token["content"]]))) > 2
+    )
 
 
 def _safe_cuts(texts: Texts) -> np.ndarray:

@@ -24,6 +24,7 @@ from tests.support import records
 TRICKY = (
     *" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\u200b",
     *(" ", " ", "a", "Z", "é", "à", "1", ".", ",", "?", "'", "s", "ll", "🚚", "<|endoftext|>"),
+    *"í×ωЖ#(",
 )
 
 
