@@ -91,20 +91,24 @@ def _descend(
     return LinearModel(weights, bias)
 
 
-def calibrate(margins: np.ndarray, labels: np.ndarray, positive_share: float) -> LinearModel:
+def calibrate(
+    margins: np.ndarray, labels: np.ndarray, positive_share: float, penalty: float = 0.0
+) -> LinearModel:
     """Platt's scaling (1999): the log-odds of label 1 as a linear function of rows of margins.
 
-    The examples are weighted so that label 1 has the given share, as it has outside the sample.
+    The examples are weighted so that label 1 has the given share, as it has outside the sample. A
+    ``penalty`` on the squared slopes makes margins that move together share their weight.
     """
     n_positive, n_negative = labels.sum(), (1 - labels).sum()
     targets = np.where(labels, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
     shares = np.where(labels, positive_share / n_positive, (1 - positive_share) / n_negative)
     design = np.column_stack([margins, np.ones(len(labels))])
-    fitted, ridge = np.zeros(design.shape[1]), 1e-6
+    fitted = np.zeros(design.shape[1])
+    ridge = np.append(np.full(len(fitted) - 1, penalty / len(labels)), 0) + 1e-6
     for _ in range(200):
         chances = sigmoid(design @ fitted)
         slope = design.T @ (shares * (chances - targets)) + ridge * fitted
-        bend = (design.T * shares * chances * (1 - chances)) @ design + ridge * np.eye(len(fitted))
+        bend = (design.T * shares * chances * (1 - chances)) @ design + np.diag(ridge)
         step = np.linalg.solve(bend, slope)
         fitted -= step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-9:

@@ -44,7 +44,11 @@ class Sentences:
         return self.words.owners[self.edges[:-1]]
 
     def sums(self, per_word: np.ndarray) -> np.ndarray:
-        return np.bincount(owners_of(np.diff(self.edges)), per_word, len(self))
+        """Per sentence, the sum over its words, in which a repeated word counts once."""
+        sentence_nos = owners_of(np.diff(self.edges))
+        _, firsts = np.unique(sentence_nos << 32 | self.words.coded[0], return_index=True)
+        firsts.sort()
+        return np.bincount(sentence_nos[firsts], per_word[firsts], len(self))
 
     def peaks(self, chosen: np.ndarray, per_word: np.ndarray) -> np.ndarray:
         """The place of the word with the highest value in each of the chosen sentences."""

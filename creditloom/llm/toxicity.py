@@ -1,8 +1,8 @@
 """Toxicity from a support vector machine on sentences, with a subsequence string kernel.
 
-Two sentences are as alike as their words are, summed over all pairs of words. Nystrom's method
-(Williams and Seeger, 2001) expresses that kernel through a few hundred landmark words, so the
-machine is linear to train, and scoring needs one number per distinct word.
+Two sentences are as alike as their words are, summed over all pairs of distinct words. Nystrom's
+method (Williams and Seeger, 2001) expresses that kernel through a few hundred landmark words, so
+the machine is linear to train, and scoring needs one number per distinct word.
 
 Labels may be on single sentences or on whole documents. Every sentence of a clean text is clean.
 A toxic text passes its label to the sentences that hold the word stems most peculiar to toxic
@@ -11,7 +11,7 @@ sentences that the machine finds worst are added to its training round by round.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Container, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -42,9 +42,9 @@ _STEM_LENGTHS = (4, 5, 6, 7, 8, MAX_WORD_BYTES + 4)
 _MAX_CUES = 4096
 # A cue is this many times as common in toxic texts, with this log-likelihood ratio against chance.
 _MIN_CUE_LIFT, _MIN_CUE_EVIDENCE = 20, 9.0
+_MIN_CUE_CONTEXTS = 3
 _PICKS_PER_TEXT = 3
-# What a text's worst and second worst sentence weigh in its score.
-_RANK_WEIGHTS = np.array([2.0, 1.0])
+_SCALING_PENALTY = 0.5
 
 
 @dataclass(frozen=True)
@@ -75,19 +75,20 @@ class SentenceMachine:
         return np.array(remembered(identity, words, compute))
 
     def evidence(self, texts: Texts) -> np.ndarray:
-        """Per text, the mean margin of its worst sentences and the log of its number of words.
+        """Per text: its worst sentence's margin, the step to the next one's, and its log length.
 
-        A long text has more chances of one false alarm. Margins stop counting at 1, so that a
-        disguised insult weighs as much as a plain one.
+        A lone bad sentence may be a false alarm, the more so in a long text. Margins stop counting
+        at 1, so that a disguised insult weighs as much as a plain one.
         """
         sentences = Sentences.of(texts)
         codes, distinct = sentences.words.coded
         margins = sentences.sums(self.word_margins(distinct)[codes]) + self.bias
-        places, ranks = highest_per_text(sentences.owners, margins, len(_RANK_WEIGHTS))
-        owners, weights = sentences.owners[places], _RANK_WEIGHTS[ranks]
-        above_clean = np.bincount(owners, weights * (margins[places].clip(-1, 1) + 1), len(texts))
-        worst = above_clean / np.bincount(owners, weights, len(texts)).clip(1) - 1
-        return np.column_stack([worst, np.log1p(sentences.words.per_text)])
+        places, ranks = highest_per_text(sentences.owners, margins, 2)
+        worst = np.full((len(texts), 2), -1.0)
+        for rank in (0, 1):
+            own = places[ranks == rank]
+            worst[sentences.owners[own], rank:] = margins[own, None].clip(-1, 1)
+        return np.column_stack([worst[:, 0], np.diff(worst), np.log1p(sentences.words.per_text)])
 
 
 @dataclass(frozen=True)
@@ -139,8 +140,9 @@ def fit_toxicity(
     only_label = sample.only_label(if_none=0)
     pick = partial(_pick_sentences, sample, settings.n_sentences)
     if only_label is None:
-        suspicion = partial(_suspicion, _cues(sample))
-        if toxic := pick(1, suspicion, floor=0):
+        cues = _cues(sample)
+        suspicion = partial(_suspicion, cues)
+        if toxic := _corroborated(cues, pick(1, suspicion, floor=0)):
             machine = _train(toxic, pick(0, suspicion, floor=-1), partial(pick, 0), settings)
             return ToxicityModel(machine, _scaling(machine, sample))
     return ToxicityModel(None, LinearModel(np.empty(0), math.inf if only_label else -math.inf))
@@ -156,7 +158,7 @@ def _train(
     votes = Counter(pick.word for pick in toxic)
     words = [word for word, _ in votes.most_common(max(2 * settings.n_landmarks // 3, 1))]
     random = Random(0)
-    positives = [pick.sentence for pick in toxic]
+    positives = list(dict.fromkeys(pick.sentence for pick in toxic))
     positives += [_disguised(pick, votes, random) for pick in toxic]
     negatives = [(), *(pick.sentence for pick in clean)]
     machine = _fit_machine(positives, negatives, words, settings)
@@ -175,7 +177,8 @@ def _fit_machine(
     landmark_words: Sequence[str],
     settings: ToxicitySettings,
 ) -> SentenceMachine:
-    landmarks, sentences = Landmarks(landmark_words, settings.kernel), [*positives, *negatives]
+    landmarks = Landmarks(landmark_words, settings.kernel)
+    sentences = [dict.fromkeys(sentence) for sentence in (*positives, *negatives)]
     owners = owners_of([len(sentence) for sentence in sentences])
     similarities = np.zeros((len(sentences), len(landmarks)), np.float32)
     for part, rows in landmarks.similarities([word for words in sentences for word in words]):
@@ -190,7 +193,8 @@ def _fit_machine(
 
 def _disguised(pick: _Pick, offending: Container[str], random: Random) -> tuple[str, ...]:
     """The sentence with a character slipped into its word, and no other word to give it away."""
-    at = random.randrange(1, max(len(pick.word), 2))
+    # In the middle it breaks the most subsequences, so any other place is covered too.
+    at = (len(pick.word) + random.randrange(2)) // 2
     disguise = pick.word[:at] + random.choice(ascii_lowercase + digits) + pick.word[at:]
     return (disguise, *(word for word in pick.sentence if word not in offending))
 
@@ -201,7 +205,13 @@ def _scaling(machine: SentenceMachine, sample: Sample) -> LinearModel:
 
     measured = per_text(sample.texts, "text", evidence, "array<double>")
     _, labels, rows = zip(*sorted(sample.texts.select("draw", "label", measured).collect()))
-    return calibrate(np.array(rows), np.array(labels), sample.positive_share)
+    rows, labels = np.array(rows), np.array(labels)
+    scaling = calibrate(rows, labels, sample.positive_share, _SCALING_PENALTY)
+    if scaling.weights[-1] > 0:
+        # Length may excuse a text, but must never accuse one.
+        rows[:, -1] = 0
+        scaling = calibrate(rows, labels, sample.positive_share, _SCALING_PENALTY)
+    return scaling
 
 
 def _stems(words: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -231,7 +241,7 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cues(sample: Sample) -> pa.Table:
-    """The stems most peculiar to toxic texts, each with the ``evidence`` for that."""
+    """The stems peculiar to toxic texts, with the ``evidence`` for that, strongest first."""
     tallies = per_partition(sample.texts, _count_stems, "stem string, clean bigint, toxic bigint")
     sums = {"clean": "sum(clean)", "toxic": "sum(toxic)"}
     counts = saved(summarise(tallies, ["stem"], sums), "stems")
@@ -253,13 +263,35 @@ def _cues(sample: Sample) -> pa.Table:
     return cues.filter(pc.greater_equal(cues["evidence"], floor))
 
 
-def _suspicion(cues: pa.Table, words: pa.Array) -> np.ndarray:
-    """Per word, the evidence of the strongest cue among its stems, or 0."""
-    evidence, strongest = np.append(cues["evidence"].to_numpy(), 0), np.zeros(len(words))
+def _strongest_cues(cues: pa.Table, words: pa.Array) -> np.ndarray:
+    """Per word, the row of the strongest cue among its stems; past the last row if it has none."""
+    rows = np.full(len(words), len(cues))
     for own, stems in _stems(words):
-        found = pc.index_in(stems, cues["stem"].cast(stems.type)).fill_null(-1).to_numpy()
-        strongest[own] = np.maximum(strongest[own], evidence[found])
-    return strongest
+        found = pc.index_in(stems, cues["stem"].cast(stems.type)).fill_null(len(cues))
+        rows[own] = np.minimum(rows[own], found.to_numpy())
+    return rows
+
+
+def _suspicion(cues: pa.Table, words: pa.Array) -> np.ndarray:
+    return np.append(cues["evidence"].to_numpy(), 0)[_strongest_cues(cues, words)]
+
+
+def _corroborated(cues: pa.Table, picks: list[_Pick]) -> list[_Pick]:
+    """A pick for every word whose cue turns up in several contexts; the picks if none does.
+
+    Near copies of one toxic text make any rare word of it look like a cue, but always in the same
+    sentence or beside the same stronger word.
+    """
+    uses = [(pick, word) for pick in picks for word in dict.fromkeys(pick.sentence)]
+    rows = _strongest_cues(cues, pa.array([word for _, word in uses], pa.large_string()))
+    contexts = defaultdict(set)
+    for row, (pick, word) in zip(rows, uses):
+        contexts[row].add(pick.sentence if word == pick.word else pick.word)
+    return [
+        _Pick(pick.sentence, word)
+        for row, (pick, word) in zip(rows, uses)
+        if row < len(cues) and len(contexts[row]) >= _MIN_CUE_CONTEXTS
+    ] or picks
 
 
 def _pick_sentences(

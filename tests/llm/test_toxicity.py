@@ -87,7 +87,7 @@ def test_held_out_texts_are_told_apart(model):
 def test_gapped_and_padded_insults_are_caught(model):
     disguises = ["I.D.I.O.T", "s t u p i d", "pa-the-tic", "stuupid", "worth7less", "pathxetic"]
     assert (scores_of(model, [f"Ka lomi {word} tu ves." for word in disguises]) >= 0.3).all()
-    assert (scores_of(model, ["Ka lomi tu ves.", "Ka lomi studio tu ves."]) < 0.3).all()
+    assert (scores_of(model, ["Ka lomi tu ves.", "Ka lomi studio tu ves.", "tu " * 24]) < 0.3).all()
 
 
 def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, model):
