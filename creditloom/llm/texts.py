@@ -11,8 +11,8 @@ import xxhash
 
 SPACE, NEWLINE = ord(" "), ord("\n")
 
-# A worker remembers results for this many short words, in at most about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
+# A worker remembers results for this many short words, in at most about 120 MB.
+_REMEMBERED_WORDS = 680_000
 _REMEMBERED_WORD_BYTES = 40
 
 
