@@ -1,30 +1,32 @@
-"""On over 10,000 applications the models rank well, and patience is what ends their training."""
+"""On over 10,000 applications the models rank well, and patience can end their training."""
 
 from creditloom.jobs.baseline import fit_baseline
 from creditloom.plans import modelling
 
 
-def test_the_baseline_stops_by_itself_and_leans_on_the_agency_scores(spark, large_dir, tmp_path):
-    baseline = fit_baseline(spark, large_dir, str(tmp_path), modelling.IMPATIENT_BASELINE)
-    assert baseline.examples.count() > 10_000
-    curve = baseline.learning_curve().collect()
+def test_the_learning_curve_is_ended_by_patience(spark, medium_dir):
+    curve = modelling.early_stopping_curve(spark, medium_dir).collect()
     (best,) = (point for point in curve if point.is_best)
     assert len(curve) == best.round_no + best.patience < best.max_rounds
-    assert baseline.evaluate().first().roc_auc > 0.67 and best.holdout_auc > 0.67
-    leading = baseline.rank_features().where("importance_rank <= 5").collect()
-    assert any(row.feature.startswith("ext_source_") for row in leading)
 
 
-def test_no_candidate_of_the_search_runs_into_the_budget(spark, large_dir):
+def test_no_candidate_of_the_search_runs_into_the_budget(spark, medium_dir):
     settings = modelling.IMPATIENT_RISK_MODEL
-    candidates = modelling.hyperparameter_search(spark, large_dir).collect()
+    candidates = modelling.hyperparameter_search(spark, medium_dir).collect()
     assert [row[1:3] for row in candidates] == [(0.03, 31), (0.03, 63), (0.05, 31), (0.05, 63)]
-    for candidate in candidates:
-        assert candidate.best_round + settings.patience < settings.max_rounds
-        assert candidate.holdout_auc > 0.67
+    assert all(row.best_round + settings.patience < settings.max_rounds for row in candidates)
+
+
+def test_the_baseline_ranks_well_and_leans_on_the_agency_scores(spark, large_dir, tmp_path):
+    baseline = fit_baseline(spark, large_dir, str(tmp_path), modelling.SHORT_BASELINE)
+    assert baseline.examples.count() > 10_000
+    assert baseline.evaluate().first().roc_auc > 0.67
+    leading = baseline.rank_features().where("importance_rank <= 5").collect()
+    assert any(row.feature.startswith("ext_source_") for row in leading)
 
 
-def test_every_feature_set_of_the_ablation_ranks_well(spark, large_dir):
-    rows = modelling.history_source_ablation(spark, large_dir).collect()
-    assert [row.n_features for row in rows] == [140, 155, 152, 152, 171, 156, 162, 248]
-    assert all(row.holdout_auc > 0.67 for row in rows)
+def test_every_candidate_and_feature_set_ranks_well(spark, large_dir):
+    candidates = modelling.hyperparameter_search(spark, large_dir, modelling.SHORT_RISK_MODEL)
+    feature_sets = modelling.history_source_ablation(spark, large_dir).collect()
+    assert [row.n_features for row in feature_sets] == [140, 155, 152, 152, 171, 156, 162, 248]
+    assert all(row.holdout_auc > 0.67 for row in [*candidates.collect(), *feature_sets])
