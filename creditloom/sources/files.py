@@ -49,10 +49,15 @@ def signature(spark: SparkSession, path: str) -> str:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
