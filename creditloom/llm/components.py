@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from creditloom.llm.rows import join_spread, saved
+from creditloom.llm.rows import hot_keys, join_spread, saved
 from creditloom.operators.frames import summarise
 
 
@@ -13,30 +13,27 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves get no row. In each step a node's smallest neighbour is its parent. The link
     to the parent moves on to the grandparent, and every other link moves to the parents of its two
     ends (Liu and Tarjan, 2019). Paths thus halve in every step, until only stars are left.
+
+    Parents come from a pre-aggregated minimum, and a hub's links are salted at both ends, so they
+    never meet in one task.
     """
-    edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
     while True:
-        distinct = edges.where("node <> lower").distinct()
-        state = saved(
-            distinct.selectExpr("*", "min(lower) OVER (PARTITION BY node) AS parent"), "components"
-        )
-        if _only_stars(state):
-            return state.selectExpr("node", "parent AS root")
-        parents = state.where("lower = parent").selectExpr("node AS lower", "parent AS beyond")
-        edges = (
-            join_spread(state, parents, "lower", "node")
-            .selectExpr("IF(lower = parent, node, parent) AS a", "coalesce(beyond, lower) AS b")
-            .selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
+        edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
+        edges = saved(edges.distinct(), "edges")
+        ends = edges.selectExpr("stack(2, node, lower, lower, NULL) AS (node, lower)")
+        nodes = summarise(ends, ["node"], {"parent": "min(lower)", "count": "count(*)"})
+        nodes = saved(nodes, "nodes")
+        children = nodes.where("parent IS NOT NULL")
+        if children.where("count > 1").isEmpty():
+            return children.selectExpr("node", "parent AS root")
+        hubs, parents = hot_keys(nodes, "node"), children.select("node", "parent")
+        moved = join_spread(edges, parents, "node", "lower", hubs)
+        moved = join_spread(moved, parents.toDF("lower", "beyond"), "lower", "node", hubs)
+        links = moved.selectExpr(
+            "IF(lower = parent, node, parent) AS a", "coalesce(beyond, lower) AS b"
         )
 
 
-def _only_stars(state: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other link."""
-    ends = state.selectExpr("stack(2, node, true, lower, false) AS (node, is_larger)")
-    nodes = summarise(ends, ["node"], {"unsettled": "any(is_larger) AND count(*) > 1"})
-    return nodes.where("unsettled").isEmpty()
-
-
 def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce a task's links to at most one per node, which connect just the same nodes."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

@@ -56,10 +56,21 @@ def identified(rows: DataFrame, id_column: str) -> tuple[DataFrame, str]:
     return cut_lineage(rows.withColumn(name, F.monotonically_increasing_id())), name
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table with one row per key, dealing the rows of hot keys over many tasks."""
-    frequent = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS}")
-    hot = [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def hot_keys(counts: DataFrame, key: str) -> list:
+    """The keys worth salting, from a table with each key's ``count`` of rows."""
+    frequent = counts.where(f"count > {HOT_KEY_ROWS}").orderBy(F.desc("count"))
+    return [row[key] for row in frequent.take(MAX_HOT_KEYS)]
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot: list | None = None
+) -> DataFrame:
+    """Left-join a table with one row per key, dealing the rows of hot keys over many tasks.
+
+    The rows are counted first, unless the caller knows the ``hot`` keys.
+    """
+    if hot is None:
+        hot = hot_keys(rows.groupBy(key).count(), key)
     if not hot:
         return rows.join(table, key, "left")
     n_salts = f"IF({key} IN ({literals(hot)}), {N_SALTS}, 1)"

@@ -56,7 +56,9 @@ def near_duplicate_classes(
     members = saved(members.withColumn("root", F.coalesce("root", "fingerprint")), "members")
     names = summarise(members, ["root"], {"component_id": "min(first)"})
     classes = join_spread(members, names, "root", "fingerprint").drop("root", "first")
-    classified = join_spread(marked, classes, "fingerprint", "doc_id")
+    # Copies may share their id too, but never their place in a saved file.
+    placed = marked.selectExpr("*", "_metadata.row_index AS place")
+    classified = join_spread(placed, classes, "fingerprint", "place")
     return classified.select("doc_id", "fingerprint", "component_id")
 
 

@@ -115,3 +115,17 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark, like_a_cluster):
 
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_a_hub_with_the_largest_id_is_salted_and_joins_its_leaves(spark, like_a_cluster):
+    links = spark.range(3000).selectExpr("id AS a", "1000000L AS b")
+    roots = component_roots(links)
+    assert dict(roots.collect()) == dict.fromkeys([*range(1, 3000), 1_000_000], 0)
+
+
+def test_copies_that_share_their_id_are_spread_over_the_tasks(spark, like_a_cluster):
+    classes = near_duplicate_classes(with_ids(spark, [(7, "ka lo mi ren")] * 4000))
+    per_task = classes.selectExpr("spark_partition_id() AS task", "component_id")
+    counts = per_task.groupBy("task", "component_id").count().collect()
+    assert {row.component_id for row in counts} == {7}
+    assert sum(row["count"] for row in counts) == 4000 > 3 * max(row["count"] for row in counts)
