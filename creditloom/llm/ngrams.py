@@ -9,9 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.llm.linear import Learner, LinearModel, fit_calibrated, sigmoid
+from creditloom.llm.model_files import read_model, write_model
 from creditloom.llm.tasks import per_text
 from creditloom.llm.texts import Texts, bounds_of, run_starts, xxh64
 from creditloom.llm.training import Sample
@@ -59,6 +60,9 @@ def characters(texts: Texts) -> Symbols:
     return Symbols(points, np.diff(texts.offsets) - texts.count(~texts.begins_character))
 
 
+_SYMBOLS = {kind.__name__: kind for kind in (words, word_shapes, characters)}
+
+
 @dataclass(frozen=True)
 class NgramFeatures:
     """Families of n-grams, each a kind of symbol with the lengths of its n-grams.
@@ -147,6 +151,19 @@ class NgramClassifier:
         """
         return docs.withColumn("score", per_text(docs, text, self.probabilities, "double"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier and its choice of n-grams to a new file."""
+        families = [(kind.__name__, n.start, n.stop, n.step) for kind, n in self.features.families]
+        about = {"families": families, "counted": self.features.counted, "bias": self.model.bias}
+        write_model(spark, path, "n-grams", about, self.model.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramClassifier":
+        """A saved classifier, which gives exactly the scores that it gave before."""
+        about, weights = read_model(spark, path, "n-grams")
+        families = tuple((_SYMBOLS[kind], range(*lengths)) for kind, *lengths in about["families"])
+        return cls(NgramFeatures(families, about["counted"]), LinearModel(weights, about["bias"]))
+
 
 def _rows_of(lists: pa.Array) -> list[np.ndarray]:
     values = lists.values.to_numpy()

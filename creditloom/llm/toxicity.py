@@ -13,7 +13,7 @@ sentences that the machine finds worst are added to its training round by round.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Container, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 from random import Random
@@ -23,10 +23,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.linear import LinearModel, calibrate, fit_hinge, sigmoid
+from creditloom.llm.model_files import read_model, write_model
 from creditloom.llm.rows import saved
 from creditloom.llm.sentences import MAX_WORD_BYTES, Sentences, highest_per_text
 from creditloom.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -114,6 +115,24 @@ class ToxicityModel:
         """The rows that score below the threshold, as they are."""
         return docs.where(per_text(docs, text, self.probabilities, "double") < threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file. Its landmarks are words of the labelled texts."""
+        about = {"slopes": self.scaling.weights.tolist(), "offset": self.scaling.bias}
+        if machine := self.machine:
+            kernel = asdict(machine.landmarks.kernel)
+            about |= {"landmarks": machine.landmarks.words, "kernel": kernel, "bias": machine.bias}
+        write_model(spark, path, "toxicity", about, machine.weights if machine else np.empty(0))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """A saved model, which gives exactly the scores that it gave before."""
+        about, weights = read_model(spark, path, "toxicity")
+        scaling = LinearModel(np.array(about["slopes"]), about["offset"])
+        if "landmarks" not in about:
+            return cls(None, scaling)
+        landmarks = Landmarks(about["landmarks"], SubsequenceKernel(**about["kernel"]))
+        return cls(SentenceMachine(landmarks, weights, about["bias"]), scaling)
+
 
 class _Pick(NamedTuple):
     """A training sentence, and the word for which it was picked."""
