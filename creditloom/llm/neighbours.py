@@ -27,6 +27,8 @@ from creditloom.operators.ordering import first_rows
 _SMALLEST_RADIUS, _FIRST_RADIUS, _DIAMETER = 1e-3, 0.25, 2.0
 # A window reaches this many radii to each side, which tells near from far vectors best.
 _WINDOW = 1.2
+# What rounding may add to a computed inner product, as a factor.
+_ROUNDING = 1 + 1e-9
 
 _VECTORS_PER_INDEX = 2048
 _MAX_TASKS = 100_000
@@ -161,6 +163,10 @@ class _Search:
 
     def look_in(self, vectors: _Vectors) -> None:
         longest = vectors.norms.max()
+        # No inner product exceeds the product of the lengths, so short vectors may be hopeless.
+        active = np.flatnonzero(self.scores[:, -1] <= self.queries.norms * longest * _ROUNDING)
+        if not len(active):
+            return
         lift = np.sqrt(1 - (vectors.norms / longest) ** 2)
         index = SortedProjections(self.directions @ np.vstack([vectors.values.T / longest, lift]))
         verified = self.queries.ids[:, None] == vectors.ids
@@ -168,7 +174,6 @@ class _Search:
         # A query that already has k neighbours knows how far it has to look.
         needed = self._distance_of_last(longest)
         radius = np.where(needed < _DIAMETER, needed, _FIRST_RADIUS)
-        active = np.arange(len(radius))
         while len(active):
             counts = index.collisions(self.centres[:, active], _WINDOW * radius[active])
             frequent = counts >= self.settings.collision_threshold

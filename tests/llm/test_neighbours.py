@@ -70,3 +70,16 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert sorted(found.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -7.0)]
     assert nearest_neighbours(vectors.limit(0), vectors, 3).collect() == []
     assert nearest_neighbours(vectors, vectors.limit(0), 3).collect() == []
+
+
+def test_skipping_short_vectors_loses_neither_negative_scores_nor_ties(spark):
+    lengths = [*np.linspace(9, 2, 3000), *[1] * 3000]
+    vectors = small_frame(spark, enumerate([0.1 * n, 0.7 * n] for n in lengths), COLUMNS)
+    asked = small_frame(spark, [(-1, [0.1, 0.7]), (-2, [-0.1, -0.7])], COLUMNS)
+    found = sorted(nearest_neighbours(vectors, asked, 3).collect())
+    assert [row.vec_id for row in found] == [3000, 3001, 3002, 0, 1, 2]
+
+    # The shortest vector is searched last and alone, and ties with all the others.
+    tied = small_frame(spark, enumerate([[3.0, 0.0], *[[3.0, 4.0]] * 2048]), COLUMNS)
+    asked = small_frame(spark, [(-1, [0.1, 0.0])], COLUMNS)
+    assert nearest_neighbours(tied, asked, 1).first().vec_id == 0
