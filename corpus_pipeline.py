@@ -1,18 +1,26 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
-folder that ``spark.checkpoint.dir`` names and read again, so the loss of an executor never costs
-more than part of one stage.
+Each stage takes all that the one before it kept. Its result is written as Parquet and read again,
+so neither a lost executor nor a stopped job ever costs more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.errors import InputError
 from creditloom.llm import queries
-from creditloom.llm.rows import saved
+from creditloom.llm.rows import spare_name
 from creditloom.llm.secret_scan import redact_secrets
 from creditloom.llm.simhash import drop_near_duplicates
-from creditloom.operators.frames import use_all_cores
+from creditloom.operators.frames import small_frame, use_all_cores
+from creditloom.session import session_builder
+from creditloom.sources import files
+from creditloom.sources.scratch import scratch_folder
+from creditloom.sources.tables import Table
+
+INPUT_TABLES = ("documents", "labels")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +34,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret and its length brought up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Put a placeholder for each secret, and the new length in ``n_chars``; clean rows stay."""
+    before, length = spare_name(docs, "length"), F.length("text").cast("bigint")
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    redacted = redact_secrets(docs.withColumn(before, length))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +61,49 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``, working under ``spark.checkpoint.dir``."""
+    return build(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def build(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write a table per stage to ``output_dir``, and return the last one.
+
+    Stages that an earlier run finished there are not done again. That run must have had the same
+    input tables; anything else is an error.
+    """
+    docs = queries.read_table(spark, input_dir, "documents")
+    _record_inputs(spark, input_dir, f"{output_dir}/inputs.json")
     for name, stage in STAGES:
-        docs = saved(stage(spark, use_all_cores(docs), sf_dir), name)
+        result = Table(spark, f"{output_dir}/{name}")
+        if not result.exists():
+            result.replace(stage(spark, use_all_cores(docs), input_dir))
+        docs = result.read()
     return docs
+
+
+def row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """How many rows each stage of a finished run wrote."""
+    counts = ((name, Table(spark, f"{output_dir}/{name}").read().count()) for name, _ in STAGES)
+    return small_frame(spark, counts, "stage string, n_rows bigint")
+
+
+def _record_inputs(spark: SparkSession, input_dir: str, path: str) -> None:
+    inputs = {name: files.signature(spark, f"{input_dir}/{name}.parquet") for name in INPUT_TABLES}
+    if not files.exists(spark, path):
+        files.write_json(spark, path, inputs)
+    elif files.read_json(spark, path) != inputs:
+        raise InputError(f"{path} records other input tables; give a new run a folder of its own.")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    args = parser.parse_args()
+    spark = session_builder("corpus pipeline").getOrCreate()
+    build(spark, args.input, args.output)
+    row_counts(spark, args.output).show()
+
+
+if __name__ == "__main__":
+    main()

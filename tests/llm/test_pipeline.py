@@ -8,8 +8,10 @@ import pyarrow.compute as pc
 import pytest
 
 import corpus_pipeline
+from creditloom.errors import InputError
 from creditloom.llm import queries
 from creditloom.llm.rows import saved
+from creditloom.operators.frames import small_frame
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import by_key, read_table, records, write_tables
 
@@ -72,3 +74,31 @@ def test_each_stage_takes_effect(spark, medium_dir, tmp_path):
 def test_empty_tables_give_no_pieces(spark, small_dir, tmp_path):
     empty = {name: read_table(small_dir, name)[:0] for name in ("documents", "labels")}
     assert corpus_pipeline.run(spark, write_tables(tmp_path, **empty)).collect() == []
+
+
+def test_documents_without_a_secret_keep_every_column(spark):
+    rows = [(1, None, 0), (2, "ka lo", None), (3, "ka lo", 99)]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    assert sorted(corpus_pipeline.remove_secrets(spark, docs, "").collect()) == rows
+
+
+def test_a_stopped_run_goes_on_where_it_was(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def working_only(names: list[str]) -> None:
+        some = [(name, stage if name in names else stop) for name, stage in stages.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", some)
+
+    stages, output = dict(corpus_pipeline.STAGES), str(tmp_path)
+    working_only(list(stages)[:3])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, small_dir, output)
+    working_only(list(stages)[3:])
+    pieces = corpus_pipeline.build(spark, small_dir, output)
+
+    counts = dict(corpus_pipeline.row_counts(spark, output).collect())
+    assert list(counts) == list(stages)
+    assert pieces.where("start = 0").count() == counts["source_mixing"] > counts["secret_scans"]
+    with pytest.raises(InputError, match="other input tables"):
+        corpus_pipeline.build(spark, medium_dir, output)
