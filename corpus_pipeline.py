@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, working under ``spark.checkpoint.dir``."""
-    return build(spark, sf_dir, scratch_folder(spark, "corpus"))
+    return _apply_stages(spark, sf_dir, scratch_folder(spark, "corpus"))
 
 
 def build(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -71,14 +71,8 @@ def build(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     Stages that an earlier run finished there are not done again. That run must have had the same
     input tables; anything else is an error.
     """
-    docs = queries.read_table(spark, input_dir, "documents")
     _record_inputs(spark, input_dir, f"{output_dir}/inputs.json")
-    for name, stage in STAGES:
-        result = Table(spark, f"{output_dir}/{name}")
-        if not result.exists():
-            result.replace(stage(spark, use_all_cores(docs), input_dir))
-        docs = result.read()
-    return docs
+    return _apply_stages(spark, input_dir, output_dir)
 
 
 def row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -87,6 +81,16 @@ def row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return small_frame(spark, counts, "stage string, n_rows bigint")
 
 
+def _apply_stages(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    docs = queries.read_table(spark, input_dir, "documents")
+    for name, stage in STAGES:
+        result = Table(spark, f"{output_dir}/{name}")
+        if not result.exists():
+            result.replace(stage(spark, use_all_cores(docs), input_dir))
+        docs = result.read()
+    return docs
+
+
 def _record_inputs(spark: SparkSession, input_dir: str, path: str) -> None:
     inputs = {name: files.signature(spark, f"{input_dir}/{name}.parquet") for name in INPUT_TABLES}
     if not files.exists(spark, path):
