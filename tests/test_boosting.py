@@ -20,6 +20,7 @@ from creditloom.models.boosting import (
 from creditloom.models.logistic import BENCHMARK_FEATURES, logistic_coefficients
 from creditloom.models.vectors import MISSING, VECTOR, vectorise
 from creditloom.operators.frames import small_frame
+from creditloom.operators.metrics import roc_auc
 from creditloom.plans.portfolio import logistic_benchmark
 from creditloom.plans.preparation_sql import NAMED_FEATURES
 from tests.support import auc_of, by_key, pair_wins, records, run_sql
@@ -88,6 +89,18 @@ def test_each_round_is_judged_by_the_trees_so_far(examples, fit):
     assert fit.holdout_auc > 0.8
 
 
+def test_judging_rounds_saves_no_copy_of_the_margins(examples, fit, monkeypatch):
+    monkeypatch.setattr(type(examples), "checkpoint", lambda _: pytest.fail("Saved the margins."))
+    assert auc_by_round(fit.grown, examples.where(experiments.HOLDOUT)) == fit.holdout_aucs
+
+
+@pytest.mark.parametrize("band_width", [boosting.MARGIN_BAND, 0.5, 100.0])
+def test_bands_of_any_width_give_the_exact_auc(inputs, like_a_cluster, band_width):
+    scored = inputs.selectExpr("target", "round(inst_delay, 1) AS probability")
+    auc = roc_auc(scored, "probability", band_width=band_width).first().auc
+    assert auc == auc_of(records(scored))
+
+
 def test_the_model_is_cut_at_its_best_round(examples):
     overshooting = replace(SETTINGS, max_rounds=40, patience=2, learning_rate=1.0, n_leaves=32)
     fit = experiments.fit_on_holdout(examples, overshooting)
