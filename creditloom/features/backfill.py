@@ -5,18 +5,18 @@ account. Instead each history is lined up once, in the order in which it became
 application takes just the twelve rows before its own place in that line.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from creditloom.features.contracts import summarise_previous_by_day
-from creditloom.features.payments import summarise_payments
+from creditloom.features.payments import PAYMENT_VALUES, summarise_payments
 from creditloom.features.recency import SPANS
-from creditloom.features.snapshots import summarise_cards, summarise_loans
-from creditloom.operators.frames import derive
+from creditloom.features.snapshots import CARD_VALUES, LOAN_VALUES, summarise_cards, summarise_loans
+from creditloom.operators.frames import derive, summarise
+from creditloom.operators.hot_keys import split_hot_keys
 from creditloom.operators.joins import look_up
 from creditloom.operators.ordering import first_rows
-from creditloom.parallel import concurrently
 from creditloom.sources.schemas import CLIENT, CONTRACT
 from creditloom.sources.scratch import cut_lineage
 
@@ -26,8 +26,10 @@ _DAY = "days_decision"
 _MOMENT = f"struct({CLIENT}, {_DAY})"
 
 # The first whole day on which a row is known: after it falls due, or once its month is over.
-_AFTER_DUE = "double(floor(days_instalment)) + 1"
-_AFTER_MONTH = "30 * (months_balance + 1D)"
+_KNOWN_FROM = {
+    "days_instalment": "double(floor(days_instalment)) + 1",
+    "months_balance": "30 * (months_balance + 1D)",
+}
 
 
 def features_at_applications(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,44 +38,58 @@ def features_at_applications(sources: Mapping[str, DataFrame]) -> DataFrame:
     applications = previous.where(f"{_DAY} IS NOT NULL").select(CONTRACT, CLIENT, _DAY)
     applications = cut_lineage(applications.distinct())
     moments = applications.select(CLIENT, _DAY).distinct()
-    payments, loans, cards = concurrently(
-        previous.sparkSession,
-        lambda: _known(sources["installments_payments"], "days_instalment", _AFTER_DUE, moments),
-        lambda: _known(sources["pos_cash_balance"], "months_balance", _AFTER_MONTH, moments),
-        lambda: _known(sources["credit_card_balance"], "months_balance", _AFTER_MONTH, moments),
-    )
+    payments = _known(sources["installments_payments"], "days_instalment", PAYMENT_VALUES, moments)
+    loans = _known(sources["pos_cash_balance"], "months_balance", LOAN_VALUES, moments)
+    cards = _known(sources["credit_card_balance"], "months_balance", CARD_VALUES, moments)
     paid_by_then = {
-        name: f"IF(days_entry_payment < {CLIENT}.{_DAY}, {name}, NULL)"
+        name: f"IF(days_entry_payment < {_DAY}, {name}, NULL)"
         for name in ("days_entry_payment", "amt_payment")
     }
     summaries = (
-        derive(summarise_previous_by_day(previous), {CLIENT: _MOMENT}).drop(_DAY),
-        summarise_payments(derive(payments, paid_by_then)),
-        summarise_loans(loans),
-        summarise_cards(cards),
+        summarise_previous_by_day(previous),
+        summarise_payments(derive(payments, paid_by_then), [CLIENT, _DAY]),
+        summarise_loans(loans, [CLIENT, _DAY]),
+        summarise_cards(cards, [CLIENT, _DAY]),
     )
+    by_moment = (derive(summary, {CLIENT: _MOMENT}).drop(_DAY) for summary in summaries)
     keyed = applications.selectExpr(CONTRACT, f"{_MOMENT} AS {CLIENT}")
-    joined = look_up(keyed, dict(zip(BACKFILLED_SUMMARIES, summaries)), CLIENT, [CONTRACT])
+    joined = look_up(keyed, dict(zip(BACKFILLED_SUMMARIES, by_moment)), CLIENT, [CONTRACT])
     return joined.selectExpr(CONTRACT, f"{CLIENT}.*", f"* EXCEPT ({CONTRACT}, {CLIENT})")
 
 
-def _known(history: DataFrame, time: str, known_from: str, moments: DataFrame) -> DataFrame:
-    """The latest rows known at each moment, with that moment in the place of their client.
+def _known(history: DataFrame, time: str, values: Sequence[str], moments: DataFrame) -> DataFrame:
+    """Each moment with the latest rows known at it, still partitioned by client.
 
-    The usual summaries then take each moment for a client of its own. Only twelve rows of a day can
-    ever be among the latest, so a client's line is bounded by the calendar, not by its history.
+    Only twelve rows of a day can ever be among the latest. A hot account is cut down to those
+    first, so that its line is bounded by the calendar, not by its history.
     """
-    dated = history.selectExpr("*", f"{known_from} AS known_from").where(f"{time} IS NOT NULL")
-    few = first_rows(dated, [CLIENT, "known_from"], f"{time} DESC, row_seq", max(SPANS), "recency")
-    asking = moments.selectExpr("*", f"double({_DAY}) AS known_from")
-    so_far = f"PARTITION BY {CLIENT} ORDER BY known_from, recency DESC NULLS LAST"
-    line = cut_lineage(
-        few.unionByName(asking, allowMissingColumns=True).selectExpr(
-            "*", f"count(recency) OVER ({so_far}) AS place"
-        )
+    columns = [time, "row_seq", *values]
+    known_from = f"{_KNOWN_FROM[time]} AS known_from"
+    dated = history.select(CLIENT, *columns).where(f"{CLIENT} IS NOT NULL AND {time} IS NOT NULL")
+    ordinary, hot = split_hot_keys(dated, CLIENT)
+    few = first_rows(
+        hot.selectExpr("*", known_from), [CLIENT, "known_from"], f"{time} DESC, row_seq", max(SPANS)
+    )
+    rows = ordinary.unionByName(few.select(dated.columns))
+
+    # A moment comes after the rows that become known on its day.
+    order = f"coalesce({_DAY}, {_KNOWN_FROM[time]}), {time} NULLS LAST, row_seq DESC"
+    so_far = f"PARTITION BY {CLIENT} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    placed = (
+        rows.unionByName(moments, allowMissingColumns=True)
+        .repartition(CLIENT)
+        .selectExpr("*", f"int(count({time}) OVER ({so_far})) AS place")
+    )
+    row = f"struct(place, {', '.join(columns)})"
+    lines = summarise(
+        placed,
+        [CLIENT],
+        {
+            "line": f"sort_array(collect_list(IF({_DAY} IS NULL, {row}, NULL)))",
+            "moments": f"collect_list(IF({_DAY} IS NULL, NULL, struct({_DAY}, place)))",
+        },
     )
-    places = f"explode(sequence(greatest(place - {max(SPANS) - 1}, 1), place)) AS place"
-    wanted = line.where("recency IS NULL AND place > 0").selectExpr(CLIENT, _DAY, places)
-    # The hint keeps Spark, which underrates exploded rows, from broadcasting them.
-    rows = line.where("recency > 0").drop(_DAY).join(wanted.hint("merge"), [CLIENT, "place"])
-    return derive(rows, {CLIENT: _MOMENT}).drop(_DAY, "known_from", "recency", "place")
+    latest = f"slice(line, greatest(m.place - {max(SPANS) - 1}, 1), least(m.place, {max(SPANS)}))"
+    return lines.selectExpr(
+        CLIENT, f"inline(transform(moments, m -> struct(m.{_DAY} AS {_DAY}, {latest} AS latest)))"
+    ).selectExpr(CLIENT, _DAY, "inline(latest)")

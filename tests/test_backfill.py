@@ -4,9 +4,10 @@ import pytest
 
 from creditloom.features.backfill import BACKFILLED_SUMMARIES, features_at_applications
 from creditloom.features.store import summarise_history
+from creditloom.operators import hot_keys
 from creditloom.plans.history import history_feature_backfill
 from creditloom.sources.catalog import Sources
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, shuffled_rows, source_frame, write_tables
 
 # Every application with all the rows known before it, as the history of a client of its own.
 _PAIRED = """
@@ -45,3 +46,24 @@ def test_the_arrays_keep_their_lengths_without_history(spark, request, tables):
     rows = history_feature_backfill(spark, request.getfixturevalue(tables)).collect()
     assert bool(rows) == (tables == "small_dir")
     assert all(tuple(map(len, row[3:])) == (12, 31, 16, 22) for row in rows)
+
+
+def test_hot_accounts_get_the_same_features(spark, messy_dir, monkeypatch):
+    sources = Sources(spark, messy_dir)
+    none_hot = features_at_applications(sources)
+    monkeypatch.setattr(hot_keys, "MAX_KEY_ROWS", 20)
+    assert_same_rows(features_at_applications(sources), none_hot)
+
+
+def test_a_payment_is_not_shuffled_once_per_application(spark):
+    decided = [(client * 10 + n, client, -n) for client in range(20) for n in range(5)]
+    due = [(client * 500 + n, client, -10.0 - n) for client in range(20) for n in range(500)]
+    tables = {
+        "previous_application": ("sk_id_prev sk_id_curr days_decision", *decided),
+        "installments_payments": ("row_seq sk_id_curr days_instalment", *due),
+        "pos_cash_balance": ("row_seq sk_id_curr months_balance", (1, 1, -2)),
+        "credit_card_balance": ("row_seq sk_id_curr months_balance", (1, 1, -2)),
+    }
+    sources = {name: source_frame(spark, name, *rows) for name, rows in tables.items()}
+    shuffled = shuffled_rows(spark, lambda: features_at_applications(sources).collect())
+    assert len(due) <= shuffled < 1.5 * len(due)
