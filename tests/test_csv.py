@@ -1,6 +1,7 @@
 """Reading CSV exports. All texts here are made up for the tests, the broken ones on purpose."""
 
 import gzip
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from creditloom.jobs.ingest import load_exports
 from creditloom.operators.frames import small_frame
 from creditloom.sources.catalog import Sources, open_batch, read_source
 from creditloom.sources.csv import read_csv_export, write_csv
-from creditloom.sources.schemas import REQUIRED_FORM_COLUMNS, TableSchema
+from creditloom.sources.schemas import REQUIRED_FORM_COLUMNS, SCHEMAS, TableSchema
 from tests.support import assert_same_rows, by_key, day, read_table
 
 STATUS_HEADER = "sk_id_bureau,months_balance,status\n"
@@ -100,6 +101,15 @@ def test_only_decimal_numbers_are_doubles(spark, tmp_path, text):
         read_csv_export(spark, str(tmp_path / "x.csv"), TableSchema({"x": "double"})).collect()
 
 
+def test_no_method_that_reads_values_is_too_long_to_compile(spark, tmp_path, capsys):
+    schema = SCHEMAS["credit_card_balance"]
+    (tmp_path / "cards.csv").write_text(",".join(schema.types) + "\n")
+    read_csv_export(spark, str(tmp_path / "cards.csv"), schema).explain("codegen")
+    plan = capsys.readouterr().out
+    assert "WholeStageCodegen subtrees" in plan
+    assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", plan))
+
+
 def test_loaded_tables_serve_as_input_and_come_with_control_totals(spark, small_dir, tmp_path):
     name = "installments_payments"
     write_csv(Sources(spark, small_dir)[name], str(tmp_path / f"{name}.csv"))
