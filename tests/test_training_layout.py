@@ -1,16 +1,20 @@
 """What training moves and keeps: examples are built in the partitions that they are fitted in."""
 
+import threading
+import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
 from creditloom.jobs import baseline, training_run
-from creditloom.models import experiments
+from creditloom.models import boosting, experiments
 from creditloom.models.boosting import RISK_MODEL
-from creditloom.models.vectors import VECTOR, fixed_partitions, in_fixed_order
+from creditloom.models.vectors import VECTOR, fixed_partitions, in_fixed_order, vectorise
 from creditloom.operators import joins
 from creditloom.sources.catalog import Sources
 from creditloom.sources.scratch import cut_lineage
+from creditloom.sources.tables import Table
 from tests.support import physical_plan, shuffled_rows
 
 ONE_STUMP = replace(RISK_MODEL, max_rounds=1, n_leaves=2)
@@ -55,3 +59,30 @@ def test_neither_model_shuffles_or_caches_its_vectors(
     shuffles = [step for step in steps if step.partition("\n")[0].endswith(") Exchange")]
     assert len(plans) == 2 and shuffles
     assert not any(VECTOR in shuffle for shuffle in shuffles)
+
+
+@pytest.mark.parametrize(("rows_per_core", "at_once"), [(10, 1), (4, 3)])
+def test_large_fits_take_turns(spark, small_dir, tmp_path, monkeypatch, rows_per_core, at_once):
+    threads = set()
+
+    def fit(*_):
+        threads.add(threading.current_thread())
+        time.sleep(0.3)
+        return SimpleNamespace(best_round=1, holdout_auc=0.5)
+
+    monkeypatch.setattr(boosting, "BINNED_ROWS_PER_CORE", 10)
+    monkeypatch.setattr(experiments, "fit_on_holdout", fit)
+    monkeypatch.setattr(training_run.TrainingRun, "_fit_fold", fit)
+    rows = spark.range(rows_per_core * spark.sparkContext.defaultParallelism).toDF("sk_id_curr")
+    vectors = vectorise(rows, ["income"], ["sk_id_curr"]).selectExpr("*", "'train' AS split")
+    examples = Table(spark, str(tmp_path / "examples")).replace(vectors)
+    run = training_run.TrainingRun(spark, str(tmp_path))
+    run.start(Sources(spark, small_dir), ONE_STUMP)
+    for fit_all in (
+        run.fit_folds,
+        lambda: experiments.search_settings(examples, ONE_STUMP),
+        lambda: experiments.ablate_history(examples, ONE_STUMP),
+    ):
+        threads.clear()
+        fit_all()
+        assert len(threads) == at_once
