@@ -56,6 +56,19 @@ def fit(examples):
     return experiments.fit_on_holdout(examples, SETTINGS)
 
 
+@pytest.fixture
+def budgets(monkeypatch):
+    """Per learning rate, the rounds grown in each fit."""
+    grown, grow = {}, boosting.GBTClassifier.fit
+
+    def record(classifier, rows):
+        grown.setdefault(classifier.getStepSize(), []).append(classifier.getMaxIter())
+        return grow(classifier, rows)
+
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", record)
+    return grown
+
+
 @pytest.mark.parametrize(
     ("aucs", "best_and_last"),
     [
@@ -133,6 +146,22 @@ def test_no_round_is_judged_twice_or_past_the_last_block(examples, monkeypatch):
         assert judged == list(range(n_judged))
 
 
+@pytest.mark.parametrize(
+    ("stalled_round", "wanted_budgets"), [(7, [8, 12]), (2, [8, 24]), (None, [8, 24])]
+)
+def test_the_budget_grows_less_once_the_auc_levels_off(
+    examples, budgets, monkeypatch, stalled_round, wanted_budgets
+):
+    def judge(model, rows, rounds):
+        return [0.0 if n + 1 == stalled_round else min(n + 1, 9) / 10 for n in rounds]
+
+    monkeypatch.setattr(boosting, "auc_by_round", judge)
+    settings = replace(SETTINGS, max_rounds=100, patience=2, n_leaves=2)
+    fit = fit_boosted_trees(examples, examples, settings)
+    assert (fit.best_round, len(fit.holdout_aucs)) == (9, 11)
+    assert budgets == {settings.learning_rate: wanted_budgets}
+
+
 def test_a_larger_budget_starts_with_the_same_trees(examples):
     sampled = replace(SETTINGS, row_sample=0.7, column_sample=0.5)
     short, long = (
@@ -179,6 +208,17 @@ def test_the_search_names_one_winner(examples):
     assert trees["is_best"] and trees["holdout_auc"] > stumps["holdout_auc"]
 
 
+def test_the_search_fits_a_slower_candidate_once_and_as_if_alone(examples, budgets):
+    settings = replace(SETTINGS, max_rounds=100, patience=1)
+    searched = records(experiments.search_settings(examples, settings, (0.2, 0.3), (4,)))
+    assert len(budgets.pop(0.2)) == 1
+    for row, rate in zip(searched, (0.2, 0.3), strict=True):
+        alone = experiments.fit_on_holdout(examples, replace(settings, learning_rate=rate))
+        assert row["learning_rate"] == rate
+        assert (row["best_round"], row["holdout_auc"]) == (alone.best_round, alone.holdout_auc)
+    assert len(budgets[0.2]) > 1
+
+
 def test_ablation_credits_the_history_that_carries_the_signal(examples):
     short = replace(SETTINGS, max_rounds=2, column_sample=1.0)
     report = by_key(experiments.ablate_history(examples, short), "feature_set")
